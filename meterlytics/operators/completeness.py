@@ -131,7 +131,7 @@ def keep_complete_days(df: DataFrame, more_than: int = 91, value: str = "value",
     keyed = df.withColumn("_day", tfn.local_date(time, tz))
     counts = (keyed.groupBy(key, "_day").agg(F.count_if(present(value)).alias("records_of_day"))
               .where(F.col("records_of_day") > F.lit(more_than)))
-    return keyed.join(counts, [key, "_day"], "inner").drop("_day")
+    return keyed.join(counts, [key, "_day"], "inner").select(*df.columns, "records_of_day")
 
 
 def yearly_coverage(df: DataFrame, per_day: int = 1440, key: str = "id", time: str = "datetime",

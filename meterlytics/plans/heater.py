@@ -214,7 +214,7 @@ def dedupe_sparse_filter(readings: DataFrame, min_records: int = 1440) -> tuple[
     unique = filters.dedupe_rows(readings)
     counts = unique.groupBy("id").agg(F.count("*").alias("records"))
     keep = counts.where(F.col("records") >= F.lit(min_records)).select("id")
-    return unique.join(keep, "id", "left_semi"), counts
+    return unique.join(keep, "id", "left_semi").select(*readings.columns), counts
 
 
 def heater_reading_dedupe_sparse_filter(spark: SparkSession, data_dir: str,
