@@ -1,12 +1,18 @@
 """Epoch seconds, instants, local calendar fields and epoch-aligned buckets.
 
 Readings store instants as epoch seconds (UTC).  Calendar fields are always
-those of local wall time in a named zone.  The conversion goes through a
-zone-free timestamp, so results never depend on the session time zone.
+those of local wall time in a named zone.  The zone's UTC offset per row is
+taken from its transition table and the fields follow by integer
+arithmetic, which keeps them in generated code, is many times cheaper than
+a per-row zone lookup and never depends on the session time zone.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import lru_cache
+from zoneinfo import ZoneInfo
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -47,45 +53,113 @@ def epoch_to_instant(epoch) -> Column:
     return F.timestamp_seconds(_col(epoch))
 
 
+_NTZ_EPOCH = "1970-01-01 00:00:00"
+
+
 def epoch_to_utc_wall(epoch) -> Column:
     """Epoch seconds as zone-free UTC wall time (TIMESTAMP_NTZ)."""
-    base = F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))
-    return F.timestamp_add("SECOND", _col(epoch), base)
+    return F.timestamp_add("SECOND", _col(epoch), F.to_timestamp_ntz(F.lit(_NTZ_EPOCH)))
+
+
+@lru_cache(maxsize=32)
+def zone_transitions(tz: str, first_year: int = 1900, last_year: int = 2100) -> tuple:
+    """UTC offsets of a zone as ((start_epoch, offset_seconds), ...), oldest first.
+
+    Found by scanning the zone database day by day and locating each change
+    to the second; the first entry starts at minus infinity (None).
+    """
+    zone = ZoneInfo(tz)
+
+    def offset(t: int) -> int:
+        return int(dt.datetime.fromtimestamp(t, zone).utcoffset().total_seconds())
+
+    t = int(dt.datetime(first_year, 1, 1, tzinfo=dt.timezone.utc).timestamp())
+    stop = int(dt.datetime(last_year, 1, 1, tzinfo=dt.timezone.utc).timestamp())
+    current = offset(t)
+    out = [(None, current)]
+    while t < stop:
+        nxt = t + DAY
+        o = offset(nxt)
+        if o != current:
+            lo, hi = t, nxt
+            while hi - lo > 1:
+                mid = (lo + hi) // 2
+                if offset(mid) == current:
+                    lo = mid
+                else:
+                    hi = mid
+            out.append((hi, o))
+            current = o
+        t = nxt
+    return tuple(out)
+
+
+def _offset_tree(e: Column, spans: tuple) -> Column:
+    if len(spans) == 1:
+        return F.lit(spans[0][1])
+    mid = len(spans) // 2
+    return F.when(e < F.lit(spans[mid][0]), _offset_tree(e, spans[:mid])).otherwise(
+        _offset_tree(e, spans[mid:]))
+
+
+def utc_offset(epoch, tz: str = DEFAULT_TZ) -> Column:
+    """Seconds to add to an epoch to get local wall time in ``tz``.
+
+    A balanced comparison tree over the zone's transitions, so a row costs
+    a handful of integer comparisons instead of a zone-rules lookup.
+    """
+    spans = zone_transitions(tz)
+    return _offset_tree(_col(epoch), spans).cast("bigint")
+
+
+def local_seconds(epoch, tz: str = DEFAULT_TZ) -> Column:
+    """Local wall time as seconds since 1970-01-01 00:00 (zone-free)."""
+    return _col(epoch) + utc_offset(epoch, tz)
 
 
 def epoch_to_local(epoch, tz: str = DEFAULT_TZ) -> Column:
     """Epoch seconds as local wall time in ``tz`` (TIMESTAMP_NTZ)."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(tz), epoch_to_utc_wall(epoch))
+    return F.timestamp_add("SECOND", local_seconds(epoch, tz), F.to_timestamp_ntz(F.lit(_NTZ_EPOCH)))
+
+
+def _local_day_number(epoch, tz: str) -> Column:
+    return F.floor(local_seconds(epoch, tz) / F.lit(DAY)).cast("int")
 
 
 def local_date(epoch, tz: str = DEFAULT_TZ) -> Column:
-    return F.to_date(epoch_to_local(epoch, tz))
+    return F.date_from_unix_date(_local_day_number(epoch, tz))
 
 
 def local_year(epoch, tz: str = DEFAULT_TZ) -> Column:
-    return F.year(epoch_to_local(epoch, tz))
+    return F.year(local_date(epoch, tz))
 
 
 def local_month(epoch, tz: str = DEFAULT_TZ) -> Column:
-    return F.month(epoch_to_local(epoch, tz))
+    return F.month(local_date(epoch, tz))
 
 
 def local_hour(epoch, tz: str = DEFAULT_TZ) -> Column:
-    return F.hour(epoch_to_local(epoch, tz))
+    return F.floor(F.pmod(local_seconds(epoch, tz), F.lit(DAY)) / F.lit(HOUR)).cast("int")
 
 
 def local_minute(epoch, tz: str = DEFAULT_TZ) -> Column:
-    return F.minute(epoch_to_local(epoch, tz))
+    return F.floor(F.pmod(local_seconds(epoch, tz), F.lit(HOUR)) / F.lit(MINUTE)).cast("int")
 
 
 def local_weekday(epoch, tz: str = DEFAULT_TZ) -> Column:
-    """Weekday of local time, Monday = 0 to Sunday = 6."""
-    return F.weekday(epoch_to_local(epoch, tz))
+    """Weekday of local time, Monday = 0 to Sunday = 6 (1970-01-01 was a Thursday)."""
+    return F.pmod(_local_day_number(epoch, tz) + F.lit(3), F.lit(7)).cast("int")
 
 
 def month_label(epoch, tz: str = DEFAULT_TZ) -> Column:
     """Local 'YYYY-MM' of an epoch, the key of monthly partitions."""
-    return F.date_format(epoch_to_local(epoch, tz), "yyyy-MM")
+    day = local_date(epoch, tz)
+    return F.format_string("%04d-%02d", F.year(day), F.month(day))
+
+
+def month_start(epoch, tz: str = DEFAULT_TZ) -> Column:
+    """First day of the local month of an epoch (a DATE)."""
+    return F.trunc(local_date(epoch, tz), "month")
 
 
 def slot_label(hour, minute) -> Column:
@@ -95,16 +169,18 @@ def slot_label(hour, minute) -> Column:
 
 def calendar_parts(epoch, tz: str = DEFAULT_TZ) -> dict[str, Column]:
     """Local date, year, month, day, hour, minute, weekday and slot label."""
-    local = epoch_to_local(epoch, tz)
+    day = local_date(epoch, tz)
+    hour = local_hour(epoch, tz)
+    minute = local_minute(epoch, tz)
     return {
-        "local_date": F.to_date(local),
-        "year": F.year(local),
-        "month": F.month(local),
-        "day": F.dayofmonth(local),
-        "hour": F.hour(local),
-        "minute": F.minute(local),
-        "weekday": F.weekday(local),
-        "slot": F.date_format(local, "HH:mm"),
+        "local_date": day,
+        "year": F.year(day),
+        "month": F.month(day),
+        "day": F.dayofmonth(day),
+        "hour": hour,
+        "minute": minute,
+        "weekday": local_weekday(epoch, tz),
+        "slot": slot_label(hour, minute),
     }
 
 
@@ -122,6 +198,6 @@ def iso_to_epoch(text, pattern: str = "yyyy-MM-dd HH:mm:ssX") -> Column:
 
 def date_to_epoch(day, tz: str = DEFAULT_TZ) -> Column:
     """Epoch seconds of local midnight starting a DATE."""
-    midnight = F.to_timestamp_ntz(F.date_format(_col(day), "yyyy-MM-dd 00:00:00"))
-    utc = F.convert_timezone(F.lit(tz), F.lit("UTC"), midnight)
-    return F.timestamp_diff("SECOND", F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00")), utc)
+    wall = F.unix_date(_col(day)).cast("bigint") * F.lit(DAY)
+    guess = wall - utc_offset(wall, tz)
+    return wall - utc_offset(guess, tz)

@@ -78,7 +78,7 @@ def contract_overuse_by_department(readings: DataFrame, attrs: DataFrame,
 def monthly_totals(readings: DataFrame, value: str = "value", key: str = "id",
                    time: str = "datetime", tz: str = tfn.DEFAULT_TZ) -> DataFrame:
     """Energy per meter and local year and month; a month of missing values totals 0."""
-    local = tfn.epoch_to_local(time, tz)
+    local = tfn.local_date(time, tz)
     v = F.when(present(value), F.col(value).cast("double"))
     return (readings.groupBy(key, F.year(local).alias("year"), F.month(local).alias("month"))
             .agg(F.coalesce(F.sum(v), F.lit(0.0)).alias("total")))

@@ -27,7 +27,7 @@ def filter_calendar(df: DataFrame, id: int | None = None, year: int | None = Non
         lo = tfn.date_to_epoch(start, tz)
         hi = tfn.date_to_epoch(F.date_add(start, 1), tz)
         return out.where((F.col(time) >= lo) & (F.col(time) < hi))
-    local = tfn.epoch_to_local(time, tz)
+    local = tfn.local_date(time, tz)
     if year is not None:
         out = out.where(F.year(local) == F.lit(year))
     if month is not None:

@@ -21,11 +21,11 @@ from meterlytics.operators.resample import fleet_series
 def slot_profile(series: DataFrame, bucket: str = "slot_start", value: str = "mean_value",
                  tz: str = tfn.DEFAULT_TZ, with_std: bool = True) -> DataFrame:
     """Second level of a two-level profile: per local (hour, minute) of the bucket start."""
-    local = tfn.epoch_to_local(bucket, tz)
     aggs = [F.avg(value).alias("mean_value")]
     if with_std:
         aggs.append(F.stddev_samp(value).alias("std_value"))
-    return (series.groupBy(F.hour(local).alias("hour"), F.minute(local).alias("minute"))
+    return (series.groupBy(tfn.local_hour(bucket, tz).alias("hour"),
+                           tfn.local_minute(bucket, tz).alias("minute"))
             .agg(*aggs))
 
 
@@ -66,16 +66,15 @@ def meter_profile(df: DataFrame, value: str = "value", key: str = "id",
             src = src.join(ids.select(F.col(ids.columns[0]).alias(key)), key, "left_semi")
         else:
             src = src.where(F.col(key).isin(list(ids)))
-    local = tfn.epoch_to_local(time, tz)
-    return pooled_profile(src, value, {key: F.col(key), "hour": F.hour(local),
-                                       "minute": F.minute(local)})
+    return pooled_profile(src, value, {key: F.col(key), "hour": tfn.local_hour(time, tz),
+                                       "minute": tfn.local_minute(time, tz)})
 
 
 def minute_profile(grid: DataFrame, power: str = "power", bucket: str = "minute_start",
                    tz: str = tfn.DEFAULT_TZ) -> DataFrame:
     """Pooled mean of a one-minute grid for each local minute of the day."""
-    local = tfn.epoch_to_local(bucket, tz)
-    return pooled_profile(grid, power, {"hour": F.hour(local), "minute": F.minute(local)},
+    return pooled_profile(grid, power, {"hour": tfn.local_hour(bucket, tz),
+                                        "minute": tfn.local_minute(bucket, tz)},
                           name="mean_power", count_name="minutes")
 
 

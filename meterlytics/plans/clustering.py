@@ -24,10 +24,9 @@ def day_shapes(readings: DataFrame, min_slots: int = SLOTS, value: str = "value"
                key: str = "id", time: str = "datetime", tz: str = tfn.DEFAULT_TZ) -> DataFrame:
     """Per meter-day with at least ``min_slots`` observed slots and a positive total:
     the 96 slot means normalised by the day's total."""
-    local = tfn.epoch_to_local(time, tz)
+    slot = tfn.local_hour(time, tz) * 4 + F.floor(tfn.local_minute(time, tz) / 15)
     slots = (readings.where(present(value))
-             .groupBy(key, F.to_date(local).alias("day"),
-                      (F.hour(local) * 4 + F.floor(F.minute(local) / 15)).cast("int").alias("slot"))
+             .groupBy(key, tfn.local_date(time, tz).alias("day"), slot.cast("int").alias("slot"))
              .agg(F.avg(F.col(value).cast("double")).alias("kwh")))
     days = (slots.groupBy(key, "day")
             .agg(F.count("*").alias("slots"), F.sum("kwh").alias("daily_kwh"),

@@ -158,7 +158,7 @@ def household_refill_quarter_hour(spark: SparkSession, data_dir: str,
 def household_impute_monthly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filled grid slots replaced by the meter's local monthly mean (zeros included)."""
     grid = household_refill_quarter_hour(spark, data_dir)
-    month = F.date_trunc("month", tfn.epoch_to_local("slot_start"))
+    month = tfn.month_start("slot_start")
     return resample.impute_group_mean(grid, "value", ["id", month], flag="reconstructed").select(
         "id", "slot_start", "value", "reconstructed", "imputed")
 
