@@ -104,6 +104,11 @@ def monthly_mean_by_area(totals: DataFrame, attrs: DataFrame, key: str = "id") -
     return both.unionByName(whole)
 
 
+def mean_monthly_consumption(totals: DataFrame) -> DataFrame:
+    """One row: meter-months and the mean monthly total over all of them."""
+    return totals.agg(F.count("*").alias("meter_months"), F.avg("total").alias("mean_total"))
+
+
 def weighted_mean(groups: DataFrame, value: str, weight: str) -> DataFrame:
     """One row: total weight and the weight-averaged value."""
     w = F.col(weight)

@@ -14,6 +14,7 @@ from meterlytics.operators import filters
 from meterlytics.operators import gaps
 from meterlytics.operators import outliers
 from meterlytics.operators import resample
+from meterlytics.operators.cohorts import with_appliance_info
 from meterlytics.plans import common
 
 # The two labels under which water heaters are listed; the first is merged
@@ -51,9 +52,8 @@ def appliance_readings_with_type(spark: SparkSession, data_dir: str) -> DataFram
     The appliance list is small and grows only with the number of meters,
     so the planner may broadcast it under its size threshold.
     """
-    return (common.appliances(spark, data_dir)
-            .join(listed_meters(spark, data_dir), "meter_id", "inner")
-            .select("datetime", "meter_id", "apower", "appl_type"))
+    return with_appliance_info(common.appliances(spark, data_dir),
+                               common.appliance_meters(spark, data_dir))
 
 
 def appliance_meter_gap_stats(spark: SparkSession, data_dir: str) -> DataFrame:

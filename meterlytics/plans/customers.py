@@ -5,9 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from meterlytics.operators import customers as cust
+from meterlytics.operators.cohorts import with_customer_info
 from meterlytics.plans import common
 from meterlytics.session import work_dir
 from meterlytics.sources.files import write_parquet, write_report_csv
@@ -61,8 +61,4 @@ def readings_with_customer_info(spark: SparkSession, data_dir: str) -> DataFrame
     Every matching cleaned customer row gives one output row, as in a left
     outer join.  Adaptive execution splits the partition of a hot meter id.
     """
-    readings = common.household(spark, data_dir)
-    customers = common.customers(spark, data_dir).select(
-        F.col("customer_id").alias("id"), "power", "department").where(F.col("id").isNotNull())
-    return readings.join(customers, "id", "left").select(
-        "datetime", "id", "value", "power", "department")
+    return with_customer_info(common.household(spark, data_dir), common.customers(spark, data_dir))

@@ -21,6 +21,7 @@ from meterlytics.operators import profiles
 from meterlytics.operators import resample
 from meterlytics.operators import stats
 from meterlytics.operators import usage
+from meterlytics.operators.cohorts import drop_sparse_meters, keep_cohort, record_counts
 from meterlytics.operators.quantiles import approx_quantiles, exact_quantiles
 from meterlytics.plans import common
 from meterlytics.plans.household import DROP_ABOVE_KWH, household_refill_quarter_hour
@@ -38,19 +39,38 @@ def calendar_slice(spark: SparkSession, data_dir: str, id: int | None = None,
     return filters.filter_calendar(common.heaters(spark, data_dir), id, year, month, day)
 
 
+def first_rows(df: DataFrame, offset: int = 0, n: int = 1440, key: str = "id",
+               time: str = "datetime", order=None, chunk_seconds: int = tfn.HOUR) -> DataFrame:
+    """Rows offset+1 .. offset+n of every key in time order, with their ``position``.
+
+    Only the earliest hourly chunks of each key that can hold those rows are
+    ranked: per-chunk row counts (a small table) give each chunk the number
+    of rows before it, and chunks starting at or beyond offset+n are skipped
+    before any row is shuffled.  A key with most of the rows therefore ships
+    about offset+n rows plus one chunk to the ranking window.
+    """
+    order = order or [F.asc(time)]
+    keyed = df.withColumn("_chunk", F.floor(F.col(time) / F.lit(chunk_seconds)))
+    counts = keyed.groupBy(key, "_chunk").agg(F.count("*").alias("_n"))
+    before = F.sum("_n").over(Window.partitionBy(key).orderBy("_chunk")
+                              .rowsBetween(Window.unboundedPreceding, -1))
+    needed = (counts.withColumn("_before", F.coalesce(before, F.lit(0)))
+              .where(F.col("_before") < F.lit(offset + n)).select(key, "_chunk"))
+    head = keyed.join(needed, [key, "_chunk"], "left_semi").drop("_chunk")
+    w = Window.partitionBy(key).orderBy(*order)
+    ranked = head.withColumn("position", F.row_number().over(w).cast("bigint"))
+    return ranked.where((F.col("position") > offset) & (F.col("position") <= offset + n))
+
+
 def first_day_slices(spark: SparkSession, data_dir: str, offset: int = 0, n: int = 1440) -> DataFrame:
     """Rows offset+1 .. offset+n of every heater in time order, with their position.
 
-    The filter on row_number lets Spark keep only the first offset+n rows of
-    each heater in every task before the shuffle (a window group limit), so
-    even a heater with most of the rows ships only a day's worth.
+    Ties on the instant are ordered by power, then voltage, nulls last.
     """
     df = common.heaters(spark, data_dir)
-    w = Window.partitionBy("id").orderBy(
-        F.asc("datetime"), F.asc_nulls_last("power"), F.asc_nulls_last("voltage"))
-    ranked = df.withColumn("position", F.row_number().over(w))
-    return (ranked.where(F.col("position") <= offset + n).where(F.col("position") > offset)
-            .select("id", F.col("position").cast("bigint"), "datetime", "power", "voltage"))
+    order = [F.asc("datetime"), F.asc_nulls_last("power"), F.asc_nulls_last("voltage")]
+    return first_rows(df, offset, n, order=order).select(
+        "id", "position", "datetime", "power", "voltage")
 
 
 def fullest_heater_days(spark: SparkSession, data_dir: str, month: int = 8, k: int = 5) -> DataFrame:
@@ -65,8 +85,7 @@ def fullest_heater_days(spark: SparkSession, data_dir: str, month: int = 8, k: i
 
 def owner_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Household readings of heater owners (ids found in the heater table)."""
-    owners = common.heaters(spark, data_dir).select("id").distinct()
-    return common.household(spark, data_dir).join(owners, "id", "left_semi")
+    return keep_cohort(common.household(spark, data_dir), common.heaters(spark, data_dir).select("id"))
 
 
 def heater_total_common_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,9 +231,7 @@ def dedupe_sparse_filter(readings: DataFrame, min_records: int = 1440) -> tuple[
     Returns the kept readings and the per-heater record counts.
     """
     unique = filters.dedupe_rows(readings)
-    counts = unique.groupBy("id").agg(F.count("*").alias("records"))
-    keep = counts.where(F.col("records") >= F.lit(min_records)).select("id")
-    return unique.join(keep, "id", "left_semi").select(*readings.columns), counts
+    return drop_sparse_meters(unique, min_records), record_counts(unique)
 
 
 def heater_reading_dedupe_sparse_filter(spark: SparkSession, data_dir: str,

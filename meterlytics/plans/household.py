@@ -12,14 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlytics.functions import time as tfn
-from meterlytics.functions.values import present
 from meterlytics.operators import completeness as comp
 from meterlytics.operators import contracts
 from meterlytics.operators import filters
 from meterlytics.operators import outliers
 from meterlytics.operators import profiles
 from meterlytics.operators import resample
-from meterlytics.operators import stats
 from meterlytics.plans import common
 
 CAP_KWH = 1.13

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from compare import normalize
 
-from meterlytics import schemas
 from meterlytics.plans import clustering, extracts, heater, household
 from meterlytics.plans.common import household as household_table
 from meterlytics.sources import files
