@@ -88,31 +88,43 @@ def _coverage(days: DataFrame, edges: Sequence[int], closed: str) -> DataFrame:
         F.try_divide(F.col("meters_complete") * F.lit(100.0), F.col("_tc")).alias("pct_complete"))
 
 
-def coverage_band_edges(max_days: int | None, width: int = 60, last: int = 690) -> list[int]:
-    """Multiples of ``width`` from 0 up to, not including, the largest day count; then ``last``."""
-    edges = []
-    if max_days is not None:
-        k = 0
-        while k * width < max_days:
-            edges.append(k * width)
-            k += 1
-    edges.append(last)
-    if len(edges) < 2:
-        edges = [0, last] if last > 0 else [last]
-    return edges
-
-
 def coverage_bands(days: DataFrame, width: int = 60, last: int = 690) -> DataFrame:
     """Meters per right-closed band of observed and complete days, highest first.
 
-    The edges depend on the largest day count, a single number the job reads
-    from one aggregate before building the band table.
+    Edges are the multiples of ``width`` below the largest day count M,
+    then ``last``.  The band table is derived from M inside the plan (a
+    one-row aggregate), and each meter's band follows by integer arithmetic,
+    so there is no range join and nothing is read back to the driver.
     """
-    max_days = days.agg(F.max("days")).first()[0]
-    edges = coverage_band_edges(max_days, width, last)
-    if len(edges) < 2:
-        return _coverage(days, [0, 0], "right").limit(0)
-    return _coverage(days, edges, "right").orderBy(F.desc("lo"))
+    m = days.agg(F.max("days").alias("_m"))
+    k_count = F.ceil(F.col("_m") / F.lit(float(width))).cast("int")
+    bands = (m.select(F.explode(F.sequence(F.lit(0), k_count - 1)).alias("band"), k_count.alias("_k"))
+             .select("band",
+                     (F.col("band") * width).cast("int").alias("lo"),
+                     F.when(F.col("band") == F.col("_k") - 1, F.lit(last))
+                     .otherwise((F.col("band") + 1) * width).cast("int").alias("hi")))
+
+    def counted(values: DataFrame, col: str, name: str) -> DataFrame:
+        v = F.col(col)
+        idx = F.least(F.ceil(v / F.lit(float(width))).cast("int") - 1, F.col("_k") - 1)
+        assigned = values.crossJoin(F.broadcast(m.select(k_count.alias("_k")))).select(
+            F.when((v > 0), idx).alias("band"), v.alias("_v"))
+        inside = assigned.join(F.broadcast(bands), "band").where(
+            (F.col("_v") > F.col("lo")) & (F.col("_v") <= F.col("hi")))
+        return inside.groupBy("band").agg(F.count("*").alias(name))
+
+    all_ = counted(days, "days", "meters_all")
+    comp_ = counted(days.where(F.col("complete_days") > 0), "complete_days", "meters_complete")
+    both = (bands.join(all_, "band", "left").join(comp_, "band", "left")
+            .select("lo", "hi",
+                    F.coalesce("meters_all", F.lit(0)).cast("bigint").alias("meters_all"),
+                    F.coalesce("meters_complete", F.lit(0)).cast("bigint").alias("meters_complete")))
+    totals = both.agg(F.sum("meters_all").alias("_ta"), F.sum("meters_complete").alias("_tc"))
+    return both.crossJoin(totals).select(
+        "lo", "hi", "meters_all", "meters_complete",
+        F.try_divide(F.col("meters_all") * F.lit(100.0), F.col("_ta")).alias("pct_all"),
+        F.try_divide(F.col("meters_complete") * F.lit(100.0), F.col("_tc")).alias("pct_complete"),
+    ).orderBy(F.desc("lo"))
 
 
 def coverage_years(days: DataFrame, edges: Sequence[int] = (0, 365, 730)) -> DataFrame:

@@ -89,37 +89,30 @@ def mark_reconstructed_context(grid: DataFrame, key: str = "id", bucket: str = "
     """Flag grid rows that are filled or next to a filled row of the same meter.
 
     A grid has no holes, so a row's neighbours are the buckets one step
-    before and after.  Within a day chunk they come from lag/lead; at a
-    chunk's edges they come from the neighbouring chunk's edge flags, a
-    table of one row per meter-day.  Beyond a meter's ends nothing is filled.
+    before and after.  The window runs per (meter, day chunk); the first and
+    last bucket of each chunk are also copied, as ghosts, into the
+    neighbouring chunk so that lag and lead see across the chunk edge.  Two
+    extra rows per meter-day and no join; beyond a meter's ends nothing is
+    filled.
     """
-    g = grid.withColumn("_c", F.floor(F.col(bucket) / CHUNK))
+    chunk = CHUNK - CHUNK % step
+    c = F.floor(F.col(bucket) / F.lit(chunk)).cast("bigint")
+    offset_in_chunk = F.col(bucket) - c * F.lit(chunk)
+    own = F.struct(c.alias("_c"), F.lit(False).alias("_ghost"))
+    to_prev = F.struct((c - 1).alias("_c"), F.lit(True).alias("_ghost"))
+    to_next = F.struct((c + 1).alias("_c"), F.lit(True).alias("_ghost"))
+    copies = (F.when(offset_in_chunk == 0, F.array(own, to_prev))
+              .when(offset_in_chunk == F.lit(chunk - step), F.array(own, to_next))
+              .otherwise(F.array(own)))
+    g = grid.select("*", F.explode(copies).alias("_copy")).select("*", "_copy._c", "_copy._ghost")
     w = Window.partitionBy(key, "_c").orderBy(bucket)
-    g = (g.withColumn("_lag", F.lag(flag).over(w))
-          .withColumn("_lead", F.lead(flag).over(w)))
-    edges = g.groupBy(key, "_c").agg(
-        F.min_by(flag, bucket).alias("_first_flag"),
-        F.max_by(flag, bucket).alias("_last_flag"),
-        F.min(bucket).alias("_cmin"), F.max(bucket).alias("_cmax"))
-    prev_edge = edges.select(key, (F.col("_c") + 1).alias("_c"),
-                             F.col("_last_flag").alias("_prev_chunk_last"),
-                             F.col("_cmax").alias("_prev_chunk_max"))
-    next_edge = edges.select(key, (F.col("_c") - 1).alias("_c"),
-                             F.col("_first_flag").alias("_next_chunk_first"),
-                             F.col("_cmin").alias("_next_chunk_min"))
-    g = g.join(prev_edge, [key, "_c"], "left").join(next_edge, [key, "_c"], "left")
-    before = F.coalesce(
-        F.col("_lag"),
-        F.when(F.col("_prev_chunk_max") == F.col(bucket) - step, F.col("_prev_chunk_last")),
-        F.lit(False))
-    after = F.coalesce(
-        F.col("_lead"),
-        F.when(F.col("_next_chunk_min") == F.col(bucket) + step, F.col("_next_chunk_first")),
-        F.lit(False))
-    near = F.col(flag) | before | after
-    out = g.withColumn("near_filled", near)
-    return out.select(
-        *[c for c in grid.columns],
+    prev_row, next_row = F.lag(bucket).over(w), F.lead(bucket).over(w)
+    before = F.when(prev_row == F.col(bucket) - step, F.lag(flag).over(w))
+    after = F.when(next_row == F.col(bucket) + step, F.lead(flag).over(w))
+    near = F.col(flag) | F.coalesce(before, F.lit(False)) | F.coalesce(after, F.lit(False))
+    marked = g.withColumn("near_filled", near).where(~F.col("_ghost"))
+    return marked.select(
+        *grid.columns,
         "near_filled",
         F.when(~F.col(flag), F.col(measure)).alias("observed"),
         F.when(F.col("near_filled"), F.col(measure)).alias("filled_view"))

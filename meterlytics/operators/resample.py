@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlytics.functions import time as tfn
@@ -110,21 +110,16 @@ def downsample(df: DataFrame, step, measure: str, key: str, bucket: str,
 
 def impute_group_mean(df: DataFrame, measure: str, by: Sequence, flag: str = "reconstructed",
                       positive_only: bool = False, out: str = "imputed") -> DataFrame:
-    """Replace flagged values by a mean over groups of the grid.
-
-    The group mean is aggregated once per group and joined back, so no
-    window buffers a group.  With ``positive_only`` the mean covers values
-    > 0 and is null when there is none; otherwise filled zeros count.
+    """Replace flagged values of a grid by a mean over groups of the grid.
+
+    ``by`` holds the meter key and a calendar group such as the local month
+    or day.  On a gap-free grid such a group is bounded by the calendar
+    (at most 2,976 quarter hours a month, 1,440 minutes a day), so one
+    window partitioned by the group computes the mean in a single pass.
+    With ``positive_only`` the mean covers values > 0 and is null when there
+    is none; otherwise filled zeros count.
     """
-    names = []
-    cols = []
-    for i, b in enumerate(by):
-        name = b if isinstance(b, str) else f"_g{i}"
-        names.append(name)
-        cols.append(F.col(b) if isinstance(b, str) else b.alias(name))
-    keyed = df.select("*", *[c for c, n in zip(cols, names) if n not in df.columns])
+    parts = [F.col(b) if isinstance(b, str) else b for b in by]
     src = F.when(F.col(measure) > 0, F.col(measure)) if positive_only else F.col(measure)
-    means = keyed.groupBy(*names).agg(F.avg(src).alias("_mean"))
-    joined = keyed.join(means, names, "left")
-    result = joined.withColumn(out, F.when(F.col(flag), F.col("_mean")).otherwise(F.col(measure)))
-    return result.drop("_mean", *[n for n in names if n not in df.columns])
+    mean = F.avg(src).over(Window.partitionBy(*parts))
+    return df.withColumn(out, F.when(F.col(flag), mean).otherwise(F.col(measure)))

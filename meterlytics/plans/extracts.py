@@ -16,11 +16,12 @@ def sample_meters(readings: DataFrame, n: int = 1000, seed: int = 0, key: str =
 
     Ids are ranked by a hash of (seed, id), so a seed always draws the same
     set, whatever the row order or partitioning.  Only distinct ids are
-    sorted, and the sort keeps just n per task before merging.
+    sorted, and the sort keeps just n per task before merging.  The chosen
+    ids are at most n rows, so they are broadcast to the semi join.
     """
     ids = readings.select(key).distinct()
     chosen = (ids.orderBy(F.xxhash64(F.lit(seed), F.col(key)), F.col(key)).limit(n))
-    return readings.join(chosen, key, "left_semi")
+    return readings.join(F.broadcast(chosen), key, "left_semi")
 
 
 def meter_sample_extract(spark: SparkSession, data_dir: str, n: int = 1000, seed: int = 0,

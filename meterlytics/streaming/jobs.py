@@ -132,26 +132,63 @@ def stream_contract_alerts(spark: SparkSession, source_dir: str, attrs: DataFram
     return _run(writer, available_now)
 
 
-def instant_partials(batch: DataFrame) -> DataFrame:
-    """One micro-batch's distinct (heater, instant) pairs."""
-    return batch.select("id", "datetime").distinct()
+_GAP_SCHEMA = "id BIGINT, prev_datetime BIGINT, datetime BIGINT, gap_s BIGINT, batch_id INT"
+_RANGE_SCHEMA = "id BIGINT, lo BIGINT, hi BIGINT, batch_id INT"
+_INSTANT_SCHEMA = "id BIGINT, datetime BIGINT, batch_id INT"
 
 
-def stream_heater_instants(spark: SparkSession, source_dir: str, partials_dir: str,
-                           checkpoint_dir: str, fmt: str = "csv",
-                           available_now: bool = True) -> StreamingQuery:
-    """Maintain the set of heater reading instants from landing files."""
-    stream = reading_stream(spark, source_dir, fmt, schema=schemas.HEATER_READINGS)
-    return _run_partials(stream, partials_dir, checkpoint_dir, instant_partials, available_now)
+def _gap_revision_writer(spark: SparkSession, state_dir: str, longer_than: int):
+    instants_dir = os.path.join(state_dir, "instants")
+    alerts_dir = os.path.join(state_dir, "alerts")
+    ranges_dir = os.path.join(state_dir, "ranges")
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        part = f"batch_id={batch_id}"
+        new = batch.select("id", "datetime").distinct()
+        new.write.mode("overwrite").parquet(os.path.join(instants_dir, part))
+        stored = spark.read.schema(_INSTANT_SCHEMA).parquet(instants_dir)
+        span = new.groupBy("id").agg(F.min("datetime").alias("_lo"), F.max("datetime").alias("_hi"))
+        older = stored.where(F.col("batch_id") != F.lit(batch_id)).join(span, "id")
+        around = older.groupBy("id").agg(
+            F.max(F.when(F.col("datetime") < F.col("_lo"), F.col("datetime"))).alias("_pred"),
+            F.min(F.when(F.col("datetime") > F.col("_hi"), F.col("datetime"))).alias("_succ"))
+        revised = (span.join(around, "id", "left")
+                   .select("id", F.coalesce("_pred", "_lo").alias("lo"),
+                           F.coalesce("_succ", "_hi").alias("hi")))
+        revised.write.mode("overwrite").parquet(os.path.join(ranges_dir, part))
+        ranges = spark.read.parquet(os.path.join(ranges_dir, part))
+        inside = (stored.select("id", "datetime").join(ranges, "id")
+                  .where((F.col("datetime") >= F.col("lo")) & (F.col("datetime") <= F.col("hi")))
+                  .select("id", "datetime"))
+        gaps.find_gaps(inside, longer_than).write.mode("overwrite").parquet(
+            os.path.join(alerts_dir, part))
+    return write
 
-def read_heater_gap_alerts(spark: SparkSession, partials_dir: str,
-                           longer_than: int = 3600) -> DataFrame:
-    """Current gap alerts over every instant received so far.
 
-    Gaps are derived from the merged instants when read, so a late reading
-    that falls inside an earlier gap splits it: the unsplit gap disappears
-    and its two halves appear when they are long enough.
+def stream_heater_gap_alerts(spark: SparkSession, source_dir: str, state_dir: str,
+                             checkpoint_dir: str, longer_than: int = 3600, fmt: str = "csv",
+                             available_now: bool = True) -> StreamingQuery:
+    """Report heater gaps longer than ``longer_than`` from landing reading files.
+
+    Each micro-batch stores its distinct (heater, instant) pairs, then, per
+    heater it touched, recomputes the gaps only between the stored instant
+    just before its earliest new instant and the one just after its latest
+    (its revision range), and writes those gaps with the range.  A late
+    reading therefore revises exactly the gaps around it.  A replayed batch
+    overwrites its own folders, so results stay exactly-once.
     """
-    instants = spark.read.parquet(partials_dir).select("id", "datetime")
-    return gaps.find_gaps(instants, longer_than)
+    stream = reading_stream(spark, source_dir, fmt, schema=schemas.HEATER_READINGS)
+    writer = (stream.writeStream.foreachBatch(_gap_revision_writer(spark, state_dir, longer_than))
+              .option("checkpointLocation", checkpoint_dir))
+    return _run(writer, available_now)
+
+
+def read_heater_gap_alerts(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Current gap alerts: every stored gap not inside a later batch's revision range."""
+    alerts = spark.read.schema(_GAP_SCHEMA).parquet(os.path.join(state_dir, "alerts"))
+    ranges = spark.read.schema(_RANGE_SCHEMA).parquet(os.path.join(state_dir, "ranges")).select(
+        F.col("id").alias("_rid"), "lo", "hi", F.col("batch_id").alias("_rb"))
+    superseded = ((F.col("id") == F.col("_rid")) & (F.col("_rb") > F.col("batch_id"))
+                  & (F.col("lo") <= F.col("prev_datetime")) & (F.col("datetime") <= F.col("hi")))
+    return alerts.join(ranges, superseded, "left_anti").select(
+        "id", "prev_datetime", "datetime", "gap_s")

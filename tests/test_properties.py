@@ -160,14 +160,19 @@ def test_streaming_gap_alerts_revise_split_gaps(spark, tmp_path):
     src = tmp_path / "in"
     src.mkdir()
     parts, ckpt = str(tmp_path / "parts"), str(tmp_path / "ckpt")
-    _land(src, "1.csv", "datetime,id,power,voltage\n0,1,1.0,220\n10000,1,1.0,220\n")
-    stream_jobs.stream_heater_instants(spark, str(src), parts, ckpt)
-    first = [(r.prev_datetime, r.datetime) for r in stream_jobs.read_heater_gap_alerts(spark, parts).collect()]
-    assert first == [(0, 10000)]
-    _land(src, "2.csv", "datetime,id,power,voltage\n5000,1,1.0,220\n")
-    stream_jobs.stream_heater_instants(spark, str(src), parts, ckpt)
-    second = sorted((r.prev_datetime, r.datetime) for r in stream_jobs.read_heater_gap_alerts(spark, parts).collect())
-    assert second == [(0, 5000), (5000, 10000)]
+    _land(src, "1.csv", "datetime,id,power,voltage\n0,1,1.0,220\n10000,1,1.0,220\n20000,1,,\n"
+                        "0,2,5.0,230\n100,2,5.0,230\n")
+    stream_jobs.stream_heater_gap_alerts(spark, str(src), parts, ckpt)
+    first = sorted((r.id, r.prev_datetime, r.datetime)
+                   for r in stream_jobs.read_heater_gap_alerts(spark, parts).collect())
+    assert first == [(1, 0, 10000), (1, 10000, 20000)]
+    # A late row splits the first gap; a repeated run of the same files changes nothing.
+    _land(src, "2.csv", "datetime,id,power,voltage\n5000,1,1.0,220\n9000,2,5.0,230\n")
+    stream_jobs.stream_heater_gap_alerts(spark, str(src), parts, ckpt)
+    stream_jobs.stream_heater_gap_alerts(spark, str(src), parts, ckpt)
+    second = sorted((r.id, r.prev_datetime, r.datetime)
+                    for r in stream_jobs.read_heater_gap_alerts(spark, parts).collect())
+    assert second == [(1, 0, 5000), (1, 5000, 10000), (1, 10000, 20000), (2, 100, 9000)]
 
 
 def test_streaming_ingest_each_file_once(spark, tmp_path):

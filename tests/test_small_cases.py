@@ -158,6 +158,18 @@ def test_reconstructed_context(spark):
     assert [r.near_filled for r in out] == [False, True, True, True, False]
 
 
+def test_reconstructed_context_at_day_end(spark):
+    # The filled minute is the last of a day chunk; its next neighbour starts the next chunk.
+    flags = [False, True, False, False]
+    rows = [(1, 86400 - 120 + 60 * i, 1.0, f) for i, f in enumerate(flags)]
+    rows += [(2, 86400 * 2 + 60 * i, 2.0, False) for i in range(3)]
+    grid = spark.createDataFrame(rows, "id long, minute_start long, power double, reconstructed boolean")
+    out = gaps.mark_reconstructed_context(grid).orderBy("id", "minute_start").collect()
+    assert [r.near_filled for r in out] == [True, True, True, False, False, False, False]
+    assert [r.observed for r in out][:2] == [1.0, None]
+    assert [r.filled_view for r in out][:4] == [1.0, 1.0, 1.0, None]
+
+
 def test_on_intervals(spark):
     vals = [5, 5, 0, 7, 0, 0, 9]
     grid = spark.createDataFrame([(1, BASE + 60 * i, float(v), False) for i, v in enumerate(vals)],
