@@ -8,6 +8,8 @@ aggregates — and clustered with Spark ML's distributed k-means.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 from meterlytics.functions import time as tfn
 from meterlytics.functions.values import present
 from meterlytics.plans import common
+from meterlytics.session import work_dir
 
 SLOTS = 96
 
@@ -51,6 +54,13 @@ def cluster_day_shapes(shapes: DataFrame, k: int = 4, seed: int = 7, max_iter: i
 
 def load_shape_clustering(spark: SparkSession, data_dir: str, k: int = 4, seed: int = 7,
                           min_slots: int = SLOTS) -> DataFrame:
-    """Cluster complete household meter-days by the shape of their daily load curve."""
-    shapes = day_shapes(common.household(spark, data_dir), min_slots)
-    return cluster_day_shapes(shapes, k, seed)
+    """Cluster complete household meter-days by the shape of their daily load curve.
+
+    k-means passes over its input many times, so the day shapes are first
+    written to a table in the shared work folder: each pass then reads that
+    table instead of re-aggregating the readings, and a lost executor only
+    costs a re-read.
+    """
+    path = os.path.join(work_dir(spark, "load_shapes"), "shapes")
+    day_shapes(common.household(spark, data_dir), min_slots).write.mode("overwrite").parquet(path)
+    return cluster_day_shapes(spark.read.parquet(path), k, seed)

@@ -297,6 +297,31 @@ def heater_total_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
                                                      F.col("total_w")))
 
 
+def heater_share_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean over 15-minute slots of the heater's share of household power, raw and refilled.
+
+    The raw variant compares the heater readings as they are (null power
+    skipped) with the owners' household power; the refilled variant uses
+    the trimmed one-minute grid.  Both use the common time range and the
+    same household totals, and average the per-slot ratios, each slot
+    weighing the same.  ``slots`` counts the slots with a defined share.
+    """
+    bounds = heater_total_common_range(spark, data_dir)
+    totals = filters.drop_above(owner_totals(spark, data_dir), DROP_ABOVE_KWH)
+    totals = filters.filter_range_frame(totals, bounds).withColumn(
+        "watts", F.col("value").cast("double") * F.lit(4000.0))
+    total_profile = _two_level(totals, "watts", "datetime")
+    raw = filters.filter_range_frame(common.heaters(spark, data_dir), bounds)
+    grid = filters.filter_range_frame(heater_refill(spark, data_dir), bounds, time="minute_start")
+    out = []
+    for variant, rows, time in (("raw", raw, "datetime"), ("refilled", grid, "minute_start")):
+        both = profiles.side_by_side(_two_level(rows, "power", time), total_profile, "heater_w", "total_w")
+        share = F.try_divide(F.col("heater_w") * F.lit(100.0), F.col("total_w"))
+        out.append(both.agg(F.lit(variant).alias("variant"), F.avg(share).alias("mean_share_pct"),
+                            F.count(share).alias("slots")))
+    return out[0].unionByName(out[1])
+
+
 def heater_share_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per owner: heater energy as a share of household energy where both were recorded.
 

@@ -561,6 +561,27 @@ SELECT rng.id, coalesce(heater_kwh, 0.0) AS heater_kwh, coalesce(household_kwh,
 FROM rng LEFT JOIN hk USING (id) LEFT JOIN tk USING (id)
 """
 
+HEATER_SHARE_SUMMARY_SQL = ("WITH " + HEATER_REFILL_CTE + "," + HEATER_TOTAL_COMMON_RANGE_CTE + f""",
+t AS (SELECT o.*, CASE WHEN isnan(o.value) THEN NULL ELSE o.value::DOUBLE * 4000.0 END AS watts
+      FROM owners_rows o, common_range c
+      WHERE NOT coalesce(o.value > 2.186::FLOAT AND NOT isnan(o.value), false)
+        AND o.datetime >= c.start_datetime AND o.datetime <= c.end_datetime),
+r AS (SELECT h.* FROM heater_readings h, common_range c
+      WHERE h.datetime >= c.start_datetime AND h.datetime <= c.end_datetime),
+g AS (SELECT h.* FROM heater_grid h, common_range c
+      WHERE h.minute_start >= c.start_datetime AND h.minute_start <= c.end_datetime),
+tp AS ({_two_level("t", "watts", "datetime", with_std=False)}),
+rp AS ({_two_level("r", "power", "datetime", with_std=False)}),
+gp AS ({_two_level("g", "power", "minute_start", with_std=False)})
+SELECT 'raw' AS variant, avg(CASE WHEN tp.mean_value <> 0 THEN 100.0 * rp.mean_value / tp.mean_value END) AS mean_share_pct,
+       count(CASE WHEN tp.mean_value <> 0 THEN 100.0 * rp.mean_value / tp.mean_value END)::BIGINT AS slots
+FROM rp FULL JOIN tp ON rp.hour = tp.hour AND rp.minute = tp.minute
+UNION ALL
+SELECT 'refilled', avg(CASE WHEN tp.mean_value <> 0 THEN 100.0 * gp.mean_value / tp.mean_value END),
+       count(CASE WHEN tp.mean_value <> 0 THEN 100.0 * gp.mean_value / tp.mean_value END)::BIGINT
+FROM gp FULL JOIN tp ON gp.hour = tp.hour AND gp.minute = tp.minute
+""")
+
 CENSUS_CENTROIDS_CTE = """
 verts AS (
   SELECT department, section, pi, ri, vi, geometry[pi][ri][vi] AS a, geometry[pi][ri][vi + 1] AS b,
@@ -736,6 +757,7 @@ ALL = {
     "heater_raw_vs_refilled_profile": HEATER_RAW_VS_REFILLED_PROFILE_SQL,
     "heater_total_comparison": HEATER_TOTAL_COMPARISON_SQL,
     "heater_share_by_customer": HEATER_SHARE_BY_CUSTOMER_SQL,
+    "heater_share_summary": HEATER_SHARE_SUMMARY_SQL,
     "census_area_centroids": CENSUS_AREA_CENTROIDS_SQL,
     "census_area_customer_map": CENSUS_AREA_CUSTOMER_MAP_SQL,
     "appliance_outlier_zeroing": APPLIANCE_OUTLIER_ZEROING_SQL,

@@ -69,6 +69,7 @@ JOBS = {
     "heater_raw_vs_refilled_profile": heater.heater_raw_vs_refilled_profile,
     "heater_total_comparison": heater.heater_total_comparison,
     "heater_share_by_customer": heater.heater_share_by_customer,
+    "heater_share_summary": heater.heater_share_summary,
     "census_area_centroids": census.census_area_centroids,
     "census_area_customer_map": census.census_area_customer_map,
     "appliance_outlier_zeroing": appliance.appliance_outlier_zeroing,
