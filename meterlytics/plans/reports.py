@@ -68,9 +68,7 @@ def postprocess_counts(spark: SparkSession, counts_path: str, out_dir: str,
     stored_days = spark.read.parquet(os.path.join(out_dir, "days_per_meter"))
     write_parquet(comp.coverage_bands(stored_days), os.path.join(out_dir, "coverage_bands"))
     write_parquet(comp.coverage_years(stored_days), os.path.join(out_dir, "coverage_years"))
-    bands = comp.completeness_bands(daily)
-    write_parquet(bands, os.path.join(out_dir, "completeness_bands"))
-    return spark.read.parquet(os.path.join(out_dir, "completeness_bands")).orderBy(F.desc("lo"))
+    return comp.completeness_bands(daily)
 
 
 def completeness_postprocessing(spark: SparkSession, data_dir: str) -> DataFrame:

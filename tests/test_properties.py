@@ -100,6 +100,7 @@ def test_load_shapes_cover_complete_days(spark, sf):
 
 
 def test_reading_csv_round_trip_with_odd_values(spark, tmp_path):
+    # Made-up readings for the test: repeats, an empty value, NaN, a clock-reset instant, a negative.
     folder = tmp_path / "csv"
     folder.mkdir()
     (folder / "a.csv").write_text("datetime,id,value\n1564628400,7,0.25\n1564628400,7,0.25\n1564629300,7,\n")

@@ -65,6 +65,7 @@ def test_customer_power_cap(spark):
 
 
 def test_customer_id_spellings(spark):
+    # Made-up customer ids for the test, spelled with zero padding, spaces and junk.
     raw = spark.createDataFrame(
         [("0010024031", "", "", "", "", "", "", "", "1", "", "", "", ""),
          (" 10024031 ", "", "", "", "", "", "", "", "", "", "", "", ""),
@@ -237,3 +238,35 @@ def test_monthly_means_by_area(spark):
     cust = spark.createDataFrame([(1, 100.0, 1), (2, 100.0, 2)], "customer_id long, power double, department int")
     got = {r.area: r.mean_total for r in contracts.monthly_mean_by_area(totals, customer_attributes(cust)).collect()}
     assert got == {"capital": 100.0, "rest": 400.0, "all": 300.0}
+
+
+def test_cohort_and_set_operators(spark):
+    from meterlytics.operators import cohorts
+    # Made-up meter ids and readings for the test.
+    readings = spark.createDataFrame([(1, 10), (1, 11), (2, 10), (3, 10)], "id long, datetime long")
+    ids = spark.createDataFrame([(1,), (1,), (3,), (9,)], "id long")
+    kept = sorted((r.id, r.datetime) for r in cohorts.keep_cohort(readings, ids).collect())
+    assert kept == [(1, 10), (1, 11), (3, 10)]
+    assert sorted(r.id for r in cohorts.drop_cohort(readings, ids).collect()) == [2]
+    assert sorted(r.id for r in cohorts.union_cohorts(readings, ids).collect()) == [1, 2, 3, 9]
+    assert sorted(r.id for r in cohorts.common_meters(readings, ids).collect()) == [1, 3]
+    both = cohorts.concat_readings(readings, readings)
+    assert both.count() == 8
+    assert cohorts.rename_columns(readings, ["meter", "t"]).columns == ["meter", "t"]
+    assert cohorts.rename_columns(readings, {"id": "meter"}, drop=["datetime"]).columns == ["meter"]
+    assert [r.id for r in cohorts.sort_readings(readings).collect()] == [1, 1, 2, 3]
+    assert cohorts.drop_sparse_meters(readings, 2).count() == 2
+    assert sorted(r.id for r in cohorts.distinct_values(readings, ["id"]).collect()) == [1, 2, 3]
+
+
+def test_attribute_joins(spark):
+    from meterlytics.operators import cohorts
+    readings = spark.createDataFrame([(1, 5.0), (2, 6.0), (0, 7.0)], "id long, value double")
+    cust = spark.createDataFrame([(1, 3000.0, 1), (1, 4000.0, 1), (2, 5000.0, 3)],
+                                 "customer_id long, power double, department int")
+    info = cohorts.with_customer_info(readings, cust).collect()
+    assert len(info) == 4 and sorted(r.id for r in info if r.power is None) == [0]
+    meters = spark.createDataFrame([("a", "fridge"), ("a", "fridge")], "meter_id string, appl_type string")
+    appl = spark.createDataFrame([("a", 1.0), ("b", 2.0)], "meter_id string, apower double")
+    typed = cohorts.with_appliance_info(appl, meters).collect()
+    assert [(r.meter_id, r.appl_type) for r in typed] == [("a", "fridge")]
