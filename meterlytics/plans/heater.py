@@ -325,17 +325,19 @@ def heater_share_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def heater_share_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per owner: heater energy as a share of household energy where both were recorded.
 
-    Both refilled grids are summed per owner and 15-minute slot first, then
-    limited to each owner's overlap of the two grids.
+    The one-minute heater grid is summed per owner and 15-minute slot, so
+    both sides are series of slots.  Each owner keeps the slots from the
+    later of the two first slots to the earlier of the two last slots; a
+    heater's first and last partial slots therefore count when the
+    household grid covers them.
     """
     heater = heater_refill(spark, data_dir)
     house = household_refill_quarter_hour(spark, data_dir).join(
         heater.select("id").distinct(), "id", "left_semi")
     h_slots = (heater.withColumn("slot_start", tfn.bucket_start("minute_start", 900))
-               .groupBy("id", "slot_start").agg(F.sum("power").alias("_p"),
-                                                F.min("minute_start").alias("_f"),
-                                                F.max("minute_start").alias("_l")))
-    h_bounds = h_slots.groupBy("id").agg(F.min("_f").alias("_h0"), F.max("_l").alias("_h1"))
+               .groupBy("id", "slot_start").agg(F.sum("power").alias("_p")))
+    h_bounds = h_slots.groupBy("id").agg(F.min("slot_start").alias("_h0"),
+                                         F.max("slot_start").alias("_h1"))
     t_bounds = house.groupBy("id").agg(F.min("slot_start").alias("_t0"),
                                        F.max("slot_start").alias("_t1"))
     rng = (h_bounds.join(t_bounds, "id")

@@ -550,7 +550,7 @@ FROM hp FULL JOIN tp ON hp.hour = tp.hour AND hp.minute = tp.minute
 
 HEATER_SHARE_BY_CUSTOMER_SQL = "WITH " + HEATER_REFILL_CTE + "," + HOUSEHOLD_REFILL_CTE + f""",
 hs AS (SELECT id, {_bucket("minute_start", 900)} AS slot_start, sum(power) AS p FROM heater_grid GROUP BY 1, 2),
-hb AS (SELECT id, min(minute_start) AS h0, max(minute_start) AS h1 FROM heater_grid GROUP BY id),
+hb AS (SELECT id, min(slot_start) AS h0, max(slot_start) AS h1 FROM hs GROUP BY id),
 tb AS (SELECT id, min(slot_start) AS t0, max(slot_start) AS t1 FROM house_grid
        WHERE id IN (SELECT id FROM heater_grid) GROUP BY id),
 rng AS (SELECT id, greatest(h0, t0) AS lo, least(h1, t1) AS hi FROM hb JOIN tb USING (id) WHERE greatest(h0, t0) <= least(h1, t1)),
