@@ -1,18 +1,20 @@
 """Exact and approximate quantiles that never buffer a group's raw rows.
 
 Exact quantiles interpolate linearly between order statistics (the usual
-'linear' definition).  They are computed from per-value counts: readings
-are quantised (kWh to 0.001, W to whole numbers or a few decimals), so a
-group's distinct values are few even when one meter holds a large share of
-all rows.  The count step aggregates partially before any shuffle; the
-quantile step then holds one entry per distinct value, not per row.
+'linear' definition).  Per-meter quantiles are computed from per-value
+counts: readings are quantised (kWh to 0.001, W to whole numbers or a few
+decimals), so one meter's distinct values are few even when it holds a
+large share of all rows; the count step aggregates partially before any
+shuffle and the quantile step holds one entry per distinct value.
+Fleet-wide quantiles use :func:`ranked_quantiles`, which spreads the
+distinct values over buckets so no task holds them all.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlytics.functions.values import present
@@ -29,7 +31,14 @@ def value_counts(df: DataFrame, value: str, by: Sequence[str] = (),
 
 def exact_quantile(df: DataFrame, value: str, q: float, by: Sequence[str] = (),
                    where: Column | None = None, name: str = "bound") -> DataFrame:
-    """The q quantile per group (one row when ``by`` is empty)."""
+    """The q quantile per group, or one row over the whole table when ``by`` is empty.
+
+    Per group, the quantile is taken from the group's value counts, so a
+    task holds one group's distinct values.  Over the whole table the
+    distributed :func:`ranked_quantiles` is used instead.
+    """
+    if not by:
+        return ranked_quantiles(df, value, [q], where=where).select(F.col("value").alias(name))
     vc = value_counts(df, value, by, where)
     return vc.groupBy(*by).agg(F.percentile("_v", F.lit(q), F.col("_n")).alias(name))
 
@@ -37,6 +46,8 @@ def exact_quantile(df: DataFrame, value: str, q: float, by: Sequence[str] = (),
 def exact_quantiles(df: DataFrame, value: str, qs: Sequence[float], by: Sequence[str] = (),
                     where: Column | None = None) -> DataFrame:
     """Many quantiles at once: one row per (group, p) with ``p`` and ``value``."""
+    if not by:
+        return ranked_quantiles(df, value, qs, where=where)
     vc = value_counts(df, value, by, where)
     arr = F.array(*[F.lit(float(q)) for q in qs])
     wide = vc.groupBy(*by).agg(F.percentile("_v", arr, F.col("_n")).alias("_vals"))
@@ -68,3 +79,75 @@ def approx_quantiles(df: DataFrame, value: str, qs: Sequence[float],
             .agg(F.percentile_approx(F.col(value).cast("double"), arr, F.lit(accuracy)).alias("_vals")))
     return (wide.select(F.posexplode(F.arrays_zip(arr.alias("p"), F.col("_vals").alias("value"))))
             .select(F.col("col.p").alias("p"), F.col("col.value").alias("value")))
+
+
+def ranked_quantiles(df: DataFrame, value: str, qs: Sequence[float], where: Column | None = None,
+                     buckets: int = 256, accuracy: int = 10000,
+                     max_distinct_in_one_task: int = 2_000_000) -> DataFrame:
+    """Exact fleet-wide quantiles with no task holding more than a bounded set of values.
+
+    1. Rows collapse to per-value counts (partial aggregation).
+    2. One small job reads the number of distinct values and a sketch's
+       ``buckets`` - 1 split points over them (bounded numbers, the only
+       thing read by the driver).  Up to ``max_distinct_in_one_task``
+       distinct values, a single ``percentile`` over the counts is exact
+       and cheapest, and the steps below are skipped.  Beyond it each value
+       gets its bucket by binary search over the split points.
+    3. Bucket totals (one row per bucket) give each bucket the number of
+       rows before it; a running count within each bucket gives every value
+       its range of ranks.
+    4. The two order statistics around (n - 1) * q are found by an equi-join
+       on the bucket and interpolated linearly.
+
+    Returns one row per q with ``p`` and ``value`` (null without values).
+    """
+    from pyspark.ml.feature import Bucketizer
+
+    spark = df.sparkSession
+    vc = value_counts(df, value, where=where)
+    probs = [i / buckets for i in range(1, buckets)]
+    row = vc.agg(F.count("*"),
+                 F.percentile_approx("_v", F.array(*[F.lit(p) for p in probs]), F.lit(accuracy))).first()
+    if row[0] <= max_distinct_in_one_task:
+        arr = F.array(*[F.lit(float(q)) for q in qs])
+        wide = vc.agg(F.percentile("_v", arr, F.col("_n")).alias("_vals"))
+        vals = F.coalesce(F.col("_vals"), F.array_repeat(F.lit(None).cast("double"), len(qs)))
+        zipped = wide.select(F.explode(F.arrays_zip(arr.alias("p"), vals.alias("value"))))
+        return zipped.select(F.col("col.p").alias("p"), F.col("col.value").alias("value"))
+    splits = sorted(set(row[1] or []))
+    if splits:
+        edges = [float("-inf")] + splits + [float("inf")]
+        binned = Bucketizer(splits=edges, inputCol="_v", outputCol="_b").transform(vc)
+        binned = binned.withColumn("_b", F.col("_b").cast("int"))
+    else:
+        binned = vc.withColumn("_b", F.lit(0))
+
+    totals = binned.groupBy("_b").agg(F.sum("_n").alias("_bn"))
+    before_bucket = F.sum("_bn").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = totals.select("_b", "_bn", F.coalesce(before_bucket, F.lit(0)).alias("_off"))
+
+    targets = spark.createDataFrame([(i, float(q)) for i, q in enumerate(qs)], "_qi int, p double")
+    n = totals.agg(F.sum("_bn").alias("_total"))
+    pos = (F.col("_total") - 1) * F.col("p")
+    ranks = (targets.crossJoin(n).where(F.col("_total") > 0)
+             .select("_qi", pos.alias("_pos"),
+                     F.explode(F.array(F.floor(pos).cast("bigint"), F.ceil(pos).cast("bigint"))).alias("_r")))
+    rank_bucket = ranks.join(F.broadcast(offsets),
+                             (F.col("_r") >= F.col("_off")) & (F.col("_r") < F.col("_off") + F.col("_bn")))
+
+    within = F.sum("_n").over(Window.partitionBy("_b").orderBy("_v")
+                              .rowsBetween(Window.unboundedPreceding, -1))
+    ranked = (binned.join(F.broadcast(offsets.select("_b", "_off")), "_b")
+              .withColumn("_start", F.col("_off") + F.coalesce(within, F.lit(0)))
+              .select("_b", "_v", "_start", (F.col("_start") + F.col("_n")).alias("_end")))
+    hits = (ranked.join(rank_bucket.select("_qi", "_pos", "_r", "_b"), "_b")
+            .where((F.col("_r") >= F.col("_start")) & (F.col("_r") < F.col("_end"))))
+    lower, upper = F.floor(F.col("_pos")), F.ceil(F.col("_pos"))
+    picked = hits.groupBy("_qi").agg(
+        F.first("_pos").alias("_pos"),
+        F.max(F.when(F.col("_r") == lower, F.col("_v"))).alias("_lo"),
+        F.max(F.when(F.col("_r") == upper, F.col("_v"))).alias("_hi"))
+    interp = F.when(upper == lower, F.col("_lo")).otherwise(
+        (upper - F.col("_pos")) * F.col("_lo") + (F.col("_pos") - lower) * F.col("_hi"))
+    return (targets.join(picked.select("_qi", interp.alias("value")), "_qi", "left")
+            .select("p", "value"))

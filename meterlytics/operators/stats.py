@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlytics.functions.values import nan_to_null, present
-from meterlytics.operators.quantiles import value_counts
+from meterlytics.operators.quantiles import exact_quantile, ranked_quantiles
 
 
 def time_range(df: DataFrame, by: Sequence[str] = (), time: str = "datetime") -> DataFrame:
@@ -47,11 +47,11 @@ def describe_values(df: DataFrame, value: str, source: str) -> DataFrame:
     moments = df.agg(F.count(v).alias("n"), F.avg(v).alias("mean"),
                      F.stddev_samp(v).alias("std"), F.min(v).alias("min"),
                      F.max(v).alias("max"))
-    qs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-    quart = value_counts(df, value).agg(F.percentile("_v", qs, F.col("_n")).alias("_q"))
+    quart = ranked_quantiles(df, value, [0.25, 0.5, 0.75]).agg(
+        *[F.max(F.when(F.col("p") == q, F.col("value"))).alias(n)
+          for q, n in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75"))])
     return moments.crossJoin(quart).select(
-        F.lit(source).alias("source"), "n", "mean", "std", "min",
-        F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"), "max")
+        F.lit(source).alias("source"), "n", "mean", "std", "min", "q25", "q50", "q75", "max")
 
 
 def positive_stats(df: DataFrame, value: str, source: str) -> DataFrame:
@@ -59,7 +59,6 @@ def positive_stats(df: DataFrame, value: str, source: str) -> DataFrame:
     pos = present(value) & (F.col(value) > 0)
     v = F.when(pos, F.col(value).cast("double"))
     moments = df.agg(F.count(v).alias("positives"), F.avg(v).alias("mean"))
-    med = value_counts(df, value, where=F.col(value) > 0).agg(
-        F.percentile("_v", F.lit(0.5), F.col("_n")).alias("median"))
+    med = exact_quantile(df, value, 0.5, where=F.col(value) > 0, name="median")
     return moments.crossJoin(med).select(F.lit(source).alias("source"),
                                          F.col("positives").cast("bigint"), "median", "mean")
