@@ -99,9 +99,30 @@ def read_census_areas(spark: SparkSession, path: str, department: int | None = N
     return df
 
 
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds a table whose write job committed (its ``_SUCCESS`` marker).
+
+    A job stopped part-way leaves the folder without the marker; such a
+    folder must be rewritten, not skipped.  Uses the Hadoop FileSystem of
+    the path, so it works for any store the cluster reads.
+    """
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(marker))
+
+
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
                   partition_by: list[str] | None = None) -> None:
-    """Snappy Parquet; ``mode='ignore'`` leaves an existing target untouched."""
+    """Snappy Parquet.
+
+    ``mode='ignore'`` leaves a committed target untouched and rewrites one
+    left behind by a stopped job, so a rerun ends with exactly one copy.
+    """
+    if mode == "ignore":
+        if is_committed(df.sparkSession, path):
+            return
+        mode = "overwrite"
     writer = df.write.mode(mode).option("compression", "snappy")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -139,11 +160,10 @@ def csv_to_parquet(spark: SparkSession, csv_path: str, dest: str,
                    if_exists: str = "skip", tz: str = tfn.DEFAULT_TZ) -> DataFrame:
     """Ingest reading CSVs into one typed Snappy Parquet table and return it.
 
-    With ``if_exists='skip'`` an existing target is left as it is (the
-    writer's 'ignore' mode, so a completed table is never rewritten).  A run
-    stopped part-way leaves no committed output, because the Parquet commit
-    protocol only publishes files when the job finishes; running again
-    writes the whole table once.
+    With ``if_exists='skip'`` a committed target is left as it is.  A run
+    stopped part-way leaves no committed output (the commit protocol only
+    publishes files and the ``_SUCCESS`` marker when the job finishes), so
+    running again replaces whatever it left and writes the table once.
     """
     mode = {"skip": "ignore", "overwrite": "overwrite", "error": "error"}[if_exists]
     readings = read_readings_csv(spark, csv_path, tz=tz).select(
@@ -158,7 +178,7 @@ def write_monthly(df: DataFrame, path: str, mode: str = "overwrite",
 
     Each task sorts its own rows by month and writes one file per month it
     holds, so no month (however large) is funnelled through a single task;
-    a monthly selection then reads only its own folder.
+    a monthly selection then reads only its own folder.  ``mode='ignore'``
+    skips only a committed target.
     """
-    (df.sortWithinPartitions(month_col).write.mode(mode).option("compression", "snappy")
-       .partitionBy(month_col).parquet(path))
+    write_parquet(df.sortWithinPartitions(month_col), path, mode=mode, partition_by=[month_col])

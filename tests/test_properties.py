@@ -188,3 +188,17 @@ def test_streaming_ingest_each_file_once(spark, tmp_path):
     rows = spark.read.parquet(table).collect()
     assert len(rows) == 3
     assert sum(1 for r in rows if r.value is None) == 1
+
+
+def test_skip_rewrites_an_uncommitted_target(spark, tmp_path):
+    # A folder left by a stopped job: data files but no commit marker (made up for the test).
+    target = tmp_path / "t"
+    spark.createDataFrame([(1, 1, 0.5)], "datetime long, id long, value float").write.parquet(str(target))
+    os.remove(target / "_SUCCESS")
+    src = tmp_path / "csv"
+    src.mkdir()
+    (src / "a.csv").write_text("datetime,id,value\n1564628400,7,0.25\n1564628400,8,0.5\n")
+    table = files.csv_to_parquet(spark, str(src / "*.csv"), str(target), if_exists="skip")
+    assert sorted(r.id for r in table.collect()) == [7, 8]
+    again = files.csv_to_parquet(spark, str(src / "*.csv"), str(target), if_exists="skip")
+    assert again.count() == 2 and files.is_committed(spark, str(target))
