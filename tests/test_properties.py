@@ -202,3 +202,22 @@ def test_skip_rewrites_an_uncommitted_target(spark, tmp_path):
     assert sorted(r.id for r in table.collect()) == [7, 8]
     again = files.csv_to_parquet(spark, str(src / "*.csv"), str(target), if_exists="skip")
     assert again.count() == 2 and files.is_committed(spark, str(target))
+
+
+def test_report_command_writes_every_output(spark, data_root, tmp_path):
+    from meterlytics.plans import reports
+    readings = os.path.join(data_root, "sf0.001", "household_readings.parquet")
+    out = tmp_path / "reports"
+    reports.main([readings, str(out)])
+    names = set(os.listdir(out))
+    assert {"daily_counts_parquet", "daily_counts_csv", "consumption_weekday_mean",
+            "consumption_15min_mean", "completeness"} <= names
+    weekday = spark.read.option("header", True).csv(str(out / "consumption_weekday_mean"))
+    assert weekday.columns == ["weekday", "value"]
+    assert all(len(r.value.split(".")[1]) == 3 for r in weekday.collect())
+    profile_file = [f for f in os.listdir(out / "consumption_15min_mean") if f.endswith(".csv")]
+    assert len(profile_file) == 1
+    lines = (out / "consumption_15min_mean" / profile_file[0]).read_text().splitlines()
+    assert lines[0] == "datetime,datetime,value" and 1 < len(lines) <= 97
+    assert set(os.listdir(out / "completeness")) >= {"frequencies", "histogram", "days_per_meter",
+                                                     "coverage_bands", "coverage_years"}
