@@ -221,3 +221,17 @@ def test_report_command_writes_every_output(spark, data_root, tmp_path):
     assert lines[0] == "datetime,datetime,value" and 1 < len(lines) <= 97
     assert set(os.listdir(out / "completeness")) >= {"frequencies", "histogram", "days_per_meter",
                                                      "coverage_bands", "coverage_years"}
+
+
+def test_calendar_slices_match_local_dates(spark, sf):
+    from meterlytics.functions import time as tfn
+    readings = heater.common.heaters(spark, sf)
+    busiest = (readings.select("id", tfn.local_date("datetime").alias("day"))
+               .groupBy("id", "day").count().orderBy(F.desc("count"), "id", "day").first())
+    day = busiest.day
+    full = heater.calendar_slice(spark, sf, id=busiest.id, year=day.year, month=day.month, day=day.day)
+    direct = readings.where((F.col("id") == busiest.id) & (tfn.local_date("datetime") == F.lit(day)))
+    assert full.count() == direct.count() == busiest["count"]
+    month = heater.calendar_slice(spark, sf, month=8)
+    assert month.count() == readings.where(F.month(tfn.local_date("datetime")) == 8).count()
+    assert heater.calendar_slice(spark, sf).count() == readings.count()
