@@ -84,24 +84,56 @@ def monthly_totals(readings: DataFrame, value: str = "value", key: str = "id",
             .agg(F.coalesce(F.sum(v), F.lit(0.0)).alias("total")))
 
 
-def monthly_mean_by_area(totals: DataFrame, attrs: DataFrame, key: str = "id") -> DataFrame:
+def monthly_totals_raw_and_capped(readings: DataFrame, cap: float = 1.13, value: str = "value",
+                                  key: str = "id", time: str = "datetime",
+                                  tz: str = tfn.DEFAULT_TZ) -> tuple[DataFrame, DataFrame]:
+    """Monthly totals of all readings and of capped readings from one aggregation.
+
+    One shuffle carries both sums and the number of capped rows; the capped
+    totals keep only the months that have capped rows.
+    """
+    local = tfn.local_date(time, tz)
+    v = F.when(present(value), F.col(value).cast("double"))
+    capped = at_most(value, cap)
+    both = (readings.groupBy(key, F.year(local).alias("year"), F.month(local).alias("month"))
+            .agg(F.coalesce(F.sum(v), F.lit(0.0)).alias("total"),
+                 F.coalesce(F.sum(F.when(capped, v)), F.lit(0.0)).alias("_capped_total"),
+                 F.count_if(capped).alias("_capped_rows")))
+    raw = both.select(key, "year", "month", "total")
+    trimmed = both.where(F.col("_capped_rows") > 0).select(
+        key, "year", "month", F.col("_capped_total").alias("total"))
+    return raw, trimmed
+
+
+def monthly_mean_by_area(totals: DataFrame, attrs: DataFrame, key: str = "id",
+                         by: list[str] | None = None, variants: list[str] | None = None) -> DataFrame:
     """Mean monthly total and meter-months, capital against the rest, plus the weighted whole.
 
     Unknown ids count as the rest.  'all' recombines the two group means
     weighted by meter-months, which equals the plain mean of all totals.
+    ``by`` adds grouping columns (such as a variant) whose values are listed
+    in ``variants`` so every group appears even when empty.
     """
+    by = by or []
     joined = totals.join(attrs.select(F.col("customer_id").alias(key), "is_capital"), key, "left")
     area = F.when(F.coalesce(F.col("is_capital"), F.lit(False)), "capital").otherwise("rest")
-    groups = joined.groupBy(area.alias("area")).agg(
-        F.count("*").alias("meter_months"), F.avg("total").alias("mean_total"))
+    groups = joined.groupBy(*by, area.alias("area")).agg(
+        F.count("*").alias("meter_months"), F.sum("total").alias("_sum"))
     spark = totals.sparkSession
     names = spark.createDataFrame([("capital",), ("rest",)], "area string")
-    both = names.join(groups, "area", "left").select(
-        "area", F.coalesce("meter_months", F.lit(0)).cast("bigint").alias("meter_months"),
-        "mean_total")
-    whole = weighted_mean(both, "mean_total", "meter_months").select(
-        F.lit("all").alias("area"), "meter_months", "mean_total")
-    return both.unionByName(whole)
+    if by:
+        keys = spark.createDataFrame([(v,) for v in variants], f"{by[0]} string")
+        names = keys.crossJoin(names)
+    cells = names.join(groups, [*by, "area"], "left").select(
+        *by, "area", F.coalesce("meter_months", F.lit(0)).cast("bigint").alias("meter_months"),
+        F.coalesce("_sum", F.lit(0.0)).alias("_sum"))
+    per_area = cells.groupBy(*by, "area").agg(F.sum("meter_months").alias("meter_months"),
+                                             F.sum("_sum").alias("_sum"))
+    whole = cells.groupBy(*by).agg(F.sum("meter_months").alias("meter_months"),
+                                   F.sum("_sum").alias("_sum")).withColumn("area", F.lit("all"))
+    both = per_area.unionByName(whole)
+    return both.select(*by, "area", F.col("meter_months").cast("bigint"),
+                       F.try_divide(F.col("_sum"), F.col("meter_months")).alias("mean_total"))
 
 
 def mean_monthly_consumption(totals: DataFrame) -> DataFrame:

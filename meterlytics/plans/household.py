@@ -177,13 +177,13 @@ def contract_overuse_by_department(spark: SparkSession, data_dir: str,
 
 def monthly_consumption_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean monthly consumption per meter, capital against rest and overall, raw and capped."""
-    readings = common.household(spark, data_dir)
     attrs = common.attributes(spark, data_dir)
-    raw = contracts.monthly_mean_by_area(contracts.monthly_totals(readings), attrs)
-    capped = filters.cap_values(readings, CAP_KWH)
-    trimmed = contracts.monthly_mean_by_area(contracts.monthly_totals(capped), attrs)
-    return (raw.select(F.lit("raw").alias("variant"), "*")
-            .unionByName(trimmed.select(F.lit("trimmed").alias("variant"), "*")))
+    raw_totals, capped_totals = contracts.monthly_totals_raw_and_capped(
+        common.household(spark, data_dir), CAP_KWH)
+    totals = (raw_totals.withColumn("variant", F.lit("raw"))
+              .unionByName(capped_totals.withColumn("variant", F.lit("trimmed"))))
+    return contracts.monthly_mean_by_area(totals, attrs, by=["variant"],
+                                          variants=["raw", "trimmed"])
 
 
 def department_monthly_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
