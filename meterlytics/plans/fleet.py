@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlytics.operators import filters
+from meterlytics.functions.values import at_most, not_above
 from meterlytics.operators import outliers
 from meterlytics.operators import profiles
 from meterlytics.operators import stats
@@ -57,17 +57,36 @@ def hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
                    for t, m in MEASURES])
 
 
+def _rule_rows(counts: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
+    rows = F.array(*[F.struct(F.lit(rule).alias("rule"), F.col(col).alias("rows_after"))
+                     for rule, col in rules])
+    return (counts.select("_before", F.explode(rows).alias("r"))
+            .select("r.rule", F.col("_before").cast("bigint").alias("rows_before"),
+                    F.col("r.rows_after").cast("bigint").alias("rows_after"))
+            .withColumn("removed", F.col("rows_before") - F.col("rows_after")))
+
+
 def cleaning_impact_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows before and after each cleaning rule."""
+    """Rows before and after each cleaning rule.
+
+    Each table is counted once, with one conditional count per rule; the
+    per-heater bound is one row per heater joined to the readings.
+    """
     house = common.household(spark, data_dir)
     heat = common.heaters(spark, data_dir)
+    house_counts = house.agg(
+        F.count("*").alias("_before"),
+        F.count_if(at_most("value", CAP_KWH)).alias("_cap"),
+        F.count_if(not_above("value", DROP_ABOVE_KWH)).alias("_drop"))
+    bounds = outliers.meter_bounds(heat, 0.99, "power", "id")
+    heat_counts = heat.join(bounds, "id", "left").agg(
+        F.count("*").alias("_before"),
+        F.count_if(F.col("power") < F.col("bound")).alias("_q99"),
+        F.count_if(F.col("power") < F.lit(2000)).alias("_below"))
     return _union([
-        outliers.filter_impact("household_cap_1.13", house, filters.cap_values(house, CAP_KWH)),
-        outliers.filter_impact("household_drop_above_2.186", house,
-                               filters.drop_above(house, DROP_ABOVE_KWH)),
-        outliers.filter_impact("heater_meter_q99", heat,
-                               outliers.trim_meter_quantile(heat, 0.99, "power", "id")),
-        outliers.filter_impact("heater_below_2000", heat, filters.keep_below(heat, 2000, "power")),
+        _rule_rows(house_counts, [("household_cap_1.13", "_cap"),
+                                  ("household_drop_above_2.186", "_drop")]),
+        _rule_rows(heat_counts, [("heater_meter_q99", "_q99"), ("heater_below_2000", "_below")]),
     ])
 
 
