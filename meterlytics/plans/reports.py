@@ -2,9 +2,10 @@
 
 ``validation_reports`` is the batch job: it caps readings at 1.13 kWh and
 writes the daily record counts (Parquet and CSV), the 15-minute fleet
-profile and the weekday profile (CSV, three decimals).  The capped readings
-are scanned once per report; each report is a partial aggregate, so only
-per-(meter, day), per-bucket or per-weekday partials cross the network.
+profile and the weekday profile (CSV, three decimals).  The readings are
+scanned once: one grouping-sets aggregate yields the counts and sums of
+all three reports (per meter-day, per weekday, per 15-minute bucket), is
+stored as ``report_partials``, and each report is derived from it.
 
 ``postprocess_counts`` reads the stored daily counts back and writes the
 completeness tables.  Run it as::
@@ -20,6 +21,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterlytics.functions import time as tfn
 from meterlytics.operators import completeness as comp
 from meterlytics.operators import filters
 from meterlytics.operators import profiles
@@ -29,26 +31,50 @@ from meterlytics.session import build_session, work_dir
 from meterlytics.sources.files import write_parquet, write_report_csv
 
 
+# grouping_id values of the three report levels, with the grouping columns
+# (id, day, weekday, slot_start): a bit is set for each column rolled away.
+_DAILY, _WEEKDAY, _BUCKET = 0b0011, 0b1101, 0b1110
+
+
+def report_partials(readings: DataFrame, cap: float = CAP_KWH) -> DataFrame:
+    """Counts and sums of capped readings per (meter, local day), per local weekday and per
+    15-minute bucket, from one scan and one shuffle (grouping sets)."""
+    capped = filters.cap_values(readings, cap)
+    keyed = capped.select(
+        "id", tfn.local_date("datetime").alias("day"), tfn.local_weekday("datetime").alias("weekday"),
+        tfn.bucket_start("datetime", 900).alias("slot_start"), F.col("value").cast("double").alias("v"))
+    return (keyed.groupingSets([["id", "day"], ["weekday"], ["slot_start"]],
+                               "id", "day", "weekday", "slot_start")
+            .agg(F.count("v").alias("n"), F.sum("v").alias("s"), F.grouping_id().alias("level")))
+
+
 def validation_reports(spark: SparkSession, readings: DataFrame, out_dir: str,
                        cap: float = CAP_KWH) -> DataFrame:
-    """Write the three capped reports and return the 15-minute profile."""
-    capped = filters.cap_values(readings, cap)
-    daily = comp.daily_record_counts(capped)
+    """Write the three capped reports and return the 15-minute profile.
+
+    The readings are scanned once: the partial counts and sums of all three
+    reports are stored first, and every report is derived from that table.
+    """
+    partials_path = os.path.join(out_dir, "report_partials")
+    write_parquet(report_partials(readings, cap), partials_path)
+    partials = spark.read.parquet(partials_path)
+    level = F.col("level")
+    daily = partials.where(level == _DAILY).select("id", "day", F.col("n").alias("value"))
     write_parquet(daily, os.path.join(out_dir, "daily_counts_parquet"))
-    stored = spark.read.parquet(os.path.join(out_dir, "daily_counts_parquet"))
-    write_report_csv(stored.select("id", F.date_format("day", "yyyy-MM-dd").alias("datetime"),
-                                   "value"),
+    write_report_csv(daily.select("id", F.date_format("day", "yyyy-MM-dd").alias("datetime"), "value"),
                      os.path.join(out_dir, "daily_counts_csv"))
-    weekday = profiles.weekday_profile(capped).select("weekday", F.col("mean_value").alias("value"))
+    weekday = (partials.where(level == _WEEKDAY)
+               .select(F.col("weekday").cast("int").alias("weekday"),
+                       (F.col("s") / F.col("n")).alias("value")))
     write_report_csv(weekday.orderBy("weekday"), os.path.join(out_dir, "consumption_weekday_mean"),
                      single_file=True)
-    profile = profiles.quarter_hour_profile(capped)
-    write_parquet(profile, os.path.join(out_dir, "consumption_15min_profile"))
-    stored_profile = spark.read.parquet(os.path.join(out_dir, "consumption_15min_profile"))
-    write_report_csv(stored_profile.select("hour", "minute", "mean_value").orderBy("hour", "minute"),
+    series = (partials.where(level == _BUCKET)
+              .select("slot_start", (F.col("s") / F.col("n")).alias("mean_value")))
+    profile = profiles.slot_profile(series)
+    write_report_csv(profile.select("hour", "minute", "mean_value").orderBy("hour", "minute"),
                      os.path.join(out_dir, "consumption_15min_mean"), single_file=True,
                      header=["datetime", "datetime", "value"])
-    return stored_profile
+    return profile
 
 
 def household_validation_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -221,6 +221,9 @@ def test_report_command_writes_every_output(spark, data_root, tmp_path):
     assert lines[0] == "datetime,datetime,value" and 1 < len(lines) <= 97
     assert set(os.listdir(out / "completeness")) >= {"frequencies", "histogram", "days_per_meter",
                                                      "coverage_bands", "coverage_years"}
+    stored = spark.read.parquet(str(out / "daily_counts_parquet"))
+    expected = household.capped_daily_counts(spark.read.parquet(readings))
+    assert normalize(stored.collect()) == normalize(expected.select(*stored.columns).collect())
 
 
 def test_calendar_slices_match_local_dates(spark, sf):
