@@ -51,10 +51,10 @@ def completeness_bands(daily: DataFrame, edges: Sequence[int] = (0, 72, 76, 81,
     """
     spark = daily.sparkSession
     banded = banded_counts(spark, daily, count, edges, "right", "meter_days", T.IntegerType())
-    total = banded.agg(F.sum("meter_days").alias("_total"))
-    return (banded.crossJoin(total)
+    total = banded.agg(F.sum("meter_days")).scalar()
+    return (banded
             .select("lo", "hi", "meter_days",
-                    F.try_divide(F.col("meter_days") * F.lit(100.0), F.col("_total")).alias("share_pct"))
+                    F.try_divide(F.col("meter_days") * F.lit(100.0), total).alias("share_pct"))
             .orderBy(F.desc("lo")))
 
 
@@ -81,11 +81,16 @@ def _coverage(days: DataFrame, edges: Sequence[int], closed: str) -> DataFrame:
     comp = banded_counts(spark, days.where(F.col("complete_days") > 0), "complete_days", edges,
                          closed, "meters_complete", T.IntegerType())
     both = all_.join(comp.select("band", "meters_complete"), "band")
-    totals = both.agg(F.sum("meters_all").alias("_ta"), F.sum("meters_complete").alias("_tc"))
-    return both.crossJoin(totals).select(
+    return _with_shares(both)
+
+
+def _with_shares(both: DataFrame) -> DataFrame:
+    totals = both.agg(F.struct(F.sum("meters_all").alias("a"),
+                               F.sum("meters_complete").alias("c"))).scalar()
+    return both.select(
         "lo", "hi", "meters_all", "meters_complete",
-        F.try_divide(F.col("meters_all") * F.lit(100.0), F.col("_ta")).alias("pct_all"),
-        F.try_divide(F.col("meters_complete") * F.lit(100.0), F.col("_tc")).alias("pct_complete"))
+        F.try_divide(F.col("meters_all") * F.lit(100.0), totals.getField("a")).alias("pct_all"),
+        F.try_divide(F.col("meters_complete") * F.lit(100.0), totals.getField("c")).alias("pct_complete"))
 
 
 def coverage_bands(days: DataFrame, width: int = 60, last: int = 690) -> DataFrame:
@@ -107,7 +112,7 @@ def coverage_bands(days: DataFrame, width: int = 60, last: int = 690) -> DataFra
     def counted(values: DataFrame, col: str, name: str) -> DataFrame:
         v = F.col(col)
         idx = F.least(F.ceil(v / F.lit(float(width))).cast("int") - 1, F.col("_k") - 1)
-        assigned = values.crossJoin(F.broadcast(m.select(k_count.alias("_k")))).select(
+        assigned = values.withColumn("_k", m.select(k_count).scalar()).select(
             F.when((v > 0), idx).alias("band"), v.alias("_v"))
         inside = assigned.join(F.broadcast(bands), "band").where(
             (F.col("_v") > F.col("lo")) & (F.col("_v") <= F.col("hi")))
@@ -119,12 +124,7 @@ def coverage_bands(days: DataFrame, width: int = 60, last: int = 690) -> DataFra
             .select("lo", "hi",
                     F.coalesce("meters_all", F.lit(0)).cast("bigint").alias("meters_all"),
                     F.coalesce("meters_complete", F.lit(0)).cast("bigint").alias("meters_complete")))
-    totals = both.agg(F.sum("meters_all").alias("_ta"), F.sum("meters_complete").alias("_tc"))
-    return both.crossJoin(totals).select(
-        "lo", "hi", "meters_all", "meters_complete",
-        F.try_divide(F.col("meters_all") * F.lit(100.0), F.col("_ta")).alias("pct_all"),
-        F.try_divide(F.col("meters_complete") * F.lit(100.0), F.col("_tc")).alias("pct_complete"),
-    ).orderBy(F.desc("lo"))
+    return _with_shares(both).orderBy(F.desc("lo"))
 
 
 def coverage_years(days: DataFrame, edges: Sequence[int] = (0, 365, 730)) -> DataFrame:

@@ -120,10 +120,11 @@ def monthly_mean_by_area(totals: DataFrame, attrs: DataFrame, key: str = "id",
     groups = joined.groupBy(*by, area.alias("area")).agg(
         F.count("*").alias("meter_months"), F.sum("total").alias("_sum"))
     spark = totals.sparkSession
-    names = spark.createDataFrame([("capital",), ("rest",)], "area string")
     if by:
-        keys = spark.createDataFrame([(v,) for v in variants], f"{by[0]} string")
-        names = keys.crossJoin(names)
+        names = spark.createDataFrame([(v, a) for v in variants for a in ("capital", "rest")],
+                                      f"{by[0]} string, area string")
+    else:
+        names = spark.createDataFrame([("capital",), ("rest",)], "area string")
     cells = names.join(groups, [*by, "area"], "left").select(
         *by, "area", F.coalesce("meter_months", F.lit(0)).cast("bigint").alias("meter_months"),
         F.coalesce("_sum", F.lit(0.0)).alias("_sum"))

@@ -48,11 +48,10 @@ def filter_range_frame(df: DataFrame, bounds: DataFrame, time: str = "datetime",
                        start: str = "start_datetime", end: str = "end_datetime") -> DataFrame:
     """Rows inside the closed range held by a one-row ``bounds`` frame.
 
-    The one-row frame is broadcast; its size is fixed at one row.
+    The range is a scalar subquery, evaluated once and compared per row.
     """
-    b = bounds.select(F.col(start).alias("_lo"), F.col(end).alias("_hi"))
-    joined = df.join(F.broadcast(b), (F.col(time) >= F.col("_lo")) & (F.col(time) <= F.col("_hi")))
-    return joined.drop("_lo", "_hi")
+    r = bounds.select(F.struct(F.col(start).alias("lo"), F.col(end).alias("hi"))).scalar()
+    return df.where((F.col(time) >= r.getField("lo")) & (F.col(time) <= r.getField("hi")))
 
 
 def cap_values(df: DataFrame, limit: float = 1.13, value: str = "value",

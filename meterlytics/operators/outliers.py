@@ -7,8 +7,8 @@
 * appliances: a bound per meter from its positive values; values above it
   become 0 and every row stays.
 
-Bounds are aggregated once (one row per meter, or one row in all) and
-joined back; a one-row bound is broadcast, its size being fixed.
+Bounds are aggregated once: one row per meter, joined back on the meter,
+or a single fleet-wide value used as a scalar subquery.
 """
 
 from __future__ import annotations
@@ -32,8 +32,8 @@ def trim_global_quantile(df: DataFrame, q: float = 0.99, value: str = "value",
         bound = exact_quantile(df, value, q, where=positive)
     else:
         bound = approx_quantile(df, value, q, where=positive, accuracy=accuracy)
-    joined = df.crossJoin(F.broadcast(bound))
-    return joined.where(present(value) & (F.col(value) <= F.col("bound")))
+    b = bound.scalar()
+    return df.where(present(value) & (F.col(value) <= b)).withColumn("bound", b)
 
 
 def meter_bounds(df: DataFrame, q: float = 0.99, value: str = "power", key: str = "id",
@@ -72,17 +72,17 @@ def top_outliers(df: DataFrame, q: float = 0.99999, k: int = 15, value: str = "p
     Ties are broken by key and time.  Only rows above the bound reach the
     final sort, and the sort keeps just k of them per task before merging.
     """
-    bound = exact_quantile(df, value, q)
-    above = df.crossJoin(F.broadcast(bound)).where(F.col(value) > F.col("bound"))
+    bound = exact_quantile(df, value, q).scalar()
+    above = df.where(F.col(value) > bound)
     top = above.orderBy(F.desc(value), F.asc(key), F.asc(time)).limit(k)
     w = Window.orderBy(F.desc(value), F.asc(key), F.asc(time))
-    return top.withColumn("rank", F.row_number().over(w).cast("int")).drop("bound")
+    return top.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
 def filter_impact(rule: str, before: DataFrame, after: DataFrame) -> DataFrame:
     """One row: rows before and after a cleaning rule and how many it removed."""
     b = before.agg(F.count("*").alias("rows_before"))
-    a = after.agg(F.count("*").alias("rows_after"))
-    return (b.crossJoin(a)
+    a = after.agg(F.count("*")).scalar()
+    return (b.withColumn("rows_after", a)
             .select(F.lit(rule).alias("rule"), "rows_before", "rows_after",
                     (F.col("rows_before") - F.col("rows_after")).alias("removed")))

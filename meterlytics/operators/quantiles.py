@@ -127,9 +127,9 @@ def ranked_quantiles(df: DataFrame, value: str, qs: Sequence[float], where: Colu
     offsets = totals.select("_b", "_bn", F.coalesce(before_bucket, F.lit(0)).alias("_off"))
 
     targets = spark.createDataFrame([(i, float(q)) for i, q in enumerate(qs)], "_qi int, p double")
-    n = totals.agg(F.sum("_bn").alias("_total"))
-    pos = (F.col("_total") - 1) * F.col("p")
-    ranks = (targets.crossJoin(n).where(F.col("_total") > 0)
+    n = totals.agg(F.sum("_bn")).scalar()
+    pos = (n - 1) * F.col("p")
+    ranks = (targets.where(n > 0)
              .select("_qi", pos.alias("_pos"),
                      F.explode(F.array(F.floor(pos).cast("bigint"), F.ceil(pos).cast("bigint"))).alias("_r")))
     rank_bucket = ranks.join(F.broadcast(offsets),

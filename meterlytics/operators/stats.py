@@ -24,11 +24,11 @@ def common_time_range(a: DataFrame, b: DataFrame, time: str = "datetime") -> Dat
     Both are null when either side has no rows.
     """
     ra = a.agg(F.min(time).alias("_a0"), F.max(time).alias("_a1"))
-    rb = b.agg(F.min(time).alias("_b0"), F.max(time).alias("_b1"))
-    both = ra.crossJoin(rb)
-    ok = F.col("_a0").isNotNull() & F.col("_b0").isNotNull()
-    return both.select(F.when(ok, F.greatest("_a0", "_b0")).alias("start_datetime"),
-                       F.when(ok, F.least("_a1", "_b1")).alias("end_datetime"))
+    rb = b.agg(F.struct(F.min(time).alias("lo"), F.max(time).alias("hi"))).scalar()
+    b0, b1 = rb.getField("lo"), rb.getField("hi")
+    ok = F.col("_a0").isNotNull() & b0.isNotNull()
+    return ra.select(F.when(ok, F.greatest(F.col("_a0"), b0)).alias("start_datetime"),
+                     F.when(ok, F.least(F.col("_a1"), b1)).alias("end_datetime"))
 
 
 def distinct_count(df: DataFrame, key: str, source: str) -> DataFrame:
@@ -47,11 +47,12 @@ def describe_values(df: DataFrame, value: str, source: str) -> DataFrame:
     moments = df.agg(F.count(v).alias("n"), F.avg(v).alias("mean"),
                      F.stddev_samp(v).alias("std"), F.min(v).alias("min"),
                      F.max(v).alias("max"))
-    quart = ranked_quantiles(df, value, [0.25, 0.5, 0.75]).agg(
+    quart = ranked_quantiles(df, value, [0.25, 0.5, 0.75]).agg(F.struct(
         *[F.max(F.when(F.col("p") == q, F.col("value"))).alias(n)
-          for q, n in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75"))])
-    return moments.crossJoin(quart).select(
-        F.lit(source).alias("source"), "n", "mean", "std", "min", "q25", "q50", "q75", "max")
+          for q, n in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75"))])).scalar()
+    return moments.select(
+        F.lit(source).alias("source"), "n", "mean", "std", "min",
+        *[quart.getField(n).alias(n) for n in ("q25", "q50", "q75")], "max")
 
 
 def positive_stats(df: DataFrame, value: str, source: str) -> DataFrame:
@@ -59,6 +60,6 @@ def positive_stats(df: DataFrame, value: str, source: str) -> DataFrame:
     pos = present(value) & (F.col(value) > 0)
     v = F.when(pos, F.col(value).cast("double"))
     moments = df.agg(F.count(v).alias("positives"), F.avg(v).alias("mean"))
-    med = exact_quantile(df, value, 0.5, where=F.col(value) > 0, name="median")
-    return moments.crossJoin(med).select(F.lit(source).alias("source"),
-                                         F.col("positives").cast("bigint"), "median", "mean")
+    med = exact_quantile(df, value, 0.5, where=F.col(value) > 0, name="median").scalar()
+    return moments.select(F.lit(source).alias("source"), F.col("positives").cast("bigint"),
+                          med.alias("median"), "mean")

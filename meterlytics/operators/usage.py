@@ -44,15 +44,13 @@ def heavy_use_days(usage: DataFrame, more_than: int = 10, min_total: float | Non
     """Days with more than ``more_than`` ON intervals and an above-average total.
 
     ``min_total=None`` computes the threshold as the mean total over days
-    with any use, a one-row aggregate broadcast to the filter.
+    with any use, a scalar subquery evaluated once.
     """
     cond = (F.col("on_intervals") > F.lit(more_than)) & (F.col("filled") < F.lit(max_filled))
     if min_total is not None:
         return usage.where(cond & (F.col("total_power") > F.lit(float(min_total))))
-    mean = usage.where(F.col("total_power") > 0).agg(F.avg("total_power").alias("_min_total"))
-    return (usage.crossJoin(F.broadcast(mean))
-            .where(cond & (F.col("total_power") > F.col("_min_total")))
-            .drop("_min_total"))
+    mean = usage.where(F.col("total_power") > 0).agg(F.avg("total_power")).scalar()
+    return usage.where(cond & (F.col("total_power") > mean))
 
 
 def daily_energy(grid: DataFrame, key: str = "id", bucket: str = "minute_start",

@@ -81,8 +81,8 @@ def appliance_type_daily_energy(spark: SparkSession, data_dir: str) -> DataFrame
     """Wh per day per appliance type (sum of its hourly means), ranked, with the total."""
     prof = appliance_type_profiles(spark, data_dir)
     daily = prof.groupBy("appl_type").agg(F.sum("mean_w").alias("daily_wh"))
-    total = daily.agg(F.sum("daily_wh").alias("total_wh"))
-    return daily.crossJoin(total).orderBy(F.desc("daily_wh"), F.asc("appl_type"))
+    total = daily.agg(F.sum("daily_wh")).scalar()
+    return daily.withColumn("total_wh", total).orderBy(F.desc("daily_wh"), F.asc("appl_type"))
 
 
 def water_heater_meter_hourly(spark: SparkSession, data_dir: str,

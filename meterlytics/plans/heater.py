@@ -219,9 +219,8 @@ def approx_quantile_curve(spark: SparkSession, data_dir: str, accuracy: int = 10
     df = common.heaters(spark, data_dir)
     curve = approx_quantiles(df, "power", PROBABILITIES, accuracy)
     w = Window.orderBy("p").rowsBetween(Window.unboundedPreceding, 0)
-    mx = df.agg(F.max(F.when(~F.isnan("power"), F.col("power"))).alias("_max"))
-    curve = curve.crossJoin(mx).withColumn(
-        "value", F.when(F.col("p") >= 1.0, F.col("_max")).otherwise(F.col("value")))
+    mx = df.agg(F.max(F.when(~F.isnan("power"), F.col("power")))).scalar()
+    curve = curve.withColumn("value", F.when(F.col("p") >= 1.0, mx).otherwise(F.col("value")))
     return curve.select("p", F.max("value").over(w).alias("value"))
 
 

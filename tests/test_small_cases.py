@@ -292,3 +292,13 @@ def test_fleet_quantiles_both_paths(spark, limit):
     assert ranked_quantiles(empty, "power", [0.5], max_distinct_in_one_task=limit).first().value is None
     grouped = exact_quantiles(df.withColumn("id", F.lit(1)), "power", [0.5], by=["id"]).first()
     assert grouped.value == pytest.approx(got[0.5])
+
+
+def test_heavy_use_days_with_computed_threshold(spark):
+    rows = [(1, "2019-08-01", 11, 300.0, 0), (1, "2019-08-02", 12, 100.0, 0),
+            (2, "2019-08-01", 20, 0.0, 0), (2, "2019-08-02", 15, 250.0, 200)]
+    daily = spark.createDataFrame(rows, "id long, d string, on_intervals long, total_power double, filled long")
+    # Mean over days with any use: (300 + 100 + 250) / 3 = 216.67.
+    got = usage.heavy_use_days(daily, more_than=10, min_total=None, max_filled=144).collect()
+    assert [(r.id, r.d) for r in got] == [(1, "2019-08-01")]
+    assert usage.heavy_use_days(daily, more_than=11, min_total=None).count() == 0
