@@ -238,3 +238,20 @@ def test_calendar_slices_match_local_dates(spark, sf):
     month = heater.calendar_slice(spark, sf, month=8)
     assert month.count() == readings.where(F.month(tfn.local_date("datetime")) == 8).count()
     assert heater.calendar_slice(spark, sf).count() == readings.count()
+
+
+def test_monthly_partition_write_and_skip(spark, data_root, tmp_path):
+    small = os.path.join(data_root, "sf0.001")
+    target = str(tmp_path / "by_month")
+    first = extracts.household_monthly_partition_write(spark, small, out_dir=target)
+    src = household_table(spark, small)
+    assert first.count() == src.count()
+    months = [name for name in os.listdir(target) if name.startswith("month=")]
+    assert "month=1999-12" in months or "month=2000-01" in months or len(months) >= 12
+    one = months[0].split("=", 1)[1]
+    assert first.where(F.col("month") == one).count() == \
+        src.where(household.tfn.month_label("datetime") == one).count()
+    stamp = os.path.getmtime(os.path.join(target, "_SUCCESS"))
+    again = extracts.household_monthly_partition_write(spark, small, out_dir=target, mode="ignore")
+    assert os.path.getmtime(os.path.join(target, "_SUCCESS")) == stamp
+    assert again.count() == src.count()
