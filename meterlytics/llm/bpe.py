@@ -39,7 +39,6 @@ class FragmentEncoder:
         model = parts["model"]
         self.suffix = model["end_of_word_suffix"] or ""
         merges = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in model["merges"]]
-        self.last = models.BPE(vocab=model["vocab"], merges=merges, end_of_word_suffix=self.suffix or None)
         self.inner = models.BPE(vocab=model["vocab"], merges=merges)
         bare = [t.removesuffix(self.suffix) for t in model["vocab"]]
         self.joined = {t[i:i + 2] for t in bare for i in range(len(t) - 1)}
@@ -86,7 +85,7 @@ class FragmentEncoder:
         if key not in self.fragments:
             if len(self.fragments) > KEPT_WORDS:
                 self.fragments.clear()
-            model = self.last if ends_word else self.inner
+            model = self.tokenizer.model if ends_word else self.inner
             self.fragments[key] = [t.id for t in model.tokenize(fragment)]
         return self.fragments[key]
 

@@ -6,6 +6,7 @@ import re
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -62,17 +63,17 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", docs_per_lang
     parts = parts.groupBy("lang", "term").agg(F.sum("n").alias("n"))
     found = []
     for kind, most in ((counts, max_words), (parts, max_grams)):
-        by_lang = F.map_from_entries(F.collect_list(F.struct("lang", "n")))
-        found.append(kind.groupBy("term").agg(F.sum("n").alias("total"), by_lang.alias("n"))
-                     .orderBy(F.col("total").desc(), "term").limit(most).collect())
+        by_lang = [F.coalesce(F.sum(F.when(F.col("lang") == k, F.col("n"))), F.lit(0)) for k in languages]
+        found.append(kind.groupBy("term").agg(F.sum("n").alias("total"), F.array(*by_lang).alias("n"))
+                     .orderBy(F.col("total").desc(), "term").limit(most).toArrow().combine_chunks())
     counts.unpersist()
 
     rows: dict[str, int] = {}
     logs = []
     for mark, terms in zip(("\n", ""), found):
-        table = np.array([[r.n.get(k, 0) for k in languages] for r in terms], np.float64).reshape(-1, len(languages))
-        logs.append(np.log((table + 0.1) / (table.sum(axis=0) + 0.1 * (len(terms) + 1))))
-        rows.update({mark + r.term: len(rows) + i for i, r in enumerate(terms)})
+        table = pc.list_flatten(terms["n"]).to_numpy().astype(np.float64).reshape(-1, len(languages))
+        logs.append(np.log((table + 0.1) / (table.sum(axis=0) + 0.1 * (len(table) + 1))))
+        rows.update({mark + term: len(rows) + i for i, term in enumerate(terms["term"].to_pylist())})
     return Model(languages, rows, np.concatenate(logs).astype(np.float32), longest)
 
 
