@@ -10,15 +10,19 @@ from pyspark.sql import functions as F
 
 
 def keep_cohort(df: DataFrame, ids: DataFrame, key: str = "id", id_col: str | None = None) -> DataFrame:
-    """Rows whose key is in an id set; repeated ids in the set never multiply rows."""
+    """Rows whose key is in an id set.
+
+    ``ids`` may be a whole reading table: it is reduced to its distinct ids
+    before the join, so the planner can broadcast them if they are few.
+    """
     col = id_col or ids.columns[0]
-    return df.join(ids.select(F.col(col).alias(key)), key, "left_semi")
+    return df.join(ids.select(F.col(col).alias(key)).distinct(), key, "left_semi")
 
 
 def drop_cohort(df: DataFrame, ids: DataFrame, key: str = "id", id_col: str | None = None) -> DataFrame:
     """Rows whose key is not in an id set."""
     col = id_col or ids.columns[0]
-    return df.join(ids.select(F.col(col).alias(key)), key, "left_anti")
+    return df.join(ids.select(F.col(col).alias(key)).distinct(), key, "left_anti")
 
 
 def with_customer_info(df: DataFrame, customers: DataFrame, key: str = "id",

@@ -51,14 +51,6 @@ def contracted_power_check(readings: DataFrame, attrs: DataFrame, kw_per_unit: f
     ).withColumn("over_pct", F.try_divide(F.col("over_readings") * F.lit(100.0), F.col("readings")))
 
 
-def over_contracted_readings(readings: DataFrame, attrs: DataFrame, kw_per_unit: float = 0.25,
-                             value: str = "value", key: str = "id") -> DataFrame:
-    """Readings whose implied demand exceeds the smallest contract of their id."""
-    joined = readings.join(
-        attrs.select(F.col("customer_id").alias(key), "min_power", "max_power"), key, "inner")
-    return joined.where(_over(value, kw_per_unit))
-
-
 def contract_overuse_by_department(readings: DataFrame, attrs: DataFrame,
                                    kw_per_unit: float = 0.25, value: str = "value",
                                    key: str = "id") -> DataFrame:
@@ -86,23 +78,23 @@ def monthly_totals(readings: DataFrame, value: str = "value", key: str = "id",
 
 def monthly_totals_raw_and_capped(readings: DataFrame, cap: float = 1.13, value: str = "value",
                                   key: str = "id", time: str = "datetime",
-                                  tz: str = tfn.DEFAULT_TZ) -> tuple[DataFrame, DataFrame]:
-    """Monthly totals of all readings and of capped readings from one aggregation.
+                                  tz: str = tfn.DEFAULT_TZ) -> DataFrame:
+    """Monthly totals of all readings and of capped readings, told apart by ``variant``.
 
-    One shuffle carries both sums and the number of capped rows; the capped
-    totals keep only the months that have capped rows.
+    One aggregate over one scan carries both sums; each month then gives a
+    row ``raw`` and, if it has capped readings, a row ``trimmed``.
     """
     local = tfn.local_date(time, tz)
     v = F.when(present(value), F.col(value).cast("double"))
     capped = at_most(value, cap)
     both = (readings.groupBy(key, F.year(local).alias("year"), F.month(local).alias("month"))
-            .agg(F.coalesce(F.sum(v), F.lit(0.0)).alias("total"),
-                 F.coalesce(F.sum(F.when(capped, v)), F.lit(0.0)).alias("_capped_total"),
-                 F.count_if(capped).alias("_capped_rows")))
-    raw = both.select(key, "year", "month", "total")
-    trimmed = both.where(F.col("_capped_rows") > 0).select(
-        key, "year", "month", F.col("_capped_total").alias("total"))
-    return raw, trimmed
+            .agg(F.coalesce(F.sum(v), F.lit(0.0)).alias("_all"),
+                 F.coalesce(F.sum(F.when(capped, v)), F.lit(0.0)).alias("_capped"),
+                 F.count_if(capped).alias("_rows")))
+    variants = F.array(F.struct(F.lit("raw").alias("variant"), F.col("_all").alias("total")),
+                       F.struct(F.lit("trimmed").alias("variant"), F.col("_capped").alias("total")))
+    return (both.select(key, "year", "month", "_rows", F.inline(variants))
+            .where((F.col("variant") == "raw") | (F.col("_rows") > 0)).drop("_rows"))
 
 
 def monthly_mean_by_area(totals: DataFrame, attrs: DataFrame, key: str = "id",
@@ -137,20 +129,6 @@ def monthly_mean_by_area(totals: DataFrame, attrs: DataFrame, key: str = "id",
                        F.try_divide(F.col("_sum"), F.col("meter_months")).alias("mean_total"))
 
 
-def mean_monthly_consumption(totals: DataFrame) -> DataFrame:
-    """One row: meter-months and the mean monthly total over all of them."""
-    return totals.agg(F.count("*").alias("meter_months"), F.avg("total").alias("mean_total"))
-
-
-def weighted_mean(groups: DataFrame, value: str, weight: str) -> DataFrame:
-    """One row: total weight and the weight-averaged value."""
-    w = F.col(weight)
-    return groups.agg(
-        F.coalesce(F.sum(w), F.lit(0)).cast("bigint").alias(weight),
-        F.try_divide(F.sum(F.when(w > 0, F.col(value) * w)), F.sum(F.when(w > 0, w)))
-        .alias(value))
-
-
 def department_monthly_consumption(totals: DataFrame, attrs: DataFrame,
                                    key: str = "id") -> DataFrame:
     """Meter-months and mean monthly total per department (null for unknown ids)."""

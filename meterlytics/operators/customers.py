@@ -5,19 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlytics.functions.ids import normalize_id, optional_int, optional_number
+from meterlytics.functions.ids import normalize_id, optional_int, optional_number, stripped
 
 
 def clean_customers(raw: DataFrame, max_power: float = 40000) -> DataFrame:
     """Eight typed fields of the raw extract, under a contracted-power cap.
 
-    A row is kept when power (trimmed) is empty or a number below
+    A row is kept when power is null, empty after trimming or a number below
     ``max_power``.  Repeated rows and repeated ids stay.  The id is the
     number written in the text, so spaces and leading zeros do not matter.
     """
-    power_text = F.trim(F.col("power"))
+    power_text = stripped("power")
     power = optional_number("power")
-    keep = (power_text == "") | (power < F.lit(float(max_power)))
+    keep = power_text.isNull() | (power_text == "") | (power < F.lit(float(max_power)))
     return raw.where(keep).select(
         normalize_id("customer_id").alias("customer_id"),
         F.col("tension"),
@@ -61,7 +61,7 @@ def split_by_membership(links: DataFrame, ids: DataFrame, key: str = "id",
     Semi and anti joins against the id set, so a repeated id in the set
     never multiplies link rows and every link lands on exactly one side.
     """
-    known = ids.select(F.col(id_col).alias(key)).where(F.col(key).isNotNull())
+    known = ids.select(F.col(id_col).alias(key)).where(F.col(key).isNotNull()).distinct()
     return links.join(known, key, "left_semi"), links.join(known, key, "left_anti")
 
 

@@ -12,12 +12,14 @@ distinct values over buckets so no task holds them all.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlytics.functions.values import present
+from meterlytics.session import work_dir
 
 
 def value_counts(df: DataFrame, value: str, by: Sequence[str] = (),
@@ -82,17 +84,14 @@ def approx_quantiles(df: DataFrame, value: str, qs: Sequence[float],
 
 
 def ranked_quantiles(df: DataFrame, value: str, qs: Sequence[float], where: Column | None = None,
-                     buckets: int = 256, accuracy: int = 10000,
-                     max_distinct_in_one_task: int = 2_000_000) -> DataFrame:
+                     buckets: int = 256, accuracy: int = 10000) -> DataFrame:
     """Exact fleet-wide quantiles with no task holding more than a bounded set of values.
 
-    1. Rows collapse to per-value counts (partial aggregation).
-    2. One small job reads the number of distinct values and a sketch's
-       ``buckets`` - 1 split points over them (bounded numbers, the only
-       thing read by the driver).  Up to ``max_distinct_in_one_task``
-       distinct values, a single ``percentile`` over the counts is exact
-       and cheapest, and the steps below are skipped.  Beyond it each value
-       gets its bucket by binary search over the split points.
+    1. Rows collapse to per-value counts (partial aggregation), which are
+       stored in the work folder, so the readings are scanned once.
+    2. A sketch of the distinct values gives ``buckets`` - 1 split points
+       (bounded numbers, the only thing read by the driver), and each value
+       gets its bucket by binary search over them.
     3. Bucket totals (one row per bucket) give each bucket the number of
        rows before it; a running count within each bucket gives every value
        its range of ranks.
@@ -104,17 +103,12 @@ def ranked_quantiles(df: DataFrame, value: str, qs: Sequence[float], where: Colu
     from pyspark.ml.feature import Bucketizer
 
     spark = df.sparkSession
-    vc = value_counts(df, value, where=where)
+    path = os.path.join(work_dir(spark, "value_counts"), "counts")
+    value_counts(df, value, where=where).write.parquet(path)
+    vc = spark.read.parquet(path)
     probs = [i / buckets for i in range(1, buckets)]
-    row = vc.agg(F.count("*"),
-                 F.percentile_approx("_v", F.array(*[F.lit(p) for p in probs]), F.lit(accuracy))).first()
-    if row[0] <= max_distinct_in_one_task:
-        arr = F.array(*[F.lit(float(q)) for q in qs])
-        wide = vc.agg(F.percentile("_v", arr, F.col("_n")).alias("_vals"))
-        vals = F.coalesce(F.col("_vals"), F.array_repeat(F.lit(None).cast("double"), len(qs)))
-        zipped = wide.select(F.explode(F.arrays_zip(arr.alias("p"), vals.alias("value"))))
-        return zipped.select(F.col("col.p").alias("p"), F.col("col.value").alias("value"))
-    splits = sorted(set(row[1] or []))
+    points = vc.agg(F.percentile_approx("_v", F.array(*[F.lit(p) for p in probs]), F.lit(accuracy))).first()[0]
+    splits = sorted(set(points or []))
     if splits:
         edges = [float("-inf")] + splits + [float("inf")]
         binned = Bucketizer(splits=edges, inputCol="_v", outputCol="_b").transform(vc)

@@ -33,6 +33,34 @@ def daily_usage(grid: DataFrame, key: str = "id", bucket: str = "minute_start",
         F.count_if(F.col("_start")).alias("on_intervals"))
 
 
+def on_duration_stats(minutes: DataFrame, key: str = "id", bucket: str = "minute_start",
+                      power: str = "power") -> DataFrame:
+    """Per meter: number and length statistics of its runs of consecutive minutes with power > 0.
+
+    ``minutes`` needs the observed minutes only, as a missing one ends a run.
+    Runs are found within each day, so no task sorts a whole series; then the
+    few runs that touch midnight are joined across it.
+    """
+    on = minutes.where(F.col(power) > 0).select(key, bucket, F.floor(F.col(bucket) / tfn.DAY).alias("_day"))
+    place = F.row_number().over(Window.partitionBy(key, "_day").orderBy(bucket))
+    pieces = (on.withColumn("_run", F.col(bucket) - place * 60).groupBy(key, "_day", "_run")
+              .agg(F.min(bucket).alias("_from"), (F.max(bucket) + 60).alias("_to")))
+    series = Window.partitionBy(key).orderBy("_from")
+    starts = F.coalesce(F.lag("_to").over(series) != F.col("_from"), F.lit(True)).cast("int")
+    runs = (pieces.withColumn("_starts", starts).withColumn("_n", F.sum("_starts").over(series))
+            .groupBy(key, "_n").agg(((F.max("_to") - F.min("_from")) / 60).cast("bigint").alias("_minutes")))
+    lengths = runs.groupBy(key, "_minutes").agg(F.count("*").alias("_times"))
+    quartiles = F.percentile("_minutes", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("_times"))
+    spread = runs.groupBy(key).agg(F.count("*").alias("intervals"), F.avg("_minutes").alias("mean_min"),
+                                   F.stddev_samp("_minutes").alias("std_min"), F.min("_minutes").alias("min_min"),
+                                   F.max("_minutes").alias("max_min"))
+    return (minutes.select(key).distinct().join(spread, key, "left")
+            .join(lengths.groupBy(key).agg(quartiles.alias("_q")), key, "left")
+            .select(key, F.coalesce("intervals", F.lit(0)).cast("bigint").alias("intervals"), "mean_min", "std_min",
+                    "min_min", *[F.col("_q")[i].alias(n) for i, n in enumerate(("q25_min", "q50_min", "q75_min"))],
+                    "max_min"))
+
+
 def single_use_days(usage: DataFrame, min_total: float = 100000, max_filled: int = 144) -> DataFrame:
     """Days with exactly one ON interval, total > min_total and filled < max_filled."""
     return usage.where((F.col("on_intervals") == 1) & (F.col("total_power") > F.lit(min_total))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterlytics.functions import time as tfn
+from meterlytics.functions.values import nan_to_null
 from meterlytics.operators import completeness as comp
 from meterlytics.operators import filters
 from meterlytics.operators import gaps
@@ -24,7 +25,7 @@ from meterlytics.operators import usage
 from meterlytics.operators.cohorts import drop_sparse_meters, keep_cohort, record_counts
 from meterlytics.operators.quantiles import approx_quantiles, exact_quantiles
 from meterlytics.plans import common
-from meterlytics.plans.household import DROP_ABOVE_KWH, household_refill_quarter_hour
+from meterlytics.plans.household import DROP_ABOVE_KWH
 from meterlytics.session import work_dir
 from meterlytics.sources.files import write_monthly, write_parquet
 
@@ -147,6 +148,14 @@ def heater_heavy_use_days(spark: SparkSession, data_dir: str, more_than: int = 1
                                 max_filled)
 
 
+def heater_on_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per heater: how many times it was on, and how long, in minutes of the refilled series."""
+    kept = outliers.trim_meter_quantile(common.heaters(spark, data_dir), TRIM_Q, "power", "id")
+    minutes = resample.bucket_aggregate(kept, "id", "datetime", "1 minute",
+                                        {"power": F.avg(nan_to_null("power"))}, "minute_start")
+    return usage.on_duration_stats(minutes)
+
+
 def heater_daily_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wh per heater and local day from the refilled series."""
     return usage.daily_energy(heater_refill(spark, data_dir))
@@ -324,29 +333,29 @@ def heater_share_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def heater_share_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per owner: heater energy as a share of household energy where both were recorded.
 
-    The one-minute heater grid is summed per owner and 15-minute slot, so
-    both sides are series of slots.  Each owner keeps the slots from the
-    later of the two first slots to the earlier of the two last slots; a
-    heater's first and last partial slots therefore count when the
-    household grid covers them.
+    Each owner keeps the 15-minute slots that start within the later of the
+    two series' first instants and the earlier of their last ones.  Filled
+    slots and minutes are zero, so only observed ones are summed and no grid
+    is built.
     """
-    heater = heater_refill(spark, data_dir)
-    house = household_refill_quarter_hour(spark, data_dir).join(
-        heater.select("id").distinct(), "id", "left_semi")
-    h_slots = (heater.withColumn("slot_start", tfn.bucket_start("minute_start", 900))
-               .groupBy("id", "slot_start").agg(F.sum("power").alias("_p")))
-    h_bounds = h_slots.groupBy("id").agg(F.min("slot_start").alias("_h0"),
-                                         F.max("slot_start").alias("_h1"))
-    t_bounds = house.groupBy("id").agg(F.min("slot_start").alias("_t0"),
-                                       F.max("slot_start").alias("_t1"))
+    trimmed = outliers.trim_meter_quantile(common.heaters(spark, data_dir), TRIM_Q, "power", "id")
+    minutes = resample.bucket_aggregate(trimmed, "id", "datetime", "1 minute",
+                                        {"power": F.avg(nan_to_null("power"))}, "minute_start")
+    kept = filters.drop_above(common.household(spark, data_dir), DROP_ABOVE_KWH)
+    slots = resample.bucket_aggregate(keep_cohort(kept, trimmed.select("id")), "id", "datetime",
+                                      "15 minutes", {"value": F.avg(nan_to_null("value"))}, "slot_start")
+    h_slots = (minutes.withColumn("slot_start", tfn.bucket_start("minute_start", 900))
+               .groupBy("id", "slot_start").agg(F.sum("power").alias("_p"), F.min("minute_start").alias("_first"),
+                                                F.max("minute_start").alias("_last")))
+    h_bounds = h_slots.groupBy("id").agg(F.min("_first").alias("_h0"), F.max("_last").alias("_h1"))
+    t_bounds = slots.groupBy("id").agg(F.min("slot_start").alias("_t0"), F.max("slot_start").alias("_t1"))
     rng = (h_bounds.join(t_bounds, "id")
            .select("id", F.greatest("_h0", "_t0").alias("_lo"), F.least("_h1", "_t1").alias("_hi"))
            .where(F.col("_lo") <= F.col("_hi")))
-    inside = (F.col("slot_start") >= F.col("_lo")) & (F.col("slot_start") <= F.col("_hi"))
+    inside = F.col("slot_start").between(F.col("_lo"), F.col("_hi"))
     h_sum = (h_slots.join(rng, "id").where(inside).groupBy("id")
              .agg((F.sum("_p") / F.lit(60.0 * 1000.0)).alias("heater_kwh")))
-    t_sum = (house.join(rng, "id").where(inside).groupBy("id")
-             .agg(F.sum("value").alias("household_kwh")))
+    t_sum = slots.join(rng, "id").where(inside).groupBy("id").agg(F.sum("value").alias("household_kwh"))
     out = rng.select("id").join(h_sum, "id", "left").join(t_sum, "id", "left")
     out = out.select("id", F.coalesce("heater_kwh", F.lit(0.0)).alias("heater_kwh"),
                      F.coalesce("household_kwh", F.lit(0.0)).alias("household_kwh"))

@@ -137,11 +137,14 @@ def approx_distinct_meters_per_day(spark: SparkSession, data_dir: str,
     """Estimated distinct meters per local day from mergeable HLL sketches.
 
     Sketches of days can be merged into weeks or months without rescanning.
+    On a day with few meters a sketch is exact unless two ids fall together
+    in it; the larger estimate of two sketches with different hashes avoids that.
     """
     df = common.household(spark, data_dir)
+    ids = [F.col("id"), F.xxhash64("id", F.lit("second sketch"))]
     return (df.groupBy(tfn.local_date("datetime").alias("day"))
-            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("id", lg_config_k)).cast("double")
-                 .alias("meters_estimate"),
+            .agg(F.greatest(*[F.hll_sketch_estimate(F.hll_sketch_agg(x, lg_config_k)) for x in ids])
+                 .cast("double").alias("meters_estimate"),
                  F.count("*").alias("readings")))
 
 
@@ -178,10 +181,7 @@ def contract_overuse_by_department(spark: SparkSession, data_dir: str,
 def monthly_consumption_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean monthly consumption per meter, capital against rest and overall, raw and capped."""
     attrs = common.attributes(spark, data_dir)
-    raw_totals, capped_totals = contracts.monthly_totals_raw_and_capped(
-        common.household(spark, data_dir), CAP_KWH)
-    totals = (raw_totals.withColumn("variant", F.lit("raw"))
-              .unionByName(capped_totals.withColumn("variant", F.lit("trimmed"))))
+    totals = contracts.monthly_totals_raw_and_capped(common.household(spark, data_dir), CAP_KWH)
     return contracts.monthly_mean_by_area(totals, attrs, by=["variant"],
                                           variants=["raw", "trimmed"])
 
@@ -191,11 +191,3 @@ def department_monthly_consumption(spark: SparkSession, data_dir: str) -> DataFr
     readings = common.household(spark, data_dir)
     return contracts.department_monthly_consumption(contracts.monthly_totals(readings),
                                                     common.attributes(spark, data_dir))
-
-
-def household_with_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Household readings with their local 'YYYY-MM' month key."""
-    df = common.household(spark, data_dir)
-    return df.withColumn("month", tfn.month_label("datetime"))
-
-

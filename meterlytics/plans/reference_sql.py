@@ -28,7 +28,7 @@ customers AS (
     CASE WHEN regexp_full_match(trim(segment), '[0-9]+') THEN TRY_CAST(trim(segment) AS INTEGER) END AS segment,
     CASE WHEN regexp_full_match(trim(zone), '[0-9]+') THEN TRY_CAST(trim(zone) AS INTEGER) END AS zone
   FROM customer_records
-  WHERE trim(power) = '' OR TRY_CAST(trim(power) AS DOUBLE) < 40000),
+  WHERE power IS NULL OR trim(power) = '' OR TRY_CAST(trim(power) AS DOUBLE) < 40000),
 attrs AS (
   SELECT customer_id, min(power) AS min_power, max(power) AS max_power, min(department) AS department,
          coalesce(bool_or(department = 1), false) AS is_capital
@@ -550,7 +550,7 @@ FROM hp FULL JOIN tp ON hp.hour = tp.hour AND hp.minute = tp.minute
 
 HEATER_SHARE_BY_CUSTOMER_SQL = "WITH " + HEATER_REFILL_CTE + "," + HOUSEHOLD_REFILL_CTE + f""",
 hs AS (SELECT id, {_bucket("minute_start", 900)} AS slot_start, sum(power) AS p FROM heater_grid GROUP BY 1, 2),
-hb AS (SELECT id, min(slot_start) AS h0, max(slot_start) AS h1 FROM hs GROUP BY id),
+hb AS (SELECT id, min(minute_start) AS h0, max(minute_start) AS h1 FROM heater_grid GROUP BY id),
 tb AS (SELECT id, min(slot_start) AS t0, max(slot_start) AS t1 FROM house_grid
        WHERE id IN (SELECT id FROM heater_grid) GROUP BY id),
 rng AS (SELECT id, greatest(h0, t0) AS lo, least(h1, t1) AS hi FROM hb JOIN tb USING (id) WHERE greatest(h0, t0) <= least(h1, t1)),
@@ -696,6 +696,24 @@ SELECT r.datetime, r.id, r.value, a.max_power AS contracted_power
 FROM household_readings r JOIN attrs a ON r.id = a.customer_id WHERE {_over("0.25")}
 """
 
+HOUSEHOLD_TAIL_QUANTILES_SQL = " UNION ALL ".join(
+    f"SELECT {p}::DOUBLE AS p, quantile_cont(value::DOUBLE, {p}) AS value FROM household_readings "
+    "WHERE value > 0 AND NOT isnan(value)" for p in (0.8, 0.9, 0.95, 0.975, 0.98, 0.985, 0.99, 0.995, 1.0))
+
+METER_DAY_LOAD_FACTOR_SQL = "WITH " + HOUSEHOLD_REFILL_CTE + f"""
+SELECT id, {_DAY.format(c="slot_start")} AS day, count(*)::BIGINT AS slots, max(value) * 4000 AS peak_w,
+       avg(value) * 4000 AS mean_w, CASE WHEN avg(value) > 0 THEN max(value) / avg(value) END AS peak_to_mean
+FROM house_grid WHERE NOT reconstructed GROUP BY 1, 2"""
+
+HEATER_ON_DURATION_STATS_SQL = "WITH " + HEATER_REFILL_CTE + """,
+marked AS (SELECT *, power > 0 AS is_on, coalesce(lag(power > 0) OVER w, false) AS was_on FROM heater_grid
+           WINDOW w AS (PARTITION BY id ORDER BY minute_start)),
+numbered AS (SELECT *, sum((is_on AND NOT was_on)::INT) OVER (PARTITION BY id ORDER BY minute_start) AS n FROM marked),
+runs AS (SELECT id, n, count(*) AS m FROM numbered WHERE is_on GROUP BY 1, 2)
+SELECT g.id, count(m)::BIGINT, avg(m), stddev_samp(m), min(m), quantile_cont(m, 0.25), quantile_cont(m, 0.5),
+       quantile_cont(m, 0.75), max(m)
+FROM (SELECT DISTINCT id FROM heater_grid) g LEFT JOIN runs USING (id) GROUP BY 1"""
+
 ALL = {
     "normalized_customer_ids": NORMALIZED_CUSTOMER_IDS_SQL,
     "timer_link_membership_counts": TIMER_LINK_MEMBERSHIP_SQL,
@@ -769,4 +787,7 @@ ALL = {
     "appliance_type_profiles": APPLIANCE_TYPE_PROFILES_SQL,
     "appliance_type_daily_energy": APPLIANCE_TYPE_DAILY_ENERGY_SQL,
     "water_heater_meter_hourly": WATER_HEATER_METER_HOURLY_SQL,
+    "household_tail_quantiles": HOUSEHOLD_TAIL_QUANTILES_SQL,
+    "meter_day_load_factor": METER_DAY_LOAD_FACTOR_SQL,
+    "heater_on_duration_stats": HEATER_ON_DURATION_STATS_SQL,
 }

@@ -8,7 +8,6 @@ checkpoints live under the folder the cluster names in
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,20 +40,10 @@ def build_session(master: str | None = None, app_name: str = "meterlytics",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
-
-    On a cluster the setting is required: a machine-local fallback would
-    lose work whenever an executor goes away.  Only a single-machine
-    session (master ``local[...]``) without the setting gets a fresh folder
-    of its own, which is then recorded in the session.
-    """
+    """The shared folder named by ``spark.checkpoint.dir``, which every session must set."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-        root = tempfile.mkdtemp(prefix="meterlytics-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at storage that all executors share")
     spark.sparkContext.setCheckpointDir(root)
     return root
 

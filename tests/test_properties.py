@@ -87,18 +87,30 @@ def test_meter_sample_is_exact_and_reproducible(spark, sf, tmp_path):
     assert all_ids == ids
 
 
-def test_load_shapes_cover_complete_days(spark, sf):
+def test_load_shapes_cover_every_day(spark, sf):
     out = clustering.load_shape_clustering(spark, sf, k=3)
-    shapes = clustering.day_shapes(household_table(spark, sf))
-    assert out.count() == shapes.count()
-    clusters = {r.cluster for r in out.select("cluster").distinct().collect()}
-    assert clusters <= {0, 1, 2}
-    peaks = [r.peak_slot for r in out.select("peak_slot").collect()]
-    assert all(0 <= p < 96 for p in peaks)
+    assert out.count() == clustering.day_slots(household_table(spark, sf)).count()
+    assert {r.cluster for r in out.select("cluster").distinct().collect()} <= {0, 1, 2, None}
+    assert out.where("(cluster IS NULL) <> (daily_kwh <= 0) OR peak_slot NOT BETWEEN 0 AND 95").count() == 0
     again = clustering.load_shape_clustering(spark, sf, k=3)
     assert normalize(out.collect()) == normalize(again.collect())
 
 
+def test_morning_and_evening_days_part_despite_missing_slots(spark):
+    # Made-up readings for the test: use at 06:00 or 20:00 local time (UTC-3), with every seventh slot missing.
+    rows = []
+    for meter in range(20):
+        peak = 24 if meter % 2 else 80
+        rows += [(1564628400 + slot * 900, meter, 2.0 if abs(slot - peak) < 6 else 0.1)
+                 for slot in range(96) if (slot + meter) % 7]
+    rows.append((1564628400, 99, 0.0))
+    days = clustering.day_slots(spark.createDataFrame(rows, "datetime long, id long, value double"))
+    found = {r.id: r.cluster for r in clustering.cluster_day_shapes(clustering.day_shapes(days), k=2).collect()}
+    assert found.pop(99) is None
+    assert len({found[i] for i in range(0, 20, 2)}) == len({found[i] for i in range(1, 20, 2)}) == 1
+    assert found[0] != found[1]
+
+
 def test_reading_csv_round_trip_with_odd_values(spark, tmp_path):
     # Made-up readings for the test: repeats, an empty value, NaN, a clock-reset instant, a negative.
     folder = tmp_path / "csv"

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from compare import compare, duck
-from meterlytics.plans import appliance, census, customers, extracts, fleet, heater, household
+from meterlytics.plans import appliance, census, customers, demand, extracts, fleet, heater, household
 from meterlytics.plans import reference_sql, reports
 
 JOBS = {
@@ -81,6 +81,9 @@ JOBS = {
     "appliance_type_profiles": appliance.appliance_type_profiles,
     "appliance_type_daily_energy": appliance.appliance_type_daily_energy,
     "water_heater_meter_hourly": appliance.water_heater_meter_hourly,
+    "household_tail_quantiles": demand.household_tail_quantiles,
+    "meter_day_load_factor": demand.meter_day_load_factor,
+    "heater_on_duration_stats": heater.heater_on_duration_stats,
 }
 
 

@@ -272,16 +272,14 @@ def test_attribute_joins(spark):
     assert [(r.meter_id, r.appl_type) for r in typed] == [("a", "fridge")]
 
 
-@pytest.mark.parametrize("limit", [0, 10 ** 6])
-def test_fleet_quantiles_both_paths(spark, limit):
+def test_fleet_quantiles(spark):
     from meterlytics.operators.quantiles import exact_quantiles, ranked_quantiles
     # Made-up readings for the test: repeats, zeros, a null, a NaN and a long tail.
     vals = [0.0] * 50 + [1500.0 + (i % 37) for i in range(400)] + [float(i * i) for i in range(300)]
     vals += [None, float("nan")]
     df = spark.createDataFrame([(v,) for v in vals], "power double")
     qs = [0.0, 0.25, 0.5, 0.75, 0.99, 0.99999, 1.0]
-    got = {r.p: r.value for r in ranked_quantiles(df, "power", qs, buckets=8,
-                                                   max_distinct_in_one_task=limit).collect()}
+    got = {r.p: r.value for r in ranked_quantiles(df, "power", qs, buckets=8).collect()}
     clean = sorted(v for v in vals if v is not None and v == v)
     for q in qs:
         pos = (len(clean) - 1) * q
@@ -289,7 +287,7 @@ def test_fleet_quantiles_both_paths(spark, limit):
         want = clean[lo] + (pos - lo) * (clean[hi] - clean[lo])
         assert got[q] == pytest.approx(want, rel=1e-12, abs=1e-9)
     empty = spark.createDataFrame([(None,)], "power double")
-    assert ranked_quantiles(empty, "power", [0.5], max_distinct_in_one_task=limit).first().value is None
+    assert ranked_quantiles(empty, "power", [0.5]).first().value is None
     grouped = exact_quantiles(df.withColumn("id", F.lit(1)), "power", [0.5], by=["id"]).first()
     assert grouped.value == pytest.approx(got[0.5])
 
