@@ -16,7 +16,7 @@ from tokenizers import Tokenizer, models
 from meterlytics.llm.common import quoted, with_computed
 from meterlytics.sources.tables import read_table
 
-#: Distinct words and fragments whose ids a task keeps; it starts anew when they are more.
+#: Distinct words whose ids a task keeps; it starts anew when they are more.
 KEPT_WORDS = 400_000
 
 #: Texts of these characters only are the same after canonical composition, are lower-cased by Python
@@ -46,7 +46,6 @@ class FragmentEncoder:
         self.special = {t: np.array([i], "<i4").tobytes() for t, i in special.items()}
         self.controls = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
         self.words: dict[str, bytes] = {}
-        self.fragments: dict[tuple[str, bool], list[int]] = {}
 
     def encode(self, text: str | None) -> bytes:
         """Token ids as little-endian 32-bit integers."""
@@ -81,13 +80,8 @@ class FragmentEncoder:
         return np.array(ids, "<i4").tobytes()
 
     def _fragment(self, fragment: str, ends_word: bool) -> list[int]:
-        key = fragment, ends_word
-        if key not in self.fragments:
-            if len(self.fragments) > KEPT_WORDS:
-                self.fragments.clear()
-            model = self.tokenizer.model if ends_word else self.inner
-            self.fragments[key] = [t.id for t in model.tokenize(fragment)]
-        return self.fragments[key]
+        model = self.tokenizer.model if ends_word else self.inner
+        return [t.id for t in model.tokenize(fragment)]
 
 
 def encode(docs: DataFrame, definition: str, text: str = "text", ids: str = "ids") -> DataFrame:
