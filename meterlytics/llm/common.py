@@ -54,6 +54,8 @@ def with_computed(df: DataFrame, inputs: list[Column], outputs: T.StructType,
                 made = compute(*part.columns[width:])
                 made = [x if isinstance(x, pa.Array) else pa.array(x, kind) for x, kind in zip(made, kinds)]
                 yield pa.RecordBatch.from_arrays([*part.columns[:width], *made], names=names)
+            batch = part = made = None
+            pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

@@ -17,7 +17,7 @@ from meterlytics.sources.tables import read_table
 #: Runs of word characters without digits and underscores; ``str.isalpha`` then tells letters from other numbers.
 LETTERS = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
-KEPT_WORDS = 300_000
+KEPT_WORDS = 100_000
 
 RESULT = T.StructType([T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
 
