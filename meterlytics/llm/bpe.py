@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from meterlytics.llm.common import quoted, with_computed
 from meterlytics.sources.tables import read_table
 
 #: Distinct words whose ids a task keeps; it starts anew when they are more.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 200_000
 
 #: Texts of these characters only are the same after canonical composition, are lower-cased by Python
 #: as by the tokenizer, and are cut into words at the same places.
@@ -37,10 +38,11 @@ class FragmentEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         parts = json.loads(definition)
         model = parts["model"]
-        self.suffix = model["end_of_word_suffix"] or ""
+        suffix = model["end_of_word_suffix"] or ""
         merges = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in model["merges"]]
         self.inner = models.BPE(vocab=model["vocab"], merges=merges)
-        bare = [t.removesuffix(self.suffix) for t in model["vocab"]]
+        self.final = self.tokenizer.model
+        bare = [t.removesuffix(suffix) for t in model["vocab"]]
         self.joined = {t[i:i + 2] for t in bare for i in range(len(t) - 1)}
         special = {t["content"]: t["id"] for t in parts["added_tokens"]}
         self.special = {t: np.array([i], "<i4").tobytes() for t, i in special.items()}
@@ -56,32 +58,36 @@ class FragmentEncoder:
         return b"".join(self.special.get(part) or self._plain(part) for part in self.controls.split(text))
 
     def _plain(self, text: str) -> bytes:
-        plain, known = PLAIN.fullmatch(text), self.words
+        plain = PLAIN.fullmatch(text)
         words = text.lower().split() if plain else self.tokenizer.normalizer.normalize_str(text).split(" ")
-        try:
-            return b"".join([known[w] for w in words])
-        except KeyError:
-            if len(known) > KEPT_WORDS:
-                known.clear()
-            for w in words:
-                if w not in known:
-                    known[w] = self._word(w)
-            return b"".join([known[w] for w in words])
-
-    def _word(self, word: str) -> bytes:
-        ids: list[int] = []
-        for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(word):
-            start = 0
-            for i in range(1, len(piece)):
-                if piece[i - 1:i + 1] not in self.joined:
-                    ids += self._fragment(piece[start:i], False)
-                    start = i
-            ids += self._fragment(piece[start:], True)
-        return np.array(ids, "<i4").tobytes()
-
-    def _fragment(self, fragment: str, ends_word: bool) -> list[int]:
-        model = self.tokenizer.model if ends_word else self.inner
-        return [t.id for t in model.tokenize(fragment)]
+        new = set(words).difference(self.words)
+        if new and len(self.words) + len(new) > KEPT_WORDS:
+            self.words.clear()
+            new = set(words)
+        if new:
+            self._learn(list(new))
+        return b"".join(map(self.words.__getitem__, words))
+
+    def _learn(self, words: list[str]) -> None:
+        """Cuts new words into pieces in one call, and encodes each piece fragment by fragment."""
+        ids, sizes = [], [0] * len(words)
+        end, word = len(words[0]), 0
+        for piece, (place, _) in self.tokenizer.pre_tokenizer.pre_tokenize_str(" ".join(words)):
+            while place >= end:
+                word += 1
+                end += len(words[word]) + 1
+            before, start = len(ids), 0
+            if not self.joined.issuperset(map(add, piece, piece[1:])):
+                for i in range(1, len(piece)):
+                    if piece[i - 1:i + 1] not in self.joined:
+                        ids += [t.id for t in self.inner.tokenize(piece[start:i])]
+                        start = i
+            ids += [t.id for t in self.final.tokenize(piece[start:])]
+            sizes[word] += 4 * (len(ids) - before)
+        joined, at = np.array(ids, "<i4").tobytes(), 0
+        for word, size in zip(words, sizes):
+            self.words[word] = joined[at:at + size]
+            at += size
 
 
 def encode(docs: DataFrame, definition: str, text: str = "text", ids: str = "ids") -> DataFrame:
