@@ -53,11 +53,13 @@ def validation_reports(spark: SparkSession, readings: DataFrame, out_dir: str,
     """Write the three capped reports and return the 15-minute profile.
 
     The readings are scanned once: the partial counts and sums of all three
-    reports are stored first, and every report is derived from that table.
+    reports are stored first, in a folder per report, and every report is
+    derived from its own folder.
     """
     partials_path = os.path.join(out_dir, "report_partials")
-    write_parquet(report_partials(readings, cap), partials_path)
-    partials = spark.read.parquet(partials_path)
+    made = report_partials(readings, cap)
+    write_parquet(made, partials_path, partition_by=["level"])
+    partials = spark.read.schema(made.schema).parquet(partials_path)
     level = F.col("level")
     daily = partials.where(level == _DAILY).select("id", "day", F.col("n").alias("value"))
     write_parquet(daily, os.path.join(out_dir, "daily_counts_parquet"))
