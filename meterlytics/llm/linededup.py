@@ -5,6 +5,8 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter
 
+import numpy as np
+import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,21 +56,33 @@ def patience_diff(a: list, b: list) -> list[tuple[int, int]]:
     return sorted(matches)
 
 
-def common_blocks(lines: list[dict], earlier: list[int], min_words: int) -> list[dict]:
-    """First and last position of each block of neighbouring lines that ``earlier`` has in the same order."""
-    blocks, words, start = [], 0, None
-    matches = patience_diff([x["hash"] for x in lines], earlier)
-    for n, (i, j) in enumerate(matches):
-        start, words = (i, 0) if start is None else (start, words)
-        words += lines[i]["words"]
-        if n + 1 == len(matches) or matches[n + 1] != (i + 1, j + 1):
-            if words >= min_words:
-                blocks.append({"first": lines[start]["at"], "last": lines[i]["at"]})
-            start = None
-    return blocks
+def runs_of_lines(hashes: np.ndarray, words: np.ndarray, min_words: int) -> list[tuple[int, int, int]]:
+    """(hash, first, last) of the shortest runs with ``min_words`` words that start or end at each line.
 
-
-def shared_blocks(docs: DataFrame, id_col: str, text: str, min_words: int, anchor_words: int) -> DataFrame:
+    Every longer run is covered by those within it, so two texts have a
+    passage of ``min_words`` words in common where they have such runs in common.
+    """
+    until = np.concatenate(([0], np.cumsum(words)))
+    ends = np.searchsorted(until, until[:-1] + min_words)
+    starts = np.searchsorted(until, until[1:] - min_words, "right") - 1
+    found = {(i, int(j) - 1) for i, j in enumerate(ends) if j < len(until)}
+    found |= {(int(i), j) for j, i in enumerate(starts) if i >= 0}
+    digests = [xxhash.xxh64_intdigest(hashes[i:j + 1].tobytes()) for i, j in found]
+    return [(d - (1 << 64) if d >> 63 else d, i, j) for d, (i, j) in zip(digests, found)]
+
+
+def merged(blocks: list[dict]) -> list[tuple[int, int]]:
+    """Positions (first, last) of blocks in order, those that meet or overlap as one."""
+    made = []
+    for b in sorted(blocks, key=lambda b: b["from"]):
+        if made and b["from"] <= made[-1][0] + 1:
+            made[-1] = (max(made[-1][0], b["until"]), made[-1][1], max(made[-1][2], b["last"]))
+        else:
+            made.append((b["until"], b["first"], b["last"]))
+    return [(first, last) for _, first, last in made]
+
+
+def shared_blocks(docs: DataFrame, id_col: str, text: str, min_words: int) -> DataFrame:
     """(doc, blocks): line positions of the passages that each document shares with an earlier one."""
     spark = docs.sparkSession
     key = F.struct(F.col(quoted(id_col)).alias("id"), F.xxhash64(quoted(text)).alias("hash"))
@@ -77,51 +91,47 @@ def shared_blocks(docs: DataFrame, id_col: str, text: str, min_words: int, ancho
     lines = (docs.select(key.alias("doc"), F.posexplode(numbered).alias("n", "x"))
              .select("doc", "n", F.col("x.at").alias("at"), F.xxhash64("x.line").alias("hash"),
                      (F.length("x.line") - F.length(F.replace("x.line", F.lit(" "), F.lit(""))) + 1).alias("words")))
-    origins = (lines.groupBy("hash").agg(F.min(F.struct("doc", "n")).alias("origin"), F.max("doc").alias("last"))
-               .where("origin.doc < last").select("hash", "origin"))
-    shared = stored(spark, lines.join(origins, "hash").distinct(), "shared_lines")
-
-    run = F.col("n") - F.row_number().over(Window.partitionBy("doc").orderBy("n"))
-    rare = (F.col("origin.doc") < F.col("doc")) & (F.col("words") >= anchor_words)
-    runs = (shared.withColumn("run", run).groupBy("doc", "run").agg(
-        F.sort_array(F.collect_list(F.struct("n", "at", "hash", "words"))).alias("lines"),
-        F.sum("words").alias("words"), F.collect_list(F.when(rare, F.col("origin"))).alias("origins"))
-        .where((F.col("words") >= min_words) & (F.size("origins") > 0)))
-    pairs = (runs.withColumn("origin", F.explode("origins")).groupBy("doc", "run", F.col("origin.doc").alias("partner"))
-             .agg(F.min("origin.n").alias("low"), F.max("origin.n").alias("high"), F.first("lines").alias("lines")))
-    sequences = shared.groupBy(F.col("doc").alias("partner")).agg(
-        F.sort_array(F.collect_list(F.struct("n", "hash"))).alias("theirs"))
-    near = F.filter("theirs", lambda x: x["n"].between(F.col("low") - F.size("lines"), F.col("high") + F.size("lines")))
-    compared = pairs.join(sequences, "partner").select("doc", "lines", F.transform(near, lambda x: x["hash"]).alias("theirs"))
-
-    block = T.StructType([T.StructField("first", T.IntegerType()), T.StructField("last", T.IntegerType())])
-
-    def prepare():
-        return lambda ours, theirs: [[common_blocks(a, b, min_words)
-                                      for a, b in zip(ours.to_pylist(), theirs.to_pylist())]]
-
-    found = with_computed(compared, [F.col("lines"), F.col("theirs")],
-                          T.StructType([T.StructField("blocks", T.ArrayType(block))]), prepare)
-    return (found.select("doc", F.explode("blocks").alias("block")).groupBy("doc")
-            .agg(F.sort_array(F.collect_set("block")).alias("blocks")))
-
-
-def without_shared_passages(docs: DataFrame, id_col: str = "doc_id", text: str = "text", min_words: int = 25,
-                            anchor_words: int = 6) -> DataFrame:
+    repeated = lines.groupBy("hash").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where("a < b").select("hash")
+    shared = lines.join(repeated, "hash").distinct()
+
+    stretch = F.col("n") - F.row_number().over(Window.partitionBy("doc").orderBy("n"))
+    stretches = (shared.withColumn("stretch", stretch).groupBy("doc", "stretch").agg(
+        F.sort_array(F.collect_list(F.struct("n", "at", "hash", "words"))).alias("lines"), F.sum("words").alias("words"))
+        .where(F.col("words") >= min_words).select("doc", "lines"))
+    whole, place = T.LongType(), T.IntegerType()
+    run = T.StructType([T.StructField("hash", whole), *[T.StructField(c, place) for c in ("from", "until", "first", "last")]])
+
+    def cut():
+        def runs(stretch):
+            n, at, hashes, words = (x.to_numpy() for x in stretch.values.flatten())
+            return [(h, n[i], n[j], at[i], at[j]) for h, i, j in runs_of_lines(hashes, words, min_words)]
+        return lambda all_lines: [[runs(x) for x in all_lines]]
+
+    runs = with_computed(stretches, [F.col("lines")], T.StructType([T.StructField("runs", T.ArrayType(run))]), cut)
+    runs = stored(spark, runs.select("doc", F.inline("runs")), "runs_of_lines")
+    origins = (runs.groupBy("hash").agg(F.min("doc").alias("origin"), F.max("doc").alias("b"))
+               .where("origin < b").select("hash", "origin"))
+    found = (runs.join(origins, "hash").where("origin < doc").groupBy("doc")
+             .agg(F.collect_list(F.struct("from", "until", "first", "last")).alias("found")))
+    block = T.StructType([T.StructField("first", place), T.StructField("last", place)])
+    return with_computed(found, [F.col("found")], T.StructType([T.StructField("blocks", T.ArrayType(block))]),
+                         lambda: lambda x: [[merged(b) for b in x.to_pylist()]]).select("doc", "blocks")
+
+
+def without_shared_passages(docs: DataFrame, id_col: str = "doc_id", text: str = "text", min_words: int = 25) -> DataFrame:
     """``docs`` without the passages that an earlier document has too, and with ``n_lines`` and ``removed_lines``.
 
-    Earlier means a smaller id.  Lines of ``anchor_words`` words or more are
-    rarely equal by chance; each leads to the first document that has it.  So a
-    document is compared with few others, however many hold the passage.  The
-    stretch of shared lines around it is aligned with that document, and blocks
-    of neighbouring lines with ``min_words`` words or more in all are deleted.
-    The first document to have a line keeps it.
+    Earlier means a smaller id.  A passage is a run of neighbouring lines with
+    ``min_words`` words or more in all.  Each document's shortest such runs are
+    looked up by their hash among those of all others, so every passage is
+    found, however many documents have it, in whatever order or how often, and
+    no two documents are compared.  The first document to have a passage keeps it.
 
     White space around a line and empty lines don't matter.  Rows with the same
     id and text are one document, of which each row stays.  Null texts stay
     null; a text that lies in earlier documents as a whole becomes empty.
     """
-    blocks = shared_blocks(docs, id_col, text, min_words, anchor_words).select(
+    blocks = shared_blocks(docs, id_col, text, min_words).select(
         F.col("doc.id").alias("__id"), F.col("doc.hash").alias("__hash"), F.col("blocks").alias("__blocks"))
     joined = docs.join(blocks, F.col(quoted(id_col)).eqNullSafe(F.col("__id"))
                        & (F.xxhash64(quoted(text)) == F.col("__hash")), "left")

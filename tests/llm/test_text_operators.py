@@ -87,6 +87,21 @@ def test_passages_go_from_later_documents_only(spark):
     assert text[6] == "" and text[7] is None and text[8] == ""
 
 
+def without_passages(spark, *documents):
+    """Lines left in each document; a document is a list of lines."""
+    rows = [(i, "\n".join(d)) for i, d in enumerate(documents)]
+    found = linededup.without_shared_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    return [r.text.split("\n") if r.text else [] for r in sorted(found, key=lambda r: r.doc_id)]
+
+
+def test_passages_go_even_if_their_lines_stood_elsewhere_before(spark):
+    lines = [" ".join(f"w{i}x{k}" for k in range(10)) for i in range(6)]
+    mixed = [lines[i] for i in (3, 0, 5, 2, 4, 1)]
+    assert without_passages(spark, mixed, lines, lines, lines) == [mixed, lines, [], []]
+    single = [[x] for x in lines]
+    assert without_passages(spark, *single, lines, lines) == [*single, lines, []]
+
+
 def test_patience_diff_keeps_order_around_moved_lines():
     assert linededup.patience_diff(list("abxcd"), list("abcyd")) == [(0, 0), (1, 1), (3, 2), (4, 4)]
     assert linededup.patience_diff([], [1]) == []
