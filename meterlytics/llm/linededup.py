@@ -7,13 +7,19 @@ from collections import Counter
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterlytics.llm.common import others, quoted, stored, with_computed
 from meterlytics.sources.tables import read_table
 
+#: Letters of scripts that put no spaces between words, with the usual length of a word.
+SYLLABLES, ALPHABETS = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}", r"\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+UNSPACED = f"[{SYLLABLES}{ALPHABETS}]"
+UNSPACED_WORD = (f"[{SYLLABLES}]{{1,2}}|[{ALPHABETS}]{{1,4}}"
+                 rf"|[\p{{L}}\p{{N}}&&[^{SYLLABLES}{ALPHABETS}]][^\s{SYLLABLES}{ALPHABETS}]*")
+
 
 def patience_diff(a: list, b: list) -> list[tuple[int, int]]:
     """Pairs of equal lines of two sequences, in order.
@@ -56,6 +62,12 @@ def patience_diff(a: list, b: list) -> list[tuple[int, int]]:
     return sorted(matches)
 
 
+def word_count(line: Column) -> Column:
+    """Words between spaces; where a script has none, two characters count as a word, or four of an alphabet."""
+    spaced = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
+    return F.when(line.rlike(UNSPACED), F.regexp_count(line, F.lit(UNSPACED_WORD))).otherwise(spaced)
+
+
 def runs_of_lines(hashes: np.ndarray, words: np.ndarray, min_words: int) -> list[tuple[int, int, int]]:
     """(hash, first, last) of the shortest runs with ``min_words`` words that start or end at each line.
 
@@ -90,7 +102,7 @@ def shared_blocks(docs: DataFrame, id_col: str, text: str, min_words: int) -> Da
         i.alias("at"), F.btrim(x, F.lit(" \t\r\f\v")).alias("line"))), lambda x: x["line"] != "")
     lines = (docs.select(key.alias("doc"), F.posexplode(numbered).alias("n", "x"))
              .select("doc", "n", F.col("x.at").alias("at"), F.xxhash64("x.line").alias("hash"),
-                     (F.length("x.line") - F.length(F.replace("x.line", F.lit(" "), F.lit(""))) + 1).alias("words")))
+                     word_count(F.col("x.line")).alias("words")))
     repeated = lines.groupBy("hash").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where("a < b").select("hash")
     shared = lines.join(repeated, "hash").distinct()
 

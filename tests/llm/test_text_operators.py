@@ -102,6 +102,15 @@ def test_passages_go_even_if_their_lines_stood_elsewhere_before(spark):
     assert without_passages(spark, *single, lines, lines) == [*single, lines, []]
 
 
+def test_passages_of_short_lines_and_of_scripts_without_spaces_go(spark):
+    verse = [" ".join(f"v{i}x{k}" for k in range(5)) for i in range(12)]
+    chinese = ["".join(chr(0x4E00 + 97 * i + k) for k in range(14)) for i in range(6)]
+    thai = ["".join(chr(0x0E01 + (7 * i + 3 * k) % 40) for k in range(30)) for i in range(6)]
+    for passage in (verse, chinese, thai):
+        assert without_passages(spark, passage, ["own line", *passage]) == [passage, ["own line"]]
+        assert without_passages(spark, passage, passage[:3]) == [passage, passage[:3]]
+
+
 def test_patience_diff_keeps_order_around_moved_lines():
     assert linededup.patience_diff(list("abxcd"), list("abcyd")) == [(0, 0), (1, 1), (3, 2), (4, 4)]
     assert linededup.patience_diff([], [1]) == []
