@@ -111,6 +111,11 @@ def test_passages_of_short_lines_and_of_scripts_without_spaces_go(spark):
         assert without_passages(spark, passage, passage[:3]) == [passage, passage[:3]]
 
 
+def test_repeated_and_swapped_passages_go(spark):
+    a, b = ([" ".join(f"{name}{i}x{k}" for k in range(10)) for i in range(3)] for name in "ab")
+    assert without_passages(spark, a + b, a + a, b + a, [*b, "", *a, "own line"]) == [a + b, [], [], ["own line"]]
+
+
 def test_patience_diff_keeps_order_around_moved_lines():
     assert linededup.patience_diff(list("abxcd"), list("abcyd")) == [(0, 0), (1, 1), (3, 2), (4, 4)]
     assert linededup.patience_diff([], [1]) == []
