@@ -25,23 +25,26 @@ from meterlytics.sources.tables import read_table
 
 #: Pairs with a higher count are taken as they are; lower counts get a Good-Turing discount.
 DISCOUNTED = 5
-#: Words with at least this share of all training tokens have an own place in the model.  There can't be more than
-#: one over the share of them, which bounds what every worker must know.  All other words are one class in a pair.
+#: Every worker knows the words with at least this share of all training tokens by a short number.  There can't be more
+#: than one over the share of them.  All other words go by their hash, and what is known of them stays in the buckets.
 SHARE = 1e-6
 #: Words of text packed at once.
 WORDS_AT_ONCE = 2_000_000
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 PACKED = "part bigint, bucket int, kind int, a binary, b binary, c binary"
-PAIRS, RARE, PAIR_TABLE, RARE_TABLE, TEXTS, SUMS = range(6)
+PAIRS, RARE, PAIR_TABLE, RARE_TABLE, TEXTS, SUMS, COUNTS = range(7)
 
 
 def pack(values: np.ndarray) -> bytes:
-    return zstandard.ZstdCompressor(level=1).compress(np.ascontiguousarray(values).tobytes())
+    """Compressed values, first bytes first, as equal bytes then stand together."""
+    planes = np.ascontiguousarray(values).reshape(-1, 1).view(np.uint8).T
+    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
 
 
 def unpack(data: bytes, kind) -> np.ndarray:
-    return np.frombuffer(zstandard.ZstdDecompressor().decompress(data), kind)
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8)
+    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).reshape(-1)
 
 
 def hashes(text: str | None) -> np.ndarray:
@@ -53,8 +56,10 @@ def hashes(text: str | None) -> np.ndarray:
 class Vocabulary:
     """Frequent words by ascending hash with their counts, and counts of everything else.
 
-    Word numbers are places in ``frequent``; one more is the class of rare
-    words, and the last is the end of a text, which also stands before the first word.
+    Word numbers are places in ``frequent``.  The end of a text, which also
+    stands before the first word, has the number after the next; the one
+    between stands for all rare words in sums.  A rare word's own number is
+    negative and made of its hash.
     """
     frequent: np.ndarray
     counts: np.ndarray
@@ -72,33 +77,44 @@ class Vocabulary:
     def rare(self) -> int:
         return len(self.frequent)
 
+    @property
+    def total(self) -> int:
+        """All tokens, one more end so that none has probability 0, and what Good-Turing leaves to new words."""
+        return self.tokens + self.rare_once + 2
+
     def numbers(self, words: np.ndarray) -> np.ndarray:
         at = np.searchsorted(self.frequent, words)
         known = at < self.rare
         known[known] = self.frequent[at[known]] == words[known]
-        return np.where(known, at, self.rare)
+        return np.where(known, at, (words | np.uint64(1 << 63)).view(np.int64))
 
     def seen(self) -> np.ndarray:
-        """Training tokens of every word number."""
+        """Training tokens of every word number that isn't negative."""
         return np.concatenate((self.counts, [self.rare_tokens, self.texts])).astype(np.float64)
 
     def low(self) -> np.ndarray:
-        """Probabilities without context; the last two have one count more, so none is 0."""
-        return (self.seen() + (np.arange(self.rare + 2) >= self.rare)) / (self.tokens + 2)
+        """Probabilities without context of frequent words, of all others together, and of the end."""
+        return (self.seen() + np.where(np.arange(self.rare + 2) == self.rare, self.rare_once + 1,
+                                       np.arange(self.rare + 2) > self.rare)) / self.total
+
+    def low_rare(self, counts: np.ndarray) -> np.ndarray:
+        """Probabilities without context of words outside ``frequent``, by their training tokens."""
+        return np.where(counts > 0, counts, self.rare_once + 1) / self.total
 
     def base(self, counts: np.ndarray) -> np.ndarray:
         return np.log10((counts + 0.1) / (self.tokens + 0.1 * (self.distinct + 1)))
 
-    def pairs(self, words: np.ndarray) -> np.ndarray:
-        """Pairs of each token of a text and the one before it, as one number each."""
-        tokens = np.append(words, self.rare + 1)
-        return np.concatenate(([self.rare + 1], words)) * (self.rare + 2) + tokens
+    def pairs(self, numbers: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The token before and the token itself, for each token of some texts."""
+        end = np.array([self.rare + 1])
+        last = np.concatenate([x for words in numbers for x in (words, end)])
+        return np.concatenate((end, last[:-1])), last
 
-    def bucket(self, keys: np.ndarray) -> np.ndarray:
+    def bucket(self, before: np.ndarray, last: np.ndarray) -> np.ndarray:
         """Buckets of pairs: one for each context, or as many as its share of all tokens would fill."""
-        before = keys // (self.rare + 2)
-        spread = 1 + (self.seen() * (2 * self.buckets / max(1, self.tokens))).astype(np.int64)[before]
-        return self.scattered(before * self.buckets * 3 + self.scattered(keys) % spread)
+        spread = 1 + (self.seen() * (2 * self.buckets / max(1, self.tokens))).astype(np.int64)
+        spread = np.where(before < 0, 1, spread[np.maximum(before, 0)])
+        return self.scattered(before * (self.buckets * 3) + self.scattered(last) % spread)
 
     def scattered(self, keys: np.ndarray) -> np.ndarray:
         return ((keys.astype(np.uint64) * ODD) >> np.uint64(33)).astype(np.int64) % self.buckets
@@ -112,6 +128,20 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[starts], np.add.reduceat(counts, starts) if len(keys) else counts
 
 
+def pair_keys(before: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """One number for each pair, different for all pairs of frequent words and as good as a hash for others."""
+    return before.view(np.uint64) * ODD + last.view(np.uint64)
+
+
+def _pair_rows(rows: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Token before, token, count and the token's own count if it is rare, from rows of a pair table."""
+    if not rows:
+        return tuple(np.zeros(0, np.int64) for _ in range(4))
+    counts = np.concatenate([unpack(r["c"], np.int64).reshape(2, -1) for r in rows], axis=1)
+    return (np.concatenate([np.cumsum(unpack(r["a"], np.int64)) for r in rows]),
+            np.concatenate([unpack(r["b"], np.int64) for r in rows]), *counts)
+
+
 def _by_bucket(buckets: np.ndarray, *columns: np.ndarray) -> Iterator[tuple[int, list[np.ndarray]]]:
     """Slices of columns that are in the order of their buckets."""
     edges = np.flatnonzero(np.diff(buckets)) + 1
@@ -154,21 +184,35 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 def count_pairs(texts: DataFrame, vocabulary) -> DataFrame:
-    """The pairs of all training texts with their counts, one row for each bucket."""
+    """The pairs of all training texts with their counts, by bucket.
+
+    Pairs that end in a rare word are first gathered by that word, which gives
+    the word's own count too, and take it along to their bucket.
+    """
+    def packed(buckets, before, last, n, own):
+        order = np.lexsort((last, before, buckets))
+        return [(0, bucket, PAIR_TABLE, pack(np.diff(b, prepend=0)), pack(w), pack(np.stack((m, o))))
+                for bucket, (b, w, m, o) in _by_bucket(buckets[order], *(x[order] for x in (before, last, n, own)))]
+
     def count(batches):
         v = vocabulary.value
         for _, words in _gathered(batches):
-            keys, n = np.unique(np.concatenate([v.pairs(v.numbers(w)) for w in words]), return_counts=True)
-            order = np.argsort(v.bucket(keys), kind="stable")
-            yield _rows([(0, bucket, PAIR_TABLE, pack(np.diff(k, prepend=0)), pack(m.astype(np.uint32)), None)
-                         for bucket, (k, m) in _by_bucket(v.bucket(keys)[order], keys[order], n[order])])
+            before, last = v.pairs([v.numbers(w) for w in words])
+            _, first, n = np.unique(pair_keys(before, last), return_index=True, return_counts=True)
+            before, last = before[first], last[first]
+            gathered = np.where(last < 0, v.scattered(last), v.bucket(before, last))
+            yield _rows(packed(gathered, before, last, n, np.zeros_like(n)))
 
     def add(table):
-        keys = np.concatenate([np.cumsum(unpack(x, np.int64)) for x in table["a"].to_pylist()])
-        keys, n = _summed(keys, np.concatenate([unpack(x, np.uint32) for x in table["b"].to_pylist()]).astype(np.int64))
-        of_counts = np.bincount(n[n <= DISCOUNTED + 1], minlength=DISCOUNTED + 2)
-        return pa.Table.from_batches([_rows([(0, table["bucket"][0].as_py(), PAIR_TABLE, pack(np.diff(keys, prepend=0)),
-                                              pack(n), of_counts.astype(np.int64).tobytes())])])
+        v = vocabulary.value
+        before, last, n, _ = _pair_rows(table.to_pylist())
+        _, first, at = np.unique(pair_keys(before, last), return_index=True, return_inverse=True)
+        before, last, n = before[first], last[first], np.bincount(at, n).astype(np.int64)
+        _, word = np.unique(last, return_inverse=True)
+        own = np.where(last < 0, np.bincount(word, n).astype(np.int64)[word], 0)
+        of_counts = np.bincount(n[n <= DISCOUNTED + 1], minlength=DISCOUNTED + 2).astype(np.int64)
+        return pa.Table.from_batches([_rows([(0, table["bucket"][0].as_py(), COUNTS, of_counts.tobytes(), None, None),
+                                              *packed(v.bucket(before, last), before, last, n, own)])])
 
     return texts.mapInArrow(count, PACKED).groupBy("bucket").applyInArrow(add, PACKED)
 
@@ -193,37 +237,43 @@ def discounted(n: np.ndarray, factors: np.ndarray) -> np.ndarray:
     return n * np.where(n <= DISCOUNTED, factors[np.minimum(n, DISCOUNTED)], 1.0)
 
 
+def context_sums(v: Vocabulary, factors: np.ndarray, before: np.ndarray, last: np.ndarray, n: np.ndarray,
+                 own: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each context in some pairs: its number, count, discounted count, and what its words have without context."""
+    context, at = np.unique(before, return_inverse=True)
+    low = np.where(last < 0, v.low_rare(own), v.low()[np.maximum(last, 0)])
+    return context, *(np.bincount(at, x, len(context)) for x in (n, discounted(n, factors), low))
+
+
+def left_over(v: Vocabulary, divisor: np.ndarray, mass: np.ndarray, low: np.ndarray) -> np.ndarray:
+    """The weight of words unseen after a context, which makes the probabilities there add up to one."""
+    return (1 - mass / divisor) / np.maximum(1 - low, 1 / v.total)
+
+
 def backoff_weights(pairs: DataFrame, vocabulary, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For every context: what its discounted counts are divided by, and the weight of words unseen after it.
+    """For every frequent context: what its discounted counts are divided by, and the weight of words unseen after it.
 
     One count more than the context has is always left to unseen words, so
-    they keep some probability even where no count is discounted.  The weight
-    makes the probabilities after a context add up to one; if all words were
-    seen there, the divisor does.
+    they keep some probability even where no count is discounted.  Rare
+    contexts have all their pairs in one bucket and get theirs there.
     """
     def add(batches):
         v = vocabulary.value
-        low, size = v.low(), v.rare + 2
         for batch in batches:
-            for row in batch.to_pylist():
-                keys, n = np.cumsum(unpack(row["a"], np.int64)), unpack(row["b"], np.int64)
-                before, last = np.divmod(keys, size)
-                starts = np.flatnonzero(np.diff(before, prepend=-1))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(before[starts]), pa.array(np.add.reduceat(discounted(n, factors), starts)),
-                     pa.array(np.add.reduceat(low[last], starts)), pa.array(np.diff(starts, append=len(keys)))],
-                    names=["context", "mass", "low", "words"])
-
-    sums = (pairs.mapInArrow(add, "context bigint, mass double, low double, words bigint")
-            .groupBy("context").agg(F.sum("mass"), F.sum("low"), F.sum("words")).toArrow())
+            before, *values = _pair_rows(batch.to_pylist())
+            frequent = before >= 0
+            context, _, mass, low = context_sums(v, factors, before[frequent], *(x[frequent] for x in values))
+            yield pa.RecordBatch.from_arrays([pa.array(context), pa.array(mass), pa.array(low)],
+                                             names=["context", "mass", "low"])
+
+    sums = (pairs.mapInArrow(add, "context bigint, mass double, low double")
+            .groupBy("context").agg(F.sum("mass"), F.sum("low")).toArrow())
     v = vocabulary.value
     divisor = v.seen() + 1
-    mass, low, words = (np.zeros(len(divisor)) for _ in range(3))
+    mass, low = np.zeros(len(divisor)), np.zeros(len(divisor))
     at = sums[0].to_numpy()
-    mass[at], low[at], words[at] = (sums[i].to_numpy() for i in (1, 2, 3))
-    full = words == len(divisor)
-    divisor[full] = mass[full]
-    return divisor, np.where(full, 1.0, (1 - mass / divisor) / np.maximum(1 - low, 1e-300))
+    mass[at], low[at] = sums[1].to_numpy(), sums[2].to_numpy()
+    return divisor, left_over(v, divisor, mass, low)
 
 
 def ask(texts: DataFrame, vocabulary) -> DataFrame:
@@ -242,7 +292,7 @@ def ask(texts: DataFrame, vocabulary) -> DataFrame:
             lengths = np.array([len(w) for w in words])
             text = np.repeat(np.arange(len(words), dtype=np.int32), lengths)
             flat, flat_numbers = np.concatenate(words), np.concatenate(numbers)
-            known = flat_numbers < v.rare
+            known = flat_numbers >= 0
             base = np.bincount(text[known], known_base[flat_numbers[known]], len(words)) + v.base(np.array(v.texts))
             facts = np.stack((lengths + 1, np.bincount(text[known], minlength=len(words)) + (v.texts > 0), base,
                               np.zeros(len(words))))
@@ -251,11 +301,11 @@ def ask(texts: DataFrame, vocabulary) -> DataFrame:
                 out.write_table(table)
             made = [(part, part % v.buckets, TEXTS, ids.getvalue().to_pybytes(), pack(facts), None)]
 
-            keys = np.concatenate([v.pairs(x) for x in numbers])
-            buckets, owner = v.bucket(keys), np.repeat(np.arange(len(words), dtype=np.int32), lengths + 1)
-            order = np.lexsort((keys, buckets))
-            made += [(part, bucket, PAIRS, pack(np.diff(k, prepend=0)), pack(t), None)
-                     for bucket, (k, t) in _by_bucket(buckets[order], keys[order], owner[order])]
+            before, last = v.pairs(numbers)
+            buckets, owner = v.bucket(before, last), np.repeat(np.arange(len(words), dtype=np.int32), lengths + 1)
+            order = np.lexsort((last, before, buckets))
+            made += [(part, bucket, PAIRS, pack(np.diff(b, prepend=0)), pack(w), pack(t))
+                     for bucket, (b, w, t) in _by_bucket(buckets[order], before[order], last[order], owner[order])]
 
             rare, owner = flat[~known], text[~known]
             buckets = v.scattered(rare)
@@ -286,17 +336,30 @@ def answer(table: pa.Table, v: Vocabulary, factors: np.ndarray, divisor: np.ndar
     rows = table.to_pylist()
     of = lambda kind: [r for r in rows if r["kind"] == kind]
     made = [tuple(r.values()) for r in of(TEXTS)]
-    low = v.low()
-
-    model = of(PAIR_TABLE)
-    keys = np.cumsum(unpack(model[0]["a"], np.int64)) if model else np.zeros(0, np.int64)
-    counts = unpack(model[0]["b"], np.int64) if model else keys
+    low = np.log10(v.low())
+
+    before, last, n, own = _pair_rows(of(PAIR_TABLE))
+    rare = before < 0
+    contexts, seen, *sums = context_sums(v, factors, before[rare], last[rare], n[rare], own[rare])
+    # The last place is for contexts without any training token.
+    divisors = np.concatenate((divisor, seen + 1, [1.0]))
+    weights = np.log10(np.concatenate((weight, left_over(v, seen + 1, *sums), [1.0])))
+    keys = pair_keys(before, last)
+    order = np.argsort(keys)
+    keys, n = keys[order], n[order]
+    # Rare words get their probability without context below, which a pair seen in training takes back.
+    share = np.where(last < 0, np.log10(v.low_rare(own)), 0.0)[order]
+    places = np.arange(1, len(contexts) + 1)
     for r in of(PAIRS):
-        asked, text = np.cumsum(unpack(r["a"], np.int64)), unpack(r["b"], np.int32)
-        n = _looked_up(asked, keys, counts)
-        before, last = np.divmod(asked, v.rare + 2)
-        p = np.where(n > 0, discounted(n, factors) / divisor[before], weight[before] * low[last])
-        made.append(_sums(r["part"], text, np.log10(p)))
+        before, last = np.cumsum(unpack(r["a"], np.int64)), unpack(r["b"], np.int64)
+        at = _looked_up(pair_keys(before, last), keys, np.arange(1, len(keys) + 1)) - 1
+        context = np.where(before < 0, len(divisor) - 1 + _looked_up(before, contexts, places), before)
+        context[(before < 0) & (context == len(divisor) - 1)] = len(divisors) - 1
+        score = weights[context] + np.where(last < 0, 0.0, low[np.maximum(last, 0)])
+        known = at >= 0
+        at = at[known]
+        score[known] = np.log10(discounted(n[at], factors) / divisors[context[known]]) - share[at]
+        made.append(_sums(r["part"], unpack(r["c"], np.int32), score))
 
     model = of(RARE_TABLE)
     words, counts = (np.concatenate([unpack(r[x], kind) for r in model]) if model else np.zeros(0, kind)
@@ -304,8 +367,7 @@ def answer(table: pa.Table, v: Vocabulary, factors: np.ndarray, divisor: np.ndar
     words, counts = _summed(words, counts)
     for r in of(RARE):
         n = _looked_up(unpack(r["a"], np.uint64), words, counts)
-        within = np.where(n > 0, n, v.rare_once + 1) / (v.rare_tokens + v.rare_once + 1)
-        made.append(_sums(r["part"], unpack(r["b"], np.int32), np.log10(within), v.base(n), n > 0))
+        made.append(_sums(r["part"], unpack(r["b"], np.int32), np.log10(v.low_rare(n)), v.base(n), n > 0))
     return pa.Table.from_batches([_rows(made)])
 
 
@@ -352,9 +414,9 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text:
     the words of a text, A-Z in lower case, and one end.  ``score`` is the log10
     probability of the text: a word seen after the one before it has its
     discounted share there, and any other its share of all tokens times the
-    weight that the context leaves to unseen words.  Words too rare for a place of their
-    own have the probability of their class times their share of it; words
-    without any training token share what Good-Turing leaves to them.
+    weight that the context leaves to unseen words.  Every word has its own
+    counts, however rare it is; words without any training token share what
+    Good-Turing leaves to them.
     ``base_score`` takes each token alone, with 0.1 added to its count.
 
     A bucket's pairs must fit in a task: take a bucket for every few million
@@ -378,7 +440,8 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text:
     shared = _Shared(spark, v)
 
     pairs = stored(spark, count_pairs(taught, shared), "pairs")
-    found = [np.frombuffer(r.c, np.int64) for r in pairs.select("c").toLocalIterator()]
+    found = [np.frombuffer(r.a, np.int64) for r in pairs.where(F.col("kind") == COUNTS).select("a").toLocalIterator()]
+    pairs = pairs.where(F.col("kind") == PAIR_TABLE)
     factors = good_turing(np.sum(found, axis=0) if found else np.zeros(DISCOUNTED + 2, np.int64))
     divisor, weight = backoff_weights(pairs, shared, factors)
     model = spark.sparkContext.broadcast((factors, divisor, weight))

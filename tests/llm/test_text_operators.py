@@ -166,6 +166,31 @@ def test_katz_probabilities_add_up_and_base_scores_are_exact(docs, spark):
     assert score["a b"].score > score["a never"].score
 
 
+@pytest.mark.parametrize("share", [1e-6, 0.12, 1.0])
+def test_rare_words_keep_their_own_pairs(spark, monkeypatch, share):
+    monkeypatch.setattr(katz, "SHARE", share)
+    taught = ["a b c a b", "b c b a", "rare pair a", "rare pair", "single case", None, "a single"]
+    asked = [*taught, "rare case", "single pair", "pair rare", "never a", "a never", "never new", "case b rare"]
+    table = spark.createDataFrame([(i, t, i < len(taught)) for i, t in enumerate(asked)], "doc_id int, text string, old boolean")
+    tokens = lambda t: [*(t or "").split(), "\n"]
+    single = Counter(w for t in taught for w in tokens(t))
+    pairs = Counter(p for t in taught for p in zip(["\n", *tokens(t)], tokens(t)))
+    factors = katz.good_turing(np.bincount([n for n in pairs.values() if n <= 6], minlength=7))
+    once = sum(n == 1 for w, n in single.items() if w != "\n")
+    alone = lambda w: (single[w] + (w == "\n") or once + 1) / (sum(single.values()) + once + 2)
+    taken = lambda u, w: katz.discounted(np.array([pairs[u, w]]), factors)[0] / (single[u] + 1)
+
+    def probability(u, w):
+        after = [x for x in single if pairs[u, x]]
+        left = (1 - sum(taken(u, x) for x in after)) / (1 - sum(map(alone, after)))
+        return taken(u, w) if w in after else left * alone(w)
+
+    assert all(sum(probability(u, w) for w in [*single, "never"]) == pytest.approx(1) for u in single)
+    for r in katz.score_texts(table, table["old"], buckets=4).collect():
+        words = tokens(asked[r.doc_id])
+        assert r.score == pytest.approx(sum(math.log10(probability(*p)) for p in zip(["\n", *words], words)))
+
+
 def test_backoff_weights_normalise_every_context():
     v = katz.Vocabulary(np.array([3, 9], np.uint64), np.array([4, 3]), 2, 1, 1, 4, 1)
     assert v.low().sum() == pytest.approx(1)
