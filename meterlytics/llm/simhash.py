@@ -125,28 +125,37 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     fingerprints only.  Null and empty texts have fingerprint 0 and are linked
     like any other; repeated rows stay; an empty table gives no rows.
     """
-    spark = docs.sparkSession
-    marked = with_fingerprint(docs.select(F.col(quoted(id_col)), F.col(quoted(text)).alias("__text")),
-                              "__text", shingle_words).select(F.col(quoted(id_col)).alias("id"), "fingerprint")
-    marked = stored(spark, marked, "fingerprints")
+    return _grouped(docs, id_col, text, shingle_words, max_distance).select(
+        F.col("id").alias(id_col), "fingerprint", "component_id")
+
+
+def _grouped(docs: DataFrame, id_col: str, text: str, shingle_words: int, max_distance: int) -> DataFrame:
+    """(id, text_hash, fingerprint, root, component_id) per document; ``root`` tells components apart if ids repeat."""
+    marked = with_fingerprint(docs.select(F.col(quoted(id_col)).alias("id"), F.xxhash64(quoted(text)).alias("text_hash"),
+                                          F.col(quoted(text)).alias("__text")), "__text", shingle_words)
+    marked = stored(docs.sparkSession, marked.select("id", "text_hash", "fingerprint"), "fingerprints")
     distinct = marked.groupBy("fingerprint").agg(F.min("id").alias("first_id"))
     roots = connected_components(close_links(distinct.select("fingerprint"), max_distance))
     classes = (distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
                .withColumn("root", F.coalesce("root", "fingerprint")))
     lowest = classes.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    classes = classes.join(lowest, "root").select("fingerprint", "component_id")
-    return marked.join(classes, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
+    classes = classes.join(lowest, "root").select("fingerprint", "root", "component_id")
+    return marked.join(classes, "fingerprint")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text", shingle_words: int = 3,
                          max_distance: int = 2) -> DataFrame:
-    """``docs`` with the document of the smallest id from each group of near duplicates.
+    """``docs`` with one row from each group of near duplicates, which has the smallest id.
 
-    Rows without an id can't be told from others and stay.
+    Rows are told apart by id and text, so ids may repeat.  Rows without an id stay.
     """
-    groups = near_duplicates(docs, id_col, text, shingle_words, max_distance)
-    gone = groups.where(F.col(quoted(id_col)) != F.col("component_id")).select(F.col(quoted(id_col)).alias("__gone"))
-    return docs.join(gone, F.col(quoted(id_col)) == F.col("__gone"), "left_anti").select(*map(quoted, others(docs)))
+    groups = _grouped(docs, id_col, text, shingle_words, max_distance).where("id IS NOT NULL")
+    first = groups.groupBy("root").agg(F.min(F.struct("id", "text_hash")).alias("first")).select(
+        F.col("first.id").alias("__id"), F.col("first.text_hash").alias("__first_hash"))
+    rows = docs.withColumn("__hash", F.xxhash64(quoted(text)))
+    kept = rows.join(first, (F.col(quoted(id_col)) == F.col("__id")) & (F.col("__hash") == F.col("__first_hash")),
+                     "left_semi").dropDuplicates([id_col, "__hash"])
+    return kept.unionByName(rows.where(F.col(quoted(id_col)).isNull())).select(*map(quoted, others(docs)))
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:

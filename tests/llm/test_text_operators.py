@@ -286,3 +286,11 @@ def test_copies_share_a_component_and_one_stays(docs):
     assert all(groups[i] == groups[made.index(t)] for i, t in enumerate(made))
     kept = [r.doc_id for r in simhash.drop_near_duplicates(docs).collect()]
     assert set(kept) == set(groups.values())
+
+
+def test_one_row_of_each_group_stays_even_if_ids_repeat(spark):
+    a, b, c = (" ".join(f"{name}{k}" for k in range(40)) for name in "abc")
+    rows = [(1, a), (1, a), (2, a), (2, b), (3, c), (3, b), (None, c)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = [tuple(r) for r in simhash.drop_near_duplicates(table).collect()]
+    assert sorted(kept, key=str) == sorted([(1, a), (2, b), (3, c), (None, c)], key=str)
