@@ -201,3 +201,13 @@ def date_to_epoch(day, tz: str = DEFAULT_TZ) -> Column:
     wall = F.unix_date(_col(day)).cast("bigint") * F.lit(DAY)
     guess = wall - utc_offset(wall, tz)
     return wall - utc_offset(guess, tz)
+
+
+def date_of(epoch: int, tz: str = DEFAULT_TZ) -> dt.date:
+    """Local date of one instant, for limits that are worked out before a query runs."""
+    return dt.datetime.fromtimestamp(epoch, ZoneInfo(tz)).date()
+
+
+def first_instant(day: dt.date, tz: str = DEFAULT_TZ) -> int:
+    """Epoch seconds at which a local date begins, a plain number that filters can push into a scan."""
+    return int(dt.datetime.combine(day, dt.time(), ZoneInfo(tz)).timestamp())

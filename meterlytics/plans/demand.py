@@ -1,13 +1,16 @@
-"""Demand of household meters: tail of the readings, peaks per day, and coincidence per department."""
+"""Demand of household meters: tail of the readings, peaks per day, coincidence per department, and forecasts."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlytics.functions import time as tfn
 from meterlytics.functions.values import nan_to_null
 from meterlytics.operators import filters
+from meterlytics.operators.forecast import day_ahead_forecast
 from meterlytics.operators.quantiles import exact_quantiles
 from meterlytics.operators.resample import bucket_aggregate
 from meterlytics.plans import common
@@ -16,13 +19,16 @@ from meterlytics.plans.household import DROP_ABOVE_KWH
 TAIL = (0.8, 0.9, 0.95, 0.975, 0.98, 0.985, 0.99, 0.995, 1.0)
 
 
-def metered_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+def metered_slots(spark: SparkSession, data_dir: str, since: dt.date | None = None) -> DataFrame:
     """Mean kWh of every meter and 15-minute slot that has a reading of at most 2.186 kWh.
 
     These are the slots of the refilled grid that aren't reconstructed, found
-    without building the grid.
+    without building the grid.  ``since`` leaves out earlier local dates.
     """
-    kept = filters.drop_above(common.household(spark, data_dir), DROP_ABOVE_KWH)
+    readings = common.household(spark, data_dir)
+    if since is not None:
+        readings = readings.where(F.col("datetime") >= tfn.first_instant(since))
+    kept = filters.drop_above(readings, DROP_ABOVE_KWH)
     slots = bucket_aggregate(kept, "id", "datetime", "15 minutes", {"kwh": F.avg(nan_to_null("value"))}, "slot_start")
     return slots.where(F.col("kwh").isNotNull())
 
@@ -56,3 +62,12 @@ def department_coincident_peak(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.col("top.slot_start").alias("peak_slot"), "sum_of_peaks_kw",
                        F.when(F.col("sum_of_peaks_kw") > 0, F.col("top.kw") / F.col("sum_of_peaks_kw"))
                        .alias("coincidence"))
+
+
+def household_day_ahead_forecast(spark: SparkSession, data_dir: str, days: int = 28, lookback: int = 28) -> DataFrame:
+    """Every metered slot of the last ``days`` local dates beside what was forecast the evening before."""
+    latest = common.household(spark, data_dir).agg(F.max("datetime")).first()[0]
+    first = tfn.date_of(latest or 0) - dt.timedelta(days=days - 1)
+    slots = metered_slots(spark, data_dir, since=first - dt.timedelta(days=lookback))
+    return day_ahead_forecast(slots, first, lookback).select(
+        "id", "slot_start", F.col("kwh").alias("actual_kwh"), F.col("forecast").alias("forecast_kwh"))

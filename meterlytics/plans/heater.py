@@ -21,6 +21,7 @@ from meterlytics.operators import outliers
 from meterlytics.operators import profiles
 from meterlytics.operators import resample
 from meterlytics.operators import stats
+from meterlytics.operators import timers
 from meterlytics.operators import usage
 from meterlytics.operators.cohorts import drop_sparse_meters, keep_cohort, record_counts
 from meterlytics.operators.quantiles import approx_quantiles, exact_quantiles
@@ -166,6 +167,19 @@ def heater_minute_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.minute_profile(heater_refill(spark, data_dir))
 
 
+def heater_profile_by_timer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly refilled power on days with a timer in force and on days without.
+
+    Minutes are summed per heater, day and hour before timers are looked up.
+    """
+    hours = heater_refill(spark, data_dir).groupBy(
+        "id", tfn.local_date("minute_start").alias("day"), tfn.local_hour("minute_start").alias("hour")).agg(
+        F.count("*").alias("minutes"), F.sum("power").alias("total_w"))
+    return (timers.with_timed(hours, common.timer_links(spark, data_dir)).groupBy("timed", "hour")
+            .agg(F.sum("minutes").alias("minutes"), F.count_distinct("id").alias("heaters"),
+                 (F.sum("total_w") / F.sum("minutes")).alias("mean_w")))
+
+
 def heater_impute_nominal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filled minutes replaced by the heater's mean positive power of that local day."""
     grid = heater_refill(spark, data_dir)

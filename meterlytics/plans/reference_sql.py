@@ -461,6 +461,19 @@ SELECT hour(lt)::INT AS hour, minute(lt)::INT AS minute, avg(power) AS mean_powe
 FROM (SELECT *, {_LOCAL.format(c="minute_start")} AS lt FROM heater_grid) GROUP BY 1, 2
 """
 
+_TIMER_LIMIT = ("coalesce(CASE WHEN regexp_full_match(trim({c}, E' \\t\\n\\r'), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+                "THEN TRY_CAST(trim({c}, E' \\t\\n\\r') AS DATE) END, DATE '{open}')")
+
+HEATER_PROFILE_BY_TIMER_SQL = "WITH " + HEATER_REFILL_CTE + f""",
+links AS (
+  SELECT id, {_TIMER_LIMIT.format(c="valid_from", open="0001-01-01")} AS f,
+         {_TIMER_LIMIT.format(c="valid_to", open="9999-12-31")} AS l FROM timer_links)
+SELECT EXISTS (SELECT 1 FROM links t WHERE t.id = g.id AND g.day BETWEEN t.f AND t.l) AS timed,
+       hour::INT AS hour, count(*)::BIGINT AS minutes, count(DISTINCT id)::BIGINT AS heaters, avg(power) AS mean_w
+FROM (SELECT id, power, {_DAY.format(c="minute_start")} AS day, hour({_LOCAL.format(c="minute_start")}) AS hour
+      FROM heater_grid) g
+GROUP BY 1, 2"""
+
 HEATER_IMPUTE_NOMINAL_SQL = "WITH " + HEATER_REFILL_CTE + f""",
 keyed AS (SELECT *, {_DAY.format(c="minute_start")} AS d FROM heater_grid),
 nominal AS (SELECT id, d, avg(CASE WHEN power > 0 THEN power END) AS nominal FROM keyed GROUP BY 1, 2)
@@ -714,7 +727,28 @@ SELECT g.id, count(m)::BIGINT, avg(m), stddev_samp(m), min(m), quantile_cont(m,
        quantile_cont(m, 0.75), max(m)
 FROM (SELECT DISTINCT id FROM heater_grid) g LEFT JOIN runs USING (id) GROUP BY 1"""
 
+_RELEASED = {
+    "household_readings": ("id", "SELECT DISTINCT * FROM household_readings"),
+    "heater_readings": ("id", """SELECT * FROM (SELECT *, count(*) OVER (PARTITION BY id) AS records
+                                 FROM (SELECT DISTINCT * FROM heater_readings)) WHERE records >= 1440"""),
+    "appliance_readings": ("meter_id", "SELECT DISTINCT * FROM appliance_readings"),
+    "appliance_home_totals": ("customer_id", "SELECT DISTINCT * FROM appliance_home_totals"),
+    "appliance_meters": ("meter_id", "SELECT DISTINCT * FROM appliance_meters"),
+    "customer_records": ("customer_id", """SELECT DISTINCT * FROM customers WHERE customer_id IN (
+        SELECT id FROM r_household_readings UNION SELECT id FROM r_heater_readings
+        UNION SELECT customer_id FROM r_appliance_home_totals)"""),
+    "timer_links": ("id", "SELECT DISTINCT * FROM timer_links WHERE id IN (SELECT customer_id FROM r_customer_records)"),
+    "customer_meter_links": ("customer_id", """SELECT DISTINCT * FROM customer_meter_links
+        WHERE customer_id IN (SELECT customer_id FROM r_customer_records)"""),
+}
+DATA_SET_RELEASE_SQL = ("WITH " + CLEANED_CUSTOMERS_CTE + "".join(f", r_{n} AS ({q})" for n, (_, q) in _RELEASED.items())
+                        + " UNION ALL ".join(f"""
+SELECT '{n}' AS table_name, (SELECT count(*) FROM {n})::BIGINT AS rows_in, count(*)::BIGINT AS rows_out,
+       count(DISTINCT {key})::BIGINT AS ids FROM r_{n}""" for n, (key, _) in _RELEASED.items()))
+
 ALL = {
+    "data_set_release": DATA_SET_RELEASE_SQL,
+    "heater_profile_by_timer": HEATER_PROFILE_BY_TIMER_SQL,
     "normalized_customer_ids": NORMALIZED_CUSTOMER_IDS_SQL,
     "timer_link_membership_counts": TIMER_LINK_MEMBERSHIP_SQL,
     "readings_with_customer_info": READINGS_WITH_CUSTOMER_INFO_SQL,

@@ -176,9 +176,10 @@ def write_monthly(df: DataFrame, path: str, mode: str = "overwrite",
                   month_col: str = "month") -> None:
     """One output per local month: Parquet partitioned by ``month``.
 
-    Each task sorts its own rows by month and writes one file per month it
-    holds, so no month (however large) is funnelled through a single task;
-    a monthly selection then reads only its own folder.  ``mode='ignore'``
-    skips only a committed target.
+    Rows are rebalanced by month before the write.  Adaptive execution then
+    splits large months over several tasks and puts small ones together, so
+    each month has few files of even size and none goes through a single task.
+    A monthly selection reads only its own folder.  ``mode='ignore'`` skips
+    only a committed target.
     """
-    write_parquet(df.sortWithinPartitions(month_col), path, mode=mode, partition_by=[month_col])
+    write_parquet(df.hint("rebalance", F.col(month_col)), path, mode=mode, partition_by=[month_col])

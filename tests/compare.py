@@ -15,7 +15,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["household_readings", "heater_readings", "appliance_readings", "appliance_meters",
-          "customer_records", "timer_links", "census_sections"]
+          "customer_records", "timer_links", "census_sections", "appliance_home_totals", "customer_meter_links"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -6,9 +6,11 @@ import pytest
 
 from compare import compare, duck
 from meterlytics.plans import appliance, census, customers, demand, extracts, fleet, heater, household
-from meterlytics.plans import reference_sql, reports
+from meterlytics.plans import reference_sql, release, reports
 
 JOBS = {
+    "data_set_release": release.data_set_release,
+    "heater_profile_by_timer": heater.heater_profile_by_timer,
     "normalized_customer_ids": customers.normalized_customer_ids,
     "timer_link_membership_counts": customers.timer_link_membership_counts,
     "readings_with_customer_info": customers.readings_with_customer_info,
