@@ -4,12 +4,10 @@ Buckets are epoch-aligned [start, start + step) and labelled by their start
 in epoch seconds.  A meter's grid runs from its own first bucket to its own
 last one.
 
-Grids are built without a window over a meter's whole series: per-meter
-bounds (one row per meter) are cut into day chunks, the chunks are spread
-over the cluster, each chunk explodes into its buckets, and the observed
-bucket aggregates are joined back on (meter, bucket).  A meter holding a
-large share of the rows is therefore spread over many tasks, and no array
-is larger than one day of buckets.
+Grids are built without a window over a meter's whole series: observed
+buckets are spread over the cluster by meter and day, and each one expands
+up to the next.  A meter holding a large share of the rows is therefore
+spread over many tasks, and no array is larger than one day of buckets.
 """
 
 from __future__ import annotations
@@ -38,28 +36,32 @@ def bucket_aggregate(df: DataFrame, key: str, time: str, step, aggs: dict,
             .agg(*[c.alias(n) for n, c in aggs.items()]))
 
 
-def grid_from_bounds(bounds: DataFrame, key: str, first: str, last: str, step,
-                     bucket: str = "bucket") -> DataFrame:
-    """Every bucket from ``first`` to ``last`` (both bucket starts) per key."""
-    width = tfn.step_seconds(step)
-    chunk = CHUNK_SECONDS - CHUNK_SECONDS % width if width < CHUNK_SECONDS else width
-    c0 = F.col(first) - F.pmod(F.col(first), F.lit(chunk))
-    chunks = bounds.select(
-        key, first, last,
-        F.explode(F.sequence(c0, F.col(last), F.lit(chunk).cast("bigint"))).alias("_c"))
-    chunks = chunks.repartition(_parallelism(bounds), key, "_c")
-    lo = F.greatest(F.col("_c"), F.col(first))
-    hi = F.least(F.col("_c") + F.lit(chunk - width), F.col(last))
-    return chunks.select(key, F.explode(F.sequence(lo, hi, F.lit(width).cast("bigint"))).alias(bucket))
-
-
 def regular_grid(df: DataFrame, key: str, time: str, step, aggs: dict,
                  bucket: str = "bucket") -> DataFrame:
-    """Observed bucket aggregates on a gap-free grid; empty buckets get nulls."""
+    """Observed bucket aggregates on a gap-free grid; empty buckets get nulls.
+
+    Every meter gets a marker for each day from its first bucket to its last.
+    Observed buckets and markers are dealt out by meter and day, and each of
+    them then expands up to the next one, so grid rows are never shuffled.
+    """
+    width = tfn.step_seconds(step)
+    chunk = CHUNK_SECONDS - CHUNK_SECONDS % width if width < CHUNK_SECONDS else width
+    day = lambda c: (F.col(c) - F.pmod(F.col(c), F.lit(chunk))).cast("bigint")
     observed = bucket_aggregate(df, key, time, step, aggs, bucket)
     bounds = observed.groupBy(key).agg(F.min(bucket).alias("_first"), F.max(bucket).alias("_last"))
-    grid = grid_from_bounds(bounds, key, "_first", "_last", step, bucket)
-    return grid.join(observed, [key, bucket], "left")
+    markers = (bounds.select("*", F.explode(F.sequence(day("_first"), F.col("_last"), F.lit(chunk).cast("bigint"))).alias("_day"))
+               .select(key, "_day", F.greatest("_day", "_first").alias(bucket),
+                       F.least(F.col("_day") + chunk, F.col("_last") + width).alias("_end")))
+    rows = observed.withColumn("_day", day(bucket)).unionByName(markers, allowMissingColumns=True)
+
+    # The explicit number keeps adaptive execution from merging partitions that are small only until they expand.
+    in_day = Window.partitionBy(key, "_day").orderBy(bucket, F.asc_nulls_last("_end"))
+    until = F.coalesce(F.lead(bucket).over(in_day), F.first("_end").over(in_day))
+    rows = rows.repartition(_parallelism(df), key, "_day").withColumn("_until", until).where(F.col("_until") > F.col(bucket))
+    buckets = F.explode(F.sequence(F.col(bucket), F.col("_until") - width, F.lit(width).cast("bigint")))
+    return rows.withColumn("_bucket", buckets).select(
+        key, F.col("_bucket").alias(bucket),
+        *[F.when(F.col("_bucket") == F.col(bucket), F.col(name)).alias(name) for name in aggs])
 
 
 def resample_mean_fill(df: DataFrame, step, measures: Sequence[str], key: str = "id",
