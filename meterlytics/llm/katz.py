@@ -28,6 +28,8 @@ DISCOUNTED = 5
 #: Every worker knows the words with at least this share of all training tokens by a short number.  There can't be more
 #: than one over the share of them.  All other words go by their hash, and what is known of them stays in the buckets.
 SHARE = 1e-6
+#: Training tokens whose word pairs go to one bucket, beyond the first 256 buckets.
+BUCKET_TOKENS = 300_000
 #: Words of text packed at once.
 WORDS_AT_ONCE = 2_000_000
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -407,7 +409,7 @@ def finish(table: pa.Table, columns: list[str]) -> pa.Table:
 
 
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text: str = "text",
-                buckets: int = 256) -> DataFrame:
+                buckets: int | None = None) -> DataFrame:
     """One row per document: its id, n_tokens, n_known, train_tokens, base_score and score.
 
     The documents for which ``training`` is true teach the model.  Tokens are
@@ -419,8 +421,8 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text:
     Good-Turing leaves to them.
     ``base_score`` takes each token alone, with 0.1 added to its count.
 
-    A bucket's pairs must fit in a task: take a bucket for every few million
-    words.  Null texts count as empty, rows with the same id stay apart, and
+    A bucket's pairs must fit in a task, so without ``buckets`` their number
+    grows with the training tokens.  It doesn't change the scores.  Null texts count as empty, rows with the same id stay apart, and
     ids are integers or null.
     """
     spark = docs.sparkSession
@@ -429,6 +431,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text:
     taught = texts.where("training").select("text")
     words = stored(spark, count_words(taught), "words")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    buckets = buckets or max(256, total // BUCKET_TOKENS)
     learnt = taught.count()
     least = max(2, int(np.ceil(SHARE * total)))
     frequent = words.where(F.col("n") >= least).toArrow().combine_chunks()

@@ -83,17 +83,80 @@ def runs_of_lines(hashes: np.ndarray, words: np.ndarray, min_words: int) -> list
     return [(d - (1 << 64) if d >> 63 else d, i, j) for d, (i, j) in zip(digests, found)]
 
 
-def merged(blocks: list[dict]) -> list[tuple[int, int]]:
-    """Positions (first, last) of blocks in order, those that meet or overlap as one."""
-    made = []
-    for b in sorted(blocks, key=lambda b: b["from"]):
-        if made and b["from"] <= made[-1][0] + 1:
-            made[-1] = (max(made[-1][0], b["until"]), made[-1][1], max(made[-1][2], b["last"]))
+def common_blocks(later: dict[int, tuple[int, int]], earlier: dict[int, int], min_words: int) -> set[int]:
+    """Lines of a document in blocks of ``min_words`` words or more that an earlier one has too.
+
+    ``later`` gives hash and words of lines by their place, ``earlier`` hashes
+    only.  Both are aligned with a patience diff, common blocks are taken out of
+    the later document, and what it has left is aligned again.
+    """
+    gone: set[int] = set()
+    there = sorted(earlier)
+    while True:
+        left = [n for n in sorted(later) if n not in gone]
+        matches = patience_diff([later[n][0] for n in left], [earlier[n] for n in there])
+        blocks: list[list[int]] = []
+        place = (-2, -2)
+        for i, j in matches:
+            if (left[i] - 1, there[j] - 1) != place:
+                blocks.append([])
+            blocks[-1].append(left[i])
+            place = (left[i], there[j])
+        found = {n for b in blocks if sum(later[n][1] for n in b) >= min_words for n in b}
+        if not found:
+            return gone
+        gone |= found
+
+
+def aligned(runs: list[dict], min_words: int) -> list[tuple[int, int]]:
+    """Positions (first, last) of the passages that a document shares with its earlier partners.
+
+    ``runs`` are those that led to partners.  Each partner is aligned on its
+    own, by the lines that the runs name.  A run between repeated lines that no
+    diff can tell apart is then aligned with its own place in the partner.
+    """
+    partners: dict[tuple, list[dict]] = {}
+    for run in runs:
+        partners.setdefault(tuple(run["origin"]["doc"].values()), []).append(run)
+    at, gone = {}, set()
+    for shared in partners.values():
+        later, earlier = {}, {}
+        for run in shared:
+            for k, line in enumerate(run["lines"]):
+                later[run["from"] + k] = (line["hash"], line["words"])
+                earlier[run["origin"]["from"] + k] = line["hash"]
+                at[run["from"] + k] = line["at"]
+        gone |= common_blocks(later, earlier, min_words)
+        for run in shared:
+            places = range(run["from"], run["from"] + len(run["lines"]))
+            if not gone.issuperset(places):
+                start = run["origin"]["from"] - run["from"]
+                gone |= common_blocks({n: later[n] for n in places}, {n + start: later[n][0] for n in places}, min_words)
+    made: list[list[int]] = []
+    for n in sorted(gone):
+        if made and n == made[-1][0] + 1:
+            made[-1][::2] = n, at[n]
         else:
-            made.append((b["until"], b["first"], b["last"]))
+            made.append([n, at[n], at[n]])
     return [(first, last) for _, first, last in made]
 
 
+def matched(rows: DataFrame, found: DataFrame, most: int = 10_000) -> DataFrame:
+    """``rows`` joined with ``found``, which has one row per hash and how often it occurs, ``n``.
+
+    Rows of a hash with more than ``most`` of them are dealt out to several
+    tasks.  ``most`` grows with the table, so the broadcast list of such hashes
+    has 10,000 entries at most.
+    """
+    total = found.agg(F.sum("n")).first()[0] or 0
+    most = max(most, total // 10_000)
+    hot = found.where(F.col("n") > most).select("hash", F.ceil(F.col("n") / most).cast("int").alias("__parts"))
+    dealt = rows.join(F.broadcast(hot), "hash", "left").withColumn(
+        "__part", F.when(F.col("__parts").isNull(), 0).otherwise(F.pmod(F.xxhash64("doc"), "__parts"))).drop("__parts")
+    parts = F.when(F.col("n") > most, F.sequence(F.lit(0), F.ceil(F.col("n") / most) - 1)).otherwise(F.array(F.lit(0).cast("bigint")))
+    return dealt.join(found.withColumn("__part", F.explode(parts)).drop("n"), ["hash", "__part"]).drop("__part")
+
+
 def shared_blocks(docs: DataFrame, id_col: str, text: str, min_words: int) -> DataFrame:
     """(doc, blocks): line positions of the passages that each document shares with an earlier one."""
     spark = docs.sparkSession
@@ -103,41 +166,47 @@ def shared_blocks(docs: DataFrame, id_col: str, text: str, min_words: int) -> Da
     lines = (docs.select(key.alias("doc"), F.posexplode(numbered).alias("n", "x"))
              .select("doc", "n", F.col("x.at").alias("at"), F.xxhash64("x.line").alias("hash"),
                      word_count(F.col("x.line")).alias("words")))
-    repeated = lines.groupBy("hash").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where("a < b").select("hash")
-    shared = lines.join(repeated, "hash").distinct()
+    repeated = stored(spark, lines.groupBy("hash").agg(F.min("doc").alias("a"), F.max("doc").alias("b"), F.count("*").alias("n"))
+                      .where("a < b").select("hash", "n"), "repeated_lines")
+    shared = matched(lines.withColumnRenamed("n", "place"), repeated).withColumnRenamed("place", "n").distinct()
 
     stretch = F.col("n") - F.row_number().over(Window.partitionBy("doc").orderBy("n"))
     stretches = (shared.withColumn("stretch", stretch).groupBy("doc", "stretch").agg(
         F.sort_array(F.collect_list(F.struct("n", "at", "hash", "words"))).alias("lines"), F.sum("words").alias("words"))
         .where(F.col("words") >= min_words).select("doc", "lines"))
     whole, place = T.LongType(), T.IntegerType()
-    run = T.StructType([T.StructField("hash", whole), *[T.StructField(c, place) for c in ("from", "until", "first", "last")]])
+    line = T.StructType([T.StructField("hash", whole), T.StructField("words", place), T.StructField("at", place)])
+    run = T.StructType([T.StructField("hash", whole), T.StructField("from", place), T.StructField("lines", T.ArrayType(line))])
 
     def cut():
         def runs(stretch):
             n, at, hashes, words = (x.to_numpy() for x in stretch.values.flatten())
-            return [(h, n[i], n[j], at[i], at[j]) for h, i, j in runs_of_lines(hashes, words, min_words)]
+            found = list(zip(hashes.tolist(), words.tolist(), at.tolist()))
+            return [(h, n[i], found[i:j + 1]) for h, i, j in runs_of_lines(hashes, words, min_words)]
         return lambda all_lines: [[runs(x) for x in all_lines]]
 
     runs = with_computed(stretches, [F.col("lines")], T.StructType([T.StructField("runs", T.ArrayType(run))]), cut)
     runs = stored(spark, runs.select("doc", F.inline("runs")), "runs_of_lines")
-    origins = (runs.groupBy("hash").agg(F.min("doc").alias("origin"), F.max("doc").alias("b"))
-               .where("origin < b").select("hash", "origin"))
-    found = (runs.join(origins, "hash").where("origin < doc").groupBy("doc")
-             .agg(F.collect_list(F.struct("from", "until", "first", "last")).alias("found")))
+    origins = stored(spark, runs.groupBy("hash").agg(
+        F.min(F.struct("doc", "from")).alias("origin"), F.max("doc").alias("b"), F.count("*").alias("n"))
+        .where("origin.doc < b").select("hash", "origin", "n"), "first_runs")
+    found = (matched(runs, origins).where("origin.doc < doc").groupBy("doc")
+             .agg(F.collect_list(F.struct("origin", "from", "lines")).alias("found")))
     block = T.StructType([T.StructField("first", place), T.StructField("last", place)])
     return with_computed(found, [F.col("found")], T.StructType([T.StructField("blocks", T.ArrayType(block))]),
-                         lambda: lambda x: [[merged(b) for b in x.to_pylist()]]).select("doc", "blocks")
+                         lambda: lambda x: [[aligned(b.as_py(), min_words) for b in x]]).select("doc", "blocks")
 
 
 def without_shared_passages(docs: DataFrame, id_col: str = "doc_id", text: str = "text", min_words: int = 25) -> DataFrame:
     """``docs`` without the passages that an earlier document has too, and with ``n_lines`` and ``removed_lines``.
 
     Earlier means a smaller id.  A passage is a run of neighbouring lines with
-    ``min_words`` words or more in all.  Each document's shortest such runs are
-    looked up by their hash among those of all others, so every passage is
-    found, however many documents have it, in whatever order or how often, and
-    no two documents are compared.  The first document to have a passage keeps it.
+    ``min_words`` words or more in all.  The hash of each of a document's
+    shortest such runs leads to the first document that has it.  The document
+    is aligned with these partners, and blocks that both have are deleted from
+    the later one.  So every passage is found, however many documents have it,
+    in whatever order or how often, and no others are compared.  The first
+    document to have a passage keeps it.
 
     White space around a line and empty lines don't matter.  Rows with the same
     id and text are one document, of which each row stays.  Null texts stay

@@ -27,8 +27,8 @@ RESULT = T.StructType([
 @dataclass(frozen=True)
 class Rules:
     """Largest shares of a text's word characters that may lie in repeated lines and in repeated n-grams."""
-    dup_lines: float = 0.20
-    dup_ngrams: dict[int, float] = field(default_factory=lambda: {5: 0.30, 7: 0.25, 10: 0.20})
+    dup_lines: float = 0.15
+    dup_ngrams: dict[int, float] = field(default_factory=lambda: {5: 0.15, 7: 0.15, 10: 0.15})
     min_words: int = 50
     max_repeat_percent: int = 50
 
@@ -103,7 +103,9 @@ def with_quality(docs: DataFrame, text: str = "text", rules: Rules = Rules()) ->
     A text is kept if it has enough words and few repeated three-word
     windows, and if the characters inside repeated lines and inside repeated
     n-grams of every length stay within ``rules``.  Later occurrences count as
-    repeated, first ones don't.  Columns with the results' names are replaced.
+    repeated, first ones don't.  Null and empty texts have no words, so they
+    fail; very long ones are measured whole.  Columns with the results' names
+    are replaced.
     """
     def prepare():
         return lambda texts: list(zip(*[measure(x, rules) for x in texts.to_pylist()]))

@@ -106,8 +106,8 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> Dat
     docs = read_table(spark, data_dir, "documents").select(
         "doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32"),
         F.lit("key").alias("law"))
-    docs = with_shard(docs, even_tree(shards), ["doc_id"])
+    docs = with_shard(docs, even_tree(shards, shards), ["doc_id"])
     docs = with_slot(docs, ["doc_id", "text_crc32", "size"])
-    docs = with_shard(docs, even_tree(shards + 1), ["doc_id"], prefix="grown_")
+    docs = with_shard(docs, even_tree(shards + 1, shards), ["doc_id"], prefix="grown_")
     return docs.select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard",
                        "region", "rack")

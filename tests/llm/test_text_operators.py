@@ -70,8 +70,9 @@ def test_quality_counts_and_verdicts(docs, spark):
     rng = random.Random(3)
     fresh = [" ".join(f"w{rng.random()}" for _ in range(12)) for _ in range(20)]
     cases = [("\n".join(fresh), True), ("\n".join(fresh + fresh[:1]), True), ("\n".join(fresh[:12] + fresh[:6]), False)]
+    cases += [("\n".join(fresh + fresh[:4]), False)]
     made = quality.with_quality(spark.createDataFrame(cases, "text string, expected boolean")).collect()
-    assert all(r.kept == r.expected for r in made)
+    assert all(r.kept == r.expected for r in made) and not made[-1].base_failed
 
 
 def test_passages_go_from_later_documents_only(spark):
@@ -116,6 +117,33 @@ def test_repeated_and_swapped_passages_go(spark):
     assert without_passages(spark, a + b, a + a, b + a, [*b, "", *a, "own line"]) == [a + b, [], [], ["own line"]]
 
 
+def test_deleted_lines_are_those_of_earlier_passages(spark):
+    rng = random.Random(10)
+    pool = [" ".join(f"p{i}x{k}" for k in range(rng.choice((3, 9, 14)))) for i in range(14)]
+    made = []
+    for i in range(90):
+        lines = rng.choices(pool, k=rng.randint(0, 9))
+        lines[3:3] = [f"own line of {i}", ""] if i % 3 else []
+        made.append(lines)
+    made += [None, ["w " * 200_000], ["w " * 200_000, "own"]]
+    rows = [(i, None if x is None else "\n".join(x), "clash") for i, x in enumerate(made)]
+    found = linededup.without_shared_passages(spark.createDataFrame(rows, "doc_id int, text string, n_lines string")).collect()
+    text = {r.doc_id: r.text for r in found}
+    earlier = set()
+    for i, lines in enumerate(made):
+        if lines is None:
+            assert text[i] is None
+            continue
+        places = [k for k, x in enumerate(lines) if x.strip()]
+        runs = [(tuple(lines[k].strip() for k in places[a:b]), places[a], places[b - 1])
+                for a in range(len(places)) for b in range(a + 1, len(places) + 1)]
+        gone = {k for run, first, last in runs if run in earlier and sum(len(x.split()) for x in run) >= 25
+                for k in range(first, last + 1)}
+        assert text[i] == "\n".join(x for k, x in enumerate(lines) if k not in gone), i
+        earlier |= {run for run, _, _ in runs}
+    assert linededup.without_shared_passages(spark.createDataFrame([], "doc_id int, text string")).count() == 0
+
+
 def test_patience_diff_keeps_order_around_moved_lines():
     assert linededup.patience_diff(list("abxcd"), list("abcyd")) == [(0, 0), (1, 1), (3, 2), (4, 4)]
     assert linededup.patience_diff([], [1]) == []
@@ -150,6 +178,27 @@ def test_language_of_unseen_words_comes_from_their_letters(spark):
     assert all(r.lang_pred == r.lang and 0 <= r.score <= 1 for r in found)
 
 
+def test_long_words_teach_all_their_letter_groups(spark):
+    word = "".join(random.Random(8).choices("abcde", k=3000))
+    model = language.train(spark.createDataFrame([(f"{word} {word}", "xx"), ("other", "yy")], "text string, lang string"))
+    counts = Counter(f" {word} "[i:i + n] for n in range(1, 5) for i in range(3003 - n))
+    once, most = (model.logs[model.rows[max(counts, key=lambda g: (sign * counts[g], g))]][0] for sign in (-1, 1))
+    assert set(counts) <= set(model.rows) and "\n" + word in model.rows
+    assert math.exp(most - once) == pytest.approx((2 * max(counts.values()) + 0.1) / (2 * min(counts.values()) + 0.1), rel=1e-3)
+    language.train(spark.createDataFrame([("ab" * 500_000, "xx"), (None, "yy")], "text string, lang string"))
+    assert language.train(spark.createDataFrame([], "text string, lang string")).languages == []
+
+
+def test_languages_not_learnt_are_not_covered_at_any_length(spark):
+    rng = random.Random(9)
+    make = lambda letters, n: " ".join("".join(rng.choices(letters, k=5)) for _ in range(n))
+    model = language.train(spark.createDataFrame([(make("abcdef", 300), "xx"), (make("efghij", 300), "yy")],
+                                                 "text string, lang string"))
+    asked = [(make("абвгд", n), False) for n in (3, 30, 3000)] + [(make("abcdef", n), True) for n in (3, 30, 3000)]
+    found = language.with_language(spark.createDataFrame(asked, "text string, learnt boolean"), model).collect()
+    assert all((r.covered > 0.75) == r.learnt for r in found)
+
+
 def test_katz_probabilities_add_up_and_base_scores_are_exact(docs, spark):
     taught = ["a b c a b", "b c b a", "a c", None, "d a b"]
     vocabulary = ["a", "b", "c", "d", "never"]
