@@ -16,9 +16,9 @@ from meterlytics.sources.tables import read_table
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language is found with a probability of one half or more."""
+    """Documents in a language that the model has learnt, whatever their length."""
     found = language.with_language(docs, language.train(docs))
-    return found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= 0.5)).select(docs.columns)
+    return found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("covered") >= 0.75)).select(docs.columns)
 
 
 def delete_shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
