@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterlytics import schemas
 from meterlytics.functions import time as tfn
 from meterlytics.functions.values import at_most, nan_to_null, present
-from meterlytics.operators import gaps
 from meterlytics.operators.contracts import _over
 
 
@@ -134,34 +133,47 @@ def stream_contract_alerts(spark: SparkSession, source_dir: str, attrs: DataFram
 
 _GAP_SCHEMA = "id BIGINT, prev_datetime BIGINT, datetime BIGINT, gap_s BIGINT, batch_id INT"
 _RANGE_SCHEMA = "id BIGINT, lo BIGINT, hi BIGINT, batch_id INT"
-_INSTANT_SCHEMA = "id BIGINT, datetime BIGINT, batch_id INT"
+_INSTANT_SCHEMA = "id BIGINT, datetime BIGINT, batch_id INT, day INT"
+_DAY_SCHEMA = "id BIGINT, day INT, first BIGINT, last BIGINT, batch_id INT"
+
+
+def instants_of_days(spark: SparkSession, instants_dir: str, days: list[int]) -> DataFrame:
+    """Stored heater instants of some days since 1970; files of other days aren't read."""
+    return spark.read.schema(_INSTANT_SCHEMA).parquet(instants_dir).where(F.col("day").isin(days))
 
 
 def _gap_revision_writer(spark: SparkSession, state_dir: str, longer_than: int):
-    instants_dir = os.path.join(state_dir, "instants")
-    alerts_dir = os.path.join(state_dir, "alerts")
-    ranges_dir = os.path.join(state_dir, "ranges")
+    instants_dir, days_dir, alerts_dir, ranges_dir = (
+        os.path.join(state_dir, name) for name in ("instants", "days", "alerts", "ranges"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         part = f"batch_id={batch_id}"
-        new = batch.select("id", "datetime").distinct()
-        new.write.mode("overwrite").parquet(os.path.join(instants_dir, part))
-        stored = spark.read.schema(_INSTANT_SCHEMA).parquet(instants_dir)
-        span = new.groupBy("id").agg(F.min("datetime").alias("_lo"), F.max("datetime").alias("_hi"))
-        older = stored.where(F.col("batch_id") != F.lit(batch_id)).join(span, "id")
-        around = older.groupBy("id").agg(
-            F.max(F.when(F.col("datetime") < F.col("_lo"), F.col("datetime"))).alias("_pred"),
-            F.min(F.when(F.col("datetime") > F.col("_hi"), F.col("datetime"))).alias("_succ"))
-        revised = (span.join(around, "id", "left")
-                   .select("id", F.coalesce("_pred", "_lo").alias("lo"),
-                           F.coalesce("_succ", "_hi").alias("hi")))
-        revised.write.mode("overwrite").parquet(os.path.join(ranges_dir, part))
+        day = F.floor(F.col("datetime") / tfn.DAY).cast("int")
+        new = batch.select("id", "datetime", day.alias("day")).distinct()
+        new.repartition("day").write.mode("overwrite").partitionBy("day").parquet(os.path.join(instants_dir, part))
+        stored = spark.read.schema(_INSTANT_SCHEMA).parquet(instants_dir).where(F.col("batch_id") == batch_id)
+        (stored.groupBy("id", "day").agg(F.min("datetime").alias("first"), F.max("datetime").alias("last"))
+         .write.mode("overwrite").parquet(os.path.join(days_dir, part)))
+
+        summaries = spark.read.schema(_DAY_SCHEMA).parquet(days_dir)
+        touched = summaries.where(F.col("batch_id") == batch_id).select("id", "day")
+        in_order = Window.partitionBy("id").orderBy("day")
+        (summaries.join(touched.select("id").distinct(), "id", "left_semi")
+         .groupBy("id", "day").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+         .select("id", "day", F.coalesce(F.lag("last").over(in_order), "first").alias("lo"),
+                 F.coalesce(F.lead("first").over(in_order), "last").alias("hi"))
+         .join(touched, ["id", "day"], "left_semi")
+         .write.mode("overwrite").parquet(os.path.join(ranges_dir, part)))
+
         ranges = spark.read.parquet(os.path.join(ranges_dir, part))
-        inside = (stored.select("id", "datetime").join(ranges, "id")
-                  .where((F.col("datetime") >= F.col("lo")) & (F.col("datetime") <= F.col("hi")))
-                  .select("id", "datetime"))
-        gaps.find_gaps(inside, longer_than).write.mode("overwrite").parquet(
-            os.path.join(alerts_dir, part))
+        days = [r.day for r in ranges.select("day").distinct().collect()]
+        inside = (instants_of_days(spark, instants_dir, days).join(ranges, ["id", "day"], "left_semi")
+                  .select("id", "day", "datetime")
+                  .unionByName(ranges.select("id", "day", F.explode(F.array("lo", "hi")).alias("datetime"))))
+        before = F.lag("datetime").over(Window.partitionBy("id", "day").orderBy("datetime"))
+        (inside.withColumn("prev_datetime", before).withColumn("gap_s", F.col("datetime") - F.col("prev_datetime"))
+         .where(F.col("gap_s") > longer_than).select("id", "prev_datetime", "datetime", "gap_s").distinct()
+         .write.mode("overwrite").parquet(os.path.join(alerts_dir, part)))
     return write
 
 
@@ -170,12 +182,13 @@ def stream_heater_gap_alerts(spark: SparkSession, source_dir: str, state_dir: st
                              available_now: bool = True) -> StreamingQuery:
     """Report heater gaps longer than ``longer_than`` from landing reading files.
 
-    Each micro-batch stores its distinct (heater, instant) pairs, then, per
-    heater it touched, recomputes the gaps only between the stored instant
-    just before its earliest new instant and the one just after its latest
-    (its revision range), and writes those gaps with the range.  A late
-    reading therefore revises exactly the gaps around it.  A replayed batch
-    overwrites its own folders, so results stay exactly-once.
+    Each micro-batch stores its distinct (heater, instant) pairs by day, with
+    the first and last instant of each heater's day.  For every heater and day
+    it touched, it then recomputes the gaps from the last instant before that
+    day to the first one after it (its revision range), and writes those gaps
+    with the range.  A late reading therefore revises exactly the gaps around
+    it, and a batch reads the instants of the days it touches only.  A replayed
+    batch overwrites its own folders, so results stay exactly-once.
     """
     stream = reading_stream(spark, source_dir, fmt, schema=schemas.HEATER_READINGS)
     writer = (stream.writeStream.foreachBatch(_gap_revision_writer(spark, state_dir, longer_than))

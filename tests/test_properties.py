@@ -186,6 +186,11 @@ def test_streaming_gap_alerts_revise_split_gaps(spark, tmp_path):
     second = sorted((r.id, r.prev_datetime, r.datetime)
                     for r in stream_jobs.read_heater_gap_alerts(spark, parts).collect())
     assert second == [(1, 0, 5000), (1, 5000, 10000), (1, 10000, 20000), (2, 100, 9000)]
+    # Only the folders of the days asked for are read.
+    one_day = stream_jobs.instants_of_days(spark, parts + "/instants", [0])
+    plan = one_day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "day#" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
 
 
 def test_streaming_ingest_each_file_once(spark, tmp_path):
