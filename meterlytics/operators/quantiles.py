@@ -15,7 +15,7 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from meterlytics.functions.values import present
@@ -89,9 +89,9 @@ def ranked_quantiles(df: DataFrame, value: str, qs: Sequence[float], where: Colu
 
     1. Rows collapse to per-value counts (partial aggregation), which are
        stored in the work folder, so the readings are scanned once.
-    2. A sketch of the distinct values gives ``buckets`` - 1 split points
-       (bounded numbers, the only thing read by the driver), and each value
-       gets its bucket by binary search over them.
+    2. A sketch of the distinct values, taken while they are written, gives
+       ``buckets`` - 1 split points (bounded numbers, the only thing read by
+       the driver), and each value gets its bucket by binary search over them.
     3. Bucket totals (one row per bucket) give each bucket the number of
        rows before it; a running count within each bucket gives every value
        its range of ranks.
@@ -104,11 +104,12 @@ def ranked_quantiles(df: DataFrame, value: str, qs: Sequence[float], where: Colu
 
     spark = df.sparkSession
     path = os.path.join(work_dir(spark, "value_counts"), "counts")
-    value_counts(df, value, where=where).write.parquet(path)
+    probs = F.array(*[F.lit(i / buckets) for i in range(1, buckets)])
+    written = Observation()
+    value_counts(df, value, where=where).observe(
+        written, F.percentile_approx("_v", probs, F.lit(accuracy)).alias("points")).write.parquet(path)
     vc = spark.read.parquet(path)
-    probs = [i / buckets for i in range(1, buckets)]
-    points = vc.agg(F.percentile_approx("_v", F.array(*[F.lit(p) for p in probs]), F.lit(accuracy))).first()[0]
-    splits = sorted(set(points or []))
+    splits = sorted(set(written.get.get("points") or []))
     if splits:
         edges = [float("-inf")] + splits + [float("inf")]
         binned = Bucketizer(splits=edges, inputCol="_v", outputCol="_b").transform(vc)
