@@ -727,6 +727,43 @@ SELECT g.id, count(m)::BIGINT, avg(m), stddev_samp(m), min(m), quantile_cont(m,
        quantile_cont(m, 0.75), max(m)
 FROM (SELECT DISTINCT id FROM heater_grid) g LEFT JOIN runs USING (id) GROUP BY 1"""
 
+DEPARTMENT_COINCIDENT_PEAK_SQL = "WITH " + CLEANED_CUSTOMERS_CTE + ", " + HOUSEHOLD_REFILL_CTE + f""",
+demand AS (
+  SELECT g.id, g.slot_start, g.value * 4 AS kw, a.department,
+         strftime({_LOCAL.format(c="g.slot_start")}, '%Y-%m') AS month
+  FROM house_grid g LEFT JOIN attrs a ON a.customer_id = g.id WHERE NOT g.reconstructed),
+together AS (
+  SELECT *, row_number() OVER (PARTITION BY department, month ORDER BY kw DESC, slot_start DESC) AS place
+  FROM (SELECT department, month, slot_start, sum(kw) AS kw FROM demand GROUP BY ALL)),
+alone AS (
+  SELECT department, month, count(*) AS meters, sum(kw) AS kw
+  FROM (SELECT department, month, id, max(kw) AS kw FROM demand GROUP BY ALL) GROUP BY ALL)
+SELECT a.department, a.month, a.meters::BIGINT AS meters, t.kw AS coincident_kw, t.slot_start AS peak_slot,
+       a.kw AS sum_of_peaks_kw, CASE WHEN a.kw > 0 THEN t.kw / a.kw END AS coincidence
+FROM alone a JOIN together t ON a.department IS NOT DISTINCT FROM t.department AND a.month = t.month AND t.place = 1"""
+
+_METERED_HOURS = "WITH appliance_hours AS (" + APPLIANCE_HOURLY_MEANS_SQL + f"""),
+home_hours AS (
+  SELECT customer_id, {_bucket("datetime", 3600)} AS hour_start, avg(aenergy) * 4 AS total_w
+  FROM appliance_home_totals WHERE {_PRESENT.format(c="aenergy")} GROUP BY ALL),
+metered AS (
+  SELECT l.customer_id, l.meter_id, a.hour_start, hour({_LOCAL.format(c="a.hour_start")})::INT AS hour, a.apower, h.total_w
+  FROM appliance_hours a JOIN (SELECT DISTINCT * FROM customer_meter_links) l USING (meter_id)
+  JOIN home_hours h ON h.customer_id = l.customer_id AND h.hour_start = a.hour_start)
+"""
+
+APPLIANCE_SHARE_OF_TOTAL_SQL = _METERED_HOURS + """
+SELECT meter_id, hour, customer_id, count(*)::BIGINT AS hours, avg(apower) AS appliance_w, avg(total_w) AS total_w,
+       CASE WHEN avg(total_w) > 0 THEN avg(apower) * 100 / avg(total_w) END AS share_pct
+FROM metered GROUP BY ALL"""
+
+HOME_TOTAL_BESIDE_APPLIANCES_SQL = _METERED_HOURS + """
+SELECT customer_id, hour, count(*)::BIGINT AS hours, avg(total_w) AS total_w, avg(appliances_w) AS appliances_w,
+       avg(total_w) - avg(appliances_w) AS unmetered_w
+FROM (SELECT customer_id, hour_start, hour, any_value(total_w) AS total_w, sum(apower) AS appliances_w
+      FROM metered GROUP BY customer_id, hour_start, hour)
+GROUP BY customer_id, hour"""
+
 _RELEASED = {
     "household_readings": ("id", "SELECT DISTINCT * FROM household_readings"),
     "heater_readings": ("id", """SELECT * FROM (SELECT *, count(*) OVER (PARTITION BY id) AS records
@@ -747,6 +784,9 @@ SELECT '{n}' AS table_name, (SELECT count(*) FROM {n})::BIGINT AS rows_in, count
        count(DISTINCT {key})::BIGINT AS ids FROM r_{n}""" for n, (key, _) in _RELEASED.items()))
 
 ALL = {
+    "department_coincident_peak": DEPARTMENT_COINCIDENT_PEAK_SQL,
+    "appliance_share_of_total": APPLIANCE_SHARE_OF_TOTAL_SQL,
+    "home_total_beside_appliances": HOME_TOTAL_BESIDE_APPLIANCES_SQL,
     "data_set_release": DATA_SET_RELEASE_SQL,
     "heater_profile_by_timer": HEATER_PROFILE_BY_TIMER_SQL,
     "normalized_customer_ids": NORMALIZED_CUSTOMER_IDS_SQL,

@@ -5,10 +5,13 @@ import os
 import pytest
 
 from compare import compare, duck
-from meterlytics.plans import appliance, census, customers, demand, extracts, fleet, heater, household
+from meterlytics.plans import appliance, census, customers, demand, extracts, fleet, heater, homes, household
 from meterlytics.plans import reference_sql, release, reports
 
 JOBS = {
+    "department_coincident_peak": demand.department_coincident_peak,
+    "appliance_share_of_total": homes.appliance_share_of_total,
+    "home_total_beside_appliances": homes.home_total_beside_appliances,
     "data_set_release": release.data_set_release,
     "heater_profile_by_timer": heater.heater_profile_by_timer,
     "normalized_customer_ids": customers.normalized_customer_ids,
