@@ -240,6 +240,12 @@ def test_rare_words_keep_their_own_pairs(spark, monkeypatch, share):
         assert r.score == pytest.approx(sum(math.log10(probability(*p)) for p in zip(["\n", *words], words)))
 
 
+def test_the_number_of_buckets_changes_no_score(docs):
+    few, many = ({(r.doc_id, r.n_tokens): r.score for r in katz.score_texts(docs, docs["doc_id"] % 3 > 0, buckets=n).collect()}
+                 for n in (4, 64))
+    assert few.keys() == many.keys() and all(many[k] == pytest.approx(v) for k, v in few.items())
+
+
 def test_backoff_weights_normalise_every_context():
     v = katz.Vocabulary(np.array([3, 9], np.uint64), np.array([4, 3]), 2, 1, 1, 4, 1)
     assert v.low().sum() == pytest.approx(1)
