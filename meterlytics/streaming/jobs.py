@@ -133,13 +133,17 @@ def stream_contract_alerts(spark: SparkSession, source_dir: str, attrs: DataFram
 
 _GAP_SCHEMA = "id BIGINT, prev_datetime BIGINT, datetime BIGINT, gap_s BIGINT, batch_id INT"
 _RANGE_SCHEMA = "id BIGINT, lo BIGINT, hi BIGINT, batch_id INT"
-_INSTANT_SCHEMA = "id BIGINT, datetime BIGINT, batch_id INT, day INT"
+#: Days whose instants share a folder, so a long history has few of them.
+_FOLDER_DAYS = 30
+_INSTANT_SCHEMA = "id BIGINT, datetime BIGINT, day INT, batch_id INT, days_from INT"
 _DAY_SCHEMA = "id BIGINT, day INT, first BIGINT, last BIGINT, batch_id INT"
 
 
 def instants_of_days(spark: SparkSession, instants_dir: str, days: list[int]) -> DataFrame:
-    """Stored heater instants of some days since 1970; files of other days aren't read."""
-    return spark.read.schema(_INSTANT_SCHEMA).parquet(instants_dir).where(F.col("day").isin(days))
+    """Stored heater instants of some days since 1970; folders without any of these days aren't read."""
+    folders = sorted({d - d % _FOLDER_DAYS for d in days})
+    return spark.read.schema(_INSTANT_SCHEMA).parquet(instants_dir).where(
+        F.col("days_from").isin(folders) & F.col("day").isin(days))
 
 
 def _gap_revision_writer(spark: SparkSession, state_dir: str, longer_than: int):
@@ -150,7 +154,8 @@ def _gap_revision_writer(spark: SparkSession, state_dir: str, longer_than: int):
         part = f"batch_id={batch_id}"
         day = F.floor(F.col("datetime") / tfn.DAY).cast("int")
         new = batch.select("id", "datetime", day.alias("day")).distinct()
-        new.repartition("day").write.mode("overwrite").partitionBy("day").parquet(os.path.join(instants_dir, part))
+        new = new.withColumn("days_from", F.col("day") - F.pmod("day", F.lit(_FOLDER_DAYS)))
+        new.write.mode("overwrite").partitionBy("days_from").parquet(os.path.join(instants_dir, part))
         stored = spark.read.schema(_INSTANT_SCHEMA).parquet(instants_dir).where(F.col("batch_id") == batch_id)
         (stored.groupBy("id", "day").agg(F.min("datetime").alias("first"), F.max("datetime").alias("last"))
          .write.mode("overwrite").parquet(os.path.join(days_dir, part)))
@@ -182,12 +187,12 @@ def stream_heater_gap_alerts(spark: SparkSession, source_dir: str, state_dir: st
                              available_now: bool = True) -> StreamingQuery:
     """Report heater gaps longer than ``longer_than`` from landing reading files.
 
-    Each micro-batch stores its distinct (heater, instant) pairs by day, with
+    Each micro-batch stores its distinct (heater, instant) pairs by date, with
     the first and last instant of each heater's day.  For every heater and day
     it touched, it then recomputes the gaps from the last instant before that
     day to the first one after it (its revision range), and writes those gaps
     with the range.  A late reading therefore revises exactly the gaps around
-    it, and a batch reads the instants of the days it touches only.  A replayed
+    it, and a batch reads only folders with days that it touches.  A replayed
     batch overwrites its own folders, so results stay exactly-once.
     """
     stream = reading_stream(spark, source_dir, fmt, schema=schemas.HEATER_READINGS)
@@ -197,11 +202,11 @@ def stream_heater_gap_alerts(spark: SparkSession, source_dir: str, state_dir: st
 
 
 def read_heater_gap_alerts(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Current gap alerts: every stored gap not inside a later batch's revision range."""
+    """Current gap alerts: every stored gap that no later batch's revision range reaches into."""
     alerts = spark.read.schema(_GAP_SCHEMA).parquet(os.path.join(state_dir, "alerts"))
     ranges = spark.read.schema(_RANGE_SCHEMA).parquet(os.path.join(state_dir, "ranges")).select(
         F.col("id").alias("_rid"), "lo", "hi", F.col("batch_id").alias("_rb"))
     superseded = ((F.col("id") == F.col("_rid")) & (F.col("_rb") > F.col("batch_id"))
-                  & (F.col("lo") <= F.col("prev_datetime")) & (F.col("datetime") <= F.col("hi")))
+                  & (F.col("lo") < F.col("datetime")) & (F.col("prev_datetime") < F.col("hi")))
     return alerts.join(ranges, superseded, "left_anti").select(
         "id", "prev_datetime", "datetime", "gap_s")

@@ -189,7 +189,7 @@ def test_streaming_gap_alerts_revise_split_gaps(spark, tmp_path):
     # Only the folders of the days asked for are read.
     one_day = stream_jobs.instants_of_days(spark, parts + "/instants", [0])
     plan = one_day._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [" in plan and "day#" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert "PartitionFilters: [" in plan and "days_from#" in plan.split("PartitionFilters: [")[1].split("]")[0]
 
 
 
