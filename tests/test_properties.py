@@ -186,6 +186,12 @@ def test_streaming_gap_alerts_revise_split_gaps(spark, tmp_path):
     second = sorted((r.id, r.prev_datetime, r.datetime)
                     for r in stream_jobs.read_heater_gap_alerts(spark, parts).collect())
     assert second == [(1, 0, 5000), (1, 5000, 10000), (1, 10000, 20000), (2, 100, 9000)]
+    # Late rows on both sides of midnight split one gap.
+    for name, instants in (("3.csv", (80000, 95000)), ("4.csv", (86000, 87000))):
+        _land(src, name, "datetime,id,power,voltage\n" + "".join(f"{t},3,1.0,220\n" for t in instants))
+        stream_jobs.stream_heater_gap_alerts(spark, str(src), parts, ckpt)
+    third = {(r.prev_datetime, r.datetime) for r in stream_jobs.read_heater_gap_alerts(spark, parts).collect() if r.id == 3}
+    assert third == {(80000, 86000), (87000, 95000)}
     # Only the folders of the days asked for are read.
     one_day = stream_jobs.instants_of_days(spark, parts + "/instants", [0])
     plan = one_day._jdf.queryExecution().executedPlan().toString()
