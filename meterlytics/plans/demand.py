@@ -1,4 +1,4 @@
-"""Demand of household meters: tail of the readings, peaks per day, coincidence per department, and forecasts."""
+"""Demand of household meters: tail of the readings, peaks per day, coincidence per department, forecasts and level shifts."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from meterlytics.operators import filters
 from meterlytics.operators.forecast import day_ahead_forecast
 from meterlytics.operators.quantiles import exact_quantiles
 from meterlytics.operators.resample import bucket_aggregate
+from meterlytics.operators.shifts import level_shifts
 from meterlytics.plans import common
 from meterlytics.plans.household import DROP_ABOVE_KWH
 
@@ -71,3 +72,18 @@ def household_day_ahead_forecast(spark: SparkSession, data_dir: str, days: int =
     slots = metered_slots(spark, data_dir, since=first - dt.timedelta(days=lookback))
     return day_ahead_forecast(slots, first, lookback).select(
         "id", "slot_start", F.col("kwh").alias("actual_kwh"), F.col("forecast").alias("forecast_kwh"))
+
+
+def household_level_shifts(spark: SparkSession, data_dir: str, more_than: int = 91) -> DataFrame:
+    """Per meter, the day on which its consumption changed most against the fleet's.
+
+    Finds faulty meters, theft and homes that fell vacant.  A day counts if more
+    than ``more_than`` of its 96 slots were metered.  Its level is its mean over
+    the mean of all meters that day, so seasons and holidays cancel out.
+    """
+    days = (metered_slots(spark, data_dir).groupBy("id", tfn.local_date("slot_start").alias("day"))
+            .agg(F.count("*").alias("slots"), F.avg("kwh").alias("kwh")).where(F.col("slots") > more_than))
+    fleet = days.groupBy("day").agg(F.avg("kwh").alias("fleet_kwh")).where(F.col("fleet_kwh") > 0)
+    # The fleet has one row per date.
+    levels = days.join(F.broadcast(fleet), "day").select("id", "day", (F.col("kwh") / F.col("fleet_kwh")).alias("level"))
+    return level_shifts(levels)

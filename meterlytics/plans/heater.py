@@ -167,17 +167,36 @@ def heater_minute_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.minute_profile(heater_refill(spark, data_dir))
 
 
-def heater_profile_by_timer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly refilled power on days with a timer in force and on days without.
+def timed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes and summed power of every heater, local date and hour of the refilled series; ``timed`` if a timer is in force.
 
-    Minutes are summed per heater, day and hour before timers are looked up.
+    Minutes are summed before timers are looked up.
     """
     hours = heater_refill(spark, data_dir).groupBy(
         "id", tfn.local_date("minute_start").alias("day"), tfn.local_hour("minute_start").alias("hour")).agg(
         F.count("*").alias("minutes"), F.sum("power").alias("total_w"))
-    return (timers.with_timed(hours, common.timer_links(spark, data_dir)).groupBy("timed", "hour")
-            .agg(F.sum("minutes").alias("minutes"), F.count_distinct("id").alias("heaters"),
-                 (F.sum("total_w") / F.sum("minutes")).alias("mean_w")))
+    return timers.with_timed(hours, common.timer_links(spark, data_dir))
+
+
+def heater_profile_by_timer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly refilled power on days with a timer in force and on days without."""
+    return timed_hours(spark, data_dir).groupBy("timed", "hour").agg(
+        F.sum("minutes").alias("minutes"), F.count_distinct("id").alias("heaters"),
+        (F.sum("total_w") / F.sum("minutes")).alias("mean_w"))
+
+
+def heater_peak_shift_potential(spark: SparkSession, data_dir: str, peak_from: int = 17, peak_to: int = 23) -> DataFrame:
+    """Per heater: energy, the part used in the evening peak, and what of that a timer could move to the night.
+
+    The peak runs from local hour ``peak_from`` up to ``peak_to``.  Where a timer
+    is in force already, nothing is movable.
+    """
+    kwh = F.col("total_w") / 60000
+    peak = F.col("hour").between(peak_from, peak_to - 1)
+    heaters = timed_hours(spark, data_dir).groupBy("id").agg(
+        F.sum(kwh).alias("total_kwh"), F.sum(F.when(peak, kwh).otherwise(0.0)).alias("peak_kwh"),
+        F.sum(F.when(peak & ~F.col("timed"), kwh).otherwise(0.0)).alias("movable_kwh"))
+    return heaters.withColumn("movable_pct", F.when(F.col("total_kwh") > 0, F.col("movable_kwh") * 100 / F.col("total_kwh")))
 
 
 def heater_impute_nominal(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -464,15 +464,26 @@ FROM (SELECT *, {_LOCAL.format(c="minute_start")} AS lt FROM heater_grid) GROUP
 _TIMER_LIMIT = ("coalesce(CASE WHEN regexp_full_match(trim({c}, E' \\t\\n\\r'), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
                 "THEN TRY_CAST(trim({c}, E' \\t\\n\\r') AS DATE) END, DATE '{open}')")
 
-HEATER_PROFILE_BY_TIMER_SQL = "WITH " + HEATER_REFILL_CTE + f""",
+_TIMED_MINUTES = "WITH " + HEATER_REFILL_CTE + f""",
 links AS (
   SELECT id, {_TIMER_LIMIT.format(c="valid_from", open="0001-01-01")} AS f,
-         {_TIMER_LIMIT.format(c="valid_to", open="9999-12-31")} AS l FROM timer_links)
-SELECT EXISTS (SELECT 1 FROM links t WHERE t.id = g.id AND g.day BETWEEN t.f AND t.l) AS timed,
-       hour::INT AS hour, count(*)::BIGINT AS minutes, count(DISTINCT id)::BIGINT AS heaters, avg(power) AS mean_w
-FROM (SELECT id, power, {_DAY.format(c="minute_start")} AS day, hour({_LOCAL.format(c="minute_start")}) AS hour
-      FROM heater_grid) g
-GROUP BY 1, 2"""
+         {_TIMER_LIMIT.format(c="valid_to", open="9999-12-31")} AS l FROM timer_links),
+timed_minutes AS (
+  SELECT id, power, hour, EXISTS (SELECT 1 FROM links t WHERE t.id = g.id AND g.day BETWEEN t.f AND t.l) AS timed
+  FROM (SELECT id, power, {_DAY.format(c="minute_start")} AS day, hour({_LOCAL.format(c="minute_start")}) AS hour
+        FROM heater_grid) g)
+"""
+
+HEATER_PROFILE_BY_TIMER_SQL = _TIMED_MINUTES + """
+SELECT timed, hour::INT AS hour, count(*)::BIGINT AS minutes, count(DISTINCT id)::BIGINT AS heaters, avg(power) AS mean_w
+FROM timed_minutes GROUP BY 1, 2"""
+
+HEATER_PEAK_SHIFT_POTENTIAL_SQL = _TIMED_MINUTES + """
+SELECT *, CASE WHEN total_kwh > 0 THEN 100 * movable_kwh / total_kwh END AS movable_pct
+FROM (SELECT id, sum(power) / 60000 AS total_kwh,
+             coalesce(sum(power) FILTER (WHERE hour >= 17 AND hour < 23), 0) / 60000 AS peak_kwh,
+             coalesce(sum(power) FILTER (WHERE hour >= 17 AND hour < 23 AND NOT timed), 0) / 60000 AS movable_kwh
+      FROM timed_minutes GROUP BY id)"""
 
 HEATER_IMPUTE_NOMINAL_SQL = "WITH " + HEATER_REFILL_CTE + f""",
 keyed AS (SELECT *, {_DAY.format(c="minute_start")} AS d FROM heater_grid),
@@ -764,6 +775,48 @@ FROM (SELECT customer_id, hour_start, hour, any_value(total_w) AS total_w, sum(a
       FROM metered GROUP BY customer_id, hour_start, hour)
 GROUP BY customer_id, hour"""
 
+HOME_LOAD_DISAGGREGATION_SQL = f"""
+WITH home AS (
+  SELECT customer_id, {_bucket("datetime", 900)} AS slot_start, avg(aenergy) * 4 AS total_w
+  FROM appliance_home_totals WHERE {_PRESENT.format(c="aenergy")} GROUP BY ALL),
+drawn AS (
+  SELECT meter_id, {_bucket("datetime", 900)} AS slot_start, avg(apower) AS actual_w
+  FROM appliance_readings WHERE {_PRESENT.format(c="apower")} GROUP BY ALL),
+slots AS (
+  SELECT meter_id, slot_start, customer_id, total_w, actual_w, floor(sqrt(greatest(total_w, 0)) / 4) AS level,
+         ({_DAY.format(c="slot_start")} - DATE '1970-01-01') % 5 AS part
+  FROM drawn JOIN (SELECT DISTINCT * FROM customer_meter_links) USING (meter_id) JOIN home USING (customer_id, slot_start)),
+parts AS (SELECT unnest(range(5)) AS part),
+at_level AS (
+  SELECT p.part, meter_id, level, median(actual_w) AS w FROM slots s JOIN parts p ON s.part <> p.part
+  GROUP BY ALL HAVING count(*) >= 8),
+usual AS (SELECT p.part, meter_id, median(actual_w) AS w FROM slots s JOIN parts p ON s.part <> p.part GROUP BY ALL),
+fleet AS (SELECT p.part, sum(actual_w) / nullif(greatest(sum(total_w), 0), 0) AS share
+          FROM slots s JOIN parts p ON s.part <> p.part GROUP BY ALL)
+SELECT s.meter_id, s.slot_start, s.customer_id, s.total_w, s.actual_w,
+       coalesce(a.w, u.w, s.total_w * f.share, 0) AS estimated_w
+FROM slots s LEFT JOIN at_level a USING (part, meter_id, level) LEFT JOIN usual u USING (part, meter_id)
+LEFT JOIN fleet f USING (part)"""
+
+HOUSEHOLD_LEVEL_SHIFTS_SQL = "WITH " + HOUSEHOLD_REFILL_CTE + f""",
+days AS (SELECT id, {_DAY.format(c="slot_start")} AS day, avg(value) AS v FROM house_grid WHERE NOT reconstructed
+         GROUP BY ALL HAVING count(*) > 91),
+levels AS (SELECT id, day, v / f AS level FROM days JOIN (SELECT day, avg(v) AS f FROM days GROUP BY day) USING (day)
+           WHERE f > 0),
+splits AS (
+  SELECT a.id, a.day AS change_day, count(*) FILTER (WHERE b.day < a.day) AS days_before,
+         count(*) FILTER (WHERE b.day >= a.day) AS days_after,
+         avg(b.level) FILTER (WHERE b.day < a.day) AS level_before, avg(b.level) FILTER (WHERE b.day >= a.day) AS level_after,
+         var_pop(b.level) FILTER (WHERE b.day < a.day) * count(*) FILTER (WHERE b.day < a.day)
+         + var_pop(b.level) FILTER (WHERE b.day >= a.day) * count(*) FILTER (WHERE b.day >= a.day) AS apart,
+         var_pop(b.level) * count(*) AS unsplit, max(b.level) - min(b.level) <= 1e-12 * max(abs(b.level)) AS flat
+  FROM levels a JOIN levels b USING (id) GROUP BY a.id, a.day),
+allowed AS (SELECT *, min(apart) OVER (PARTITION BY id) AS least FROM splits WHERE days_before >= 7 AND days_after >= 7)
+SELECT id, change_day, days_before, days_after, level_before, level_after,
+       CASE WHEN NOT flat THEN 1 - least / unsplit END AS explained
+FROM allowed WHERE flat OR apart - least <= 1e-9 * unsplit
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY change_day) = 1"""
+
 _RELEASED = {
     "household_readings": ("id", "SELECT DISTINCT * FROM household_readings"),
     "heater_readings": ("id", """SELECT * FROM (SELECT *, count(*) OVER (PARTITION BY id) AS records
@@ -784,6 +837,9 @@ SELECT '{n}' AS table_name, (SELECT count(*) FROM {n})::BIGINT AS rows_in, count
        count(DISTINCT {key})::BIGINT AS ids FROM r_{n}""" for n, (key, _) in _RELEASED.items()))
 
 ALL = {
+    "heater_peak_shift_potential": HEATER_PEAK_SHIFT_POTENTIAL_SQL,
+    "home_load_disaggregation": HOME_LOAD_DISAGGREGATION_SQL,
+    "household_level_shifts": HOUSEHOLD_LEVEL_SHIFTS_SQL,
     "department_coincident_peak": DEPARTMENT_COINCIDENT_PEAK_SQL,
     "appliance_share_of_total": APPLIANCE_SHARE_OF_TOTAL_SQL,
     "home_total_beside_appliances": HOME_TOTAL_BESIDE_APPLIANCES_SQL,

@@ -9,6 +9,9 @@ from meterlytics.plans import appliance, census, customers, demand, extracts, fl
 from meterlytics.plans import reference_sql, release, reports
 
 JOBS = {
+    "heater_peak_shift_potential": heater.heater_peak_shift_potential,
+    "home_load_disaggregation": homes.home_load_disaggregation,
+    "household_level_shifts": demand.household_level_shifts,
     "department_coincident_peak": demand.department_coincident_peak,
     "appliance_share_of_total": homes.appliance_share_of_total,
     "home_total_beside_appliances": homes.home_total_beside_appliances,
