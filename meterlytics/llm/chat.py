@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -64,6 +65,12 @@ def token_mask(offsets: np.ndarray, spans: list[tuple[int, int]]) -> np.ndarray:
     return mask
 
 
+def list_array(parts: list[np.ndarray], kind: type) -> pa.ListArray:
+    """One list for each of ``parts``, without a Python object for every value."""
+    ends = np.cumsum([0, *map(len, parts)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.empty(0, kind), *parts])))
+
+
 def format_conversations(turns: DataFrame, definition: str, roles: tuple[str, ...] = ("assistant",)) -> DataFrame:
     """One row per conversation: conv_id, formatted, ids and loss_mask.
 
@@ -87,9 +94,10 @@ def format_conversations(turns: DataFrame, definition: str, roles: tuple[str, ..
             for text, spans in rendered:
                 encoded = tokenizer.encode(text, add_special_tokens=False)
                 texts.append(text)
-                ids.append(encoded.ids)
-                masks.append(token_mask(np.array(encoded.offsets, np.int64).reshape(-1, 2), spans))
-            return [texts, ids, pa.array(masks, pa.list_(pa.bool_()))]
+                ids.append(np.array(encoded.ids, np.int32))
+                offsets = np.fromiter(chain.from_iterable(encoded.offsets), np.int64, 2 * len(encoded))
+                masks.append(token_mask(offsets.reshape(-1, 2), spans))
+            return [texts, list_array(ids, np.int32), list_array(masks, bool)]
         return compute
 
     return with_computed(whole, [F.col("turns")], FORMATTED, prepare).drop("turns")
@@ -105,9 +113,9 @@ def read_conversations(formatted: DataFrame, definition: str) -> DataFrame:
     def prepare():
         tokenizer = chat_tokenizer(shared.value)
 
-        def masked(ids: list[int], mask: list[bool]) -> str:
-            edges = np.flatnonzero(np.diff(np.concatenate(([False], np.array(mask, bool), [False])).astype(np.int8)))
-            return "".join(unescape(tokenizer.decode(ids[a:b], skip_special_tokens=False))
+        def masked(ids: np.ndarray, mask: np.ndarray) -> str:
+            edges = np.flatnonzero(np.diff(np.concatenate(([False], mask, [False])).astype(np.int8)))
+            return "".join(unescape(tokenizer.decode(ids[a:b].tolist(), skip_special_tokens=False))
                            for a, b in zip(edges[::2].tolist(), edges[1::2].tolist()))
 
         def compute(texts, ids, masks):
@@ -115,7 +123,9 @@ def read_conversations(formatted: DataFrame, definition: str) -> DataFrame:
             for text in texts.to_pylist():
                 pieces = [x.partition(MIDDLE) for x in text.removeprefix(START).removesuffix(END).split(END + START)]
                 turns.append([{"role": unescape(role), "text": unescape(said)} for role, _, said in pieces])
-            return [turns, [masked(a, b) for a, b in zip(ids.to_pylist(), masks.to_pylist())]]
+            ends = np.asarray(ids.offsets) - ids.offsets[0].as_py()
+            tokens, marks = np.asarray(ids.flatten()), masks.flatten().to_numpy(zero_copy_only=False)
+            return [turns, [masked(tokens[a:b], marks[a:b]) for a, b in zip(ends[:-1], ends[1:])]]
         return compute
 
     return with_computed(formatted, [F.col("formatted"), F.col("ids"), F.col("loss_mask")], PARSED, prepare)
