@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from meterlytics.llm.common import quoted, stored
 from meterlytics.sources.tables import read_table
 
-#: Vectors in a block of the index, and queries that are searched for in a block at once.
-BLOCK_ROWS, QUERY_ROWS = 32768, 512
+#: Vectors in a block of the index, and queries that one task searches for in it.
+BLOCK_ROWS = QUERY_ROWS = 8192
 
-PACKED = "block int, ids binary, vectors binary"
+#: Integer types by size, each with its largest value.
+INTEGERS = {"tinyint": 2**7 - 1, "smallint": 2**15 - 1, "int": 2**31 - 1, "bigint": 2**63 - 1}
 
 
 def quantised(vectors: DataFrame, id_col: str, vector: str, scale: int) -> DataFrame:
@@ -31,17 +32,11 @@ def quantised(vectors: DataFrame, id_col: str, vector: str, scale: int) -> DataF
             .select("id", F.transform("x", lambda c: F.floor(c * scale)).alias("v")))
 
 
-def _pack(width: int):
-    """Turns a group of rows into one row of ids in ascending order and vectors, zeros added up to ``width``."""
-    def pack(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks().sort_by("id")
-        rows = table["v"].to_pylist()
-        vectors = np.zeros((len(rows), width), np.int64)
-        for i, row in enumerate(rows):
-            vectors[i, :len(row)] = row
-        return pa.table({"block": pa.array([table["block"][0].as_py()], pa.int32()),
-                         "ids": [table["id"].to_numpy().astype(np.int64).tobytes()], "vectors": [vectors.tobytes()]})
-    return pack
+def _rows(table: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids in ascending order, and their vectors as rows."""
+    table = table.combine_chunks().sort_by("id")
+    vectors = table["v"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+    return table["id"].to_numpy(), vectors.reshape(-1, width).astype(np.int64)
 
 
 class SlicedIndex:
@@ -118,45 +113,43 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, scale: int = 64,
           vector: str = "embedding") -> DataFrame:
     """(query_id, rank, vec_id, score): the k best vectors for each query by integer inner product.
 
-    Vectors and queries are packed into blocks of bounded size, and each block
-    of queries meets each block of vectors once.  A block gives its own k best
-    rows for a query; the best of those are the answer.  A query never finds its
-    own id.  Equal scores go by smaller id.  With fewer than k others, all are
-    returned; shorter vectors count as ended by zeros.
+    Vectors and queries are dealt into blocks of bounded size, and each block of
+    queries meets each block of vectors in one group.  So a block of the index is
+    shuffled once for every ``QUERY_ROWS`` queries, in the smallest integer type
+    that holds all components.  A group gives its own k best rows for a query; the
+    best of those are the answer.  A query never finds its own id.  Equal scores
+    go by smaller id.  With fewer than k others, all are returned; shorter vectors
+    count as ended by zeros.
     """
     spark = vectors.sparkSession
     found = stored(spark, quantised(vectors, id_col, vector, scale), "vectors")
     asked = stored(spark, quantised(queries, id_col, vector, scale), "queries")
-    n, width = found.agg(F.count("*"), F.max(F.size("v"))).first()
-    m, wide = asked.agg(F.count("*"), F.max(F.size("v"))).first()
-    width, blocks, parts = max(width or 0, wide or 0, 1), max(1, -(-n // BLOCK_ROWS)), max(1, -(-m // QUERY_ROWS))
-
-    def packed(rows: DataFrame, count: int, name: str) -> DataFrame:
-        numbered = rows.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(count)).cast("int"))
-        return stored(spark, numbered.groupBy("block").applyInArrow(_pack(width), PACKED), name)
-
-    index = packed(found, blocks, "index").select("block", "ids", "vectors")
-    wanted = packed(asked, parts, "parts").select(
-        F.col("block").alias("part"), F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"))
-    pairs = (spark.range(blocks * parts).select((F.col("id") % blocks).cast("int").alias("block"),
-                                                F.floor(F.col("id") / blocks).cast("int").alias("part"))
-             .join(index, "block").join(wanted, "part").repartition(blocks * parts))
-
-    def search(batches):
-        for batch in batches:
-            for row in batch.to_pylist():
-                ids, query_ids = (np.frombuffer(row[x], np.int64) for x in ("ids", "query_ids"))
-                sliced = SlicedIndex(np.frombuffer(row["vectors"], np.int64).reshape(len(ids), width))
-                queries_ = np.frombuffer(row["queries"], np.int64).reshape(len(query_ids), width)
-                for query_id, query in zip(query_ids, queries_):
-                    own = np.searchsorted(ids, query_id)
-                    own = [own] if own < len(ids) and ids[own] == query_id else []
-                    rows, scores = sliced.top(query, k, own)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(rows), query_id)), pa.array(ids[rows]), pa.array(scores)],
-                        names=["query_id", "vec_id", "score"])
-
-    best = pairs.mapInArrow(search, "query_id bigint, vec_id bigint, score bigint")
+    sizes = [x.agg(F.count("*"), F.max(F.size("v")), F.max(F.greatest(-F.array_min("v"), F.array_max("v")))).first()
+             for x in (found, asked)]
+    blocks, parts = (max(1, -(-n // rows)) for (n, _, _), rows in zip(sizes, (BLOCK_ROWS, QUERY_ROWS)))
+    width, largest = (max(1, *(x[i] or 0 for x in sizes)) for i in (1, 2))
+    kind = next(name for name, most in INTEGERS.items() if largest <= most)
+
+    def grouped(rows: DataFrame, count: int, step: int, others: int, other_step: int):
+        """Rows in ``count`` blocks, each in one group with every block of the other side; a group is a task."""
+        filled = F.concat("v", F.array_repeat(F.lit(0).cast("bigint"), width - F.size("v")))
+        groups = F.transform(F.sequence(F.lit(0), F.lit(others - 1)), lambda other: (
+            F.pmod(F.xxhash64("id"), F.lit(count)) * step + other * other_step).cast("int"))
+        return (rows.select("id", filled.cast(f"array<{kind}>").alias("v"), F.explode(groups).alias("group"))
+                .repartitionById(blocks * parts, "group").groupBy("group"))
+
+    def search(index: pa.Table, wanted: pa.Table) -> pa.Table:
+        ids, rows = _rows(index, width)
+        sliced, out = SlicedIndex(rows), []
+        for query_id, query in zip(*_rows(wanted, width)):
+            own = np.searchsorted(ids, query_id)
+            best, scores = sliced.top(query, k, [own] if own < len(ids) and ids[own] == query_id else [])
+            out.append((np.full(len(best), query_id), ids[best], scores))
+        columns = [np.concatenate([np.empty(0, np.int64), *x]) for x in zip(*out)] or [np.empty(0, np.int64)] * 3
+        return pa.table(dict(zip(("query_id", "vec_id", "score"), columns)))
+
+    best = grouped(found, blocks, parts, parts, 1).cogroup(grouped(asked, parts, 1, blocks, parts)).applyInArrow(
+        search, "query_id bigint, vec_id bigint, score bigint")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id"))
     return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
