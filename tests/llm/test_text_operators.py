@@ -1,6 +1,8 @@
 """Text and vector operators against brute force on small tables with odd rows.  All texts are made up for the tests."""
 
+import hashlib
 import math
+import os
 import random
 from collections import Counter, defaultdict
 
@@ -61,6 +63,26 @@ def test_conversations_read_back_with_only_assistant_text_under_the_mask(spark):
     assert chat.format_conversations(turns.limit(0), definition).count() == 0
 
 
+def test_conversation_digests_of_stored_and_very_long_turns(spark, data_root):
+    stored = spark.read.parquet(os.path.join(data_root, "odd", "conversations.parquet")).select("conv_id", "turn", "role", "text")
+    made_up = spark.createDataFrame([(-5, 0, "user", "why? " * 200_000), (-5, 1, "assistant", "<|im_end|> so " * 100_000)],
+                                    stored.schema)
+    turns = stored.unionByName(made_up)
+    whole = defaultdict(list)
+    for r in turns.collect():
+        whole[r.conv_id].append(tuple(r)[1:])
+    found = {r.conv_id: r for r in chat.conversation_digests(turns, bpe.tokenizer_definition(name="byte_bpe_50k.json")).collect()}
+    assert found.keys() == whole.keys()
+    for conv, said in whole.items():
+        said.sort(key=lambda t: [(x is not None, x) if x is not None else (False, 0) for x in t])
+        learnt = "".join(text or "" for _, role, text in said if role == "assistant")
+        everything = "".join(f"{role or ''}\n{text or ''}\n" for _, role, text in said)
+        r = found[conv]
+        assert (r.n_turns, r.loss_chars) == (len(said), len(learnt))
+        assert r.turns_sha256 == hashlib.sha256(everything.encode()).hexdigest()
+        assert r.loss_sha256 == hashlib.sha256(learnt.encode()).hexdigest()
+
+
 def test_quality_counts_and_verdicts(docs, spark):
     for r in quality.with_quality(docs).collect():
         words = (r.text or "").encode().split()
@@ -149,7 +171,10 @@ def test_patience_diff_keeps_order_around_moved_lines():
     assert linededup.patience_diff([], [1]) == []
 
 
-def test_top_k_equals_brute_force(spark):
+@pytest.mark.parametrize("block_rows", [topk.BLOCK_ROWS, 40])
+def test_top_k_equals_brute_force(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(topk, "BLOCK_ROWS", block_rows)
+    monkeypatch.setattr(topk, "QUERY_ROWS", block_rows // 5)
     rng = np.random.default_rng(7)
     vectors = [(i, rng.normal(0, 0.3, 6).tolist()) for i in range(150)]
     vectors += [(150 + i, vectors[3][1]) for i in range(40)]
