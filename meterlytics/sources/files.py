@@ -106,12 +106,25 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     folder must be rewritten, not skipped.  Uses the Hadoop FileSystem of
     the path, so it works for any store the cluster reads.
     """
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
-    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, marker = located(spark, path.rstrip("/") + "/_SUCCESS")
     return bool(fs.exists(marker))
 
 
+def located(spark: SparkSession, path: str):
+    """The Hadoop FileSystem of ``path``, and the path as it takes it."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), where
+
+
+def numbered_folders(spark: SparkSession, path: str, prefix: str, after: int = -1) -> dict[int, str]:
+    """Committed tables in ``path`` named ``prefix`` and a number above ``after``, by that number."""
+    fs, where = located(spark, path)
+    names = [x.getPath().getName() for x in fs.listStatus(where)] if fs.exists(where) else []
+    found = {int(n.removeprefix(prefix)): f"{path}/{n}" for n in names
+             if n.startswith(prefix) and n.removeprefix(prefix).isdecimal()}
+    return {n: found[n] for n in sorted(found) if n > after and is_committed(spark, found[n])}
+
+
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
                   partition_by: list[str] | None = None) -> None:
     """Snappy Parquet.

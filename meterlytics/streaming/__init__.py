@@ -11,5 +11,6 @@ two ways:
   into a folder named by the batch id, overwritten if the batch is replayed
   after a failure, and merged when read.  Late rows of any delay simply
   land in a later partial, so no watermark ever drops them, and no state
-  store grows with the number of keys.
+  store grows with the number of keys.  Every few batches the partials are
+  compacted into one table, so reading stays cheap on a long-running stream.
 """

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,6 +13,12 @@ from meterlytics import schemas
 from meterlytics.functions import time as tfn
 from meterlytics.functions.values import at_most, nan_to_null, present
 from meterlytics.operators.contracts import _over
+from meterlytics.sources.files import is_committed, numbered_folders, write_parquet
+
+#: Batches between two compactions of their partial aggregates.
+COMPACT_EVERY = 20
+#: Folder of the compactions beside the batches; Spark's readers pass over names with this first letter.
+_COMPACTED = "_compacted"
 
 
 def reading_stream(spark: SparkSession, source_dir: str, fmt: str = "csv",
@@ -54,19 +61,37 @@ def ingest_files(spark: SparkSession, source_dir: str, table_dir: str, checkpoin
     return _run(writer, available_now)
 
 
-def _partials_writer(partials_dir: str, build):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        out = build(batch)
-        (out.write.mode("overwrite").option("compression", "snappy")
-            .parquet(os.path.join(partials_dir, f"batch_id={batch_id}")))
-    return write
+def _merged_partials(spark: SparkSession, partials_dir: str, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """All batches' partials as one: the last compaction, and the batches after it."""
+    compacted = numbered_folders(spark, os.path.join(partials_dir, _COMPACTED), "up_to=")
+    last = max(compacted, default=-1)
+    folders = [*numbered_folders(spark, partials_dir, "batch_id=", after=last).values()]
+    if compacted:
+        folders.append(compacted[last])
+    return merge(spark.read.parquet(*folders))
 
 
-def _run_partials(stream: DataFrame, partials_dir: str, checkpoint_dir: str, build,
-                  available_now: bool) -> StreamingQuery:
-    writer = (stream.writeStream.foreachBatch(_partials_writer(partials_dir, build))
-              .option("checkpointLocation", checkpoint_dir))
-    return _run(writer, available_now)
+def compact_partials(spark: SparkSession, partials_dir: str, merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Merge the partials of all committed batches into one table, so that readers open few files.
+
+    Readers ignore a compaction that was stopped part-way, and take its batches
+    as before.  The batches' own folders stay; those up to the number in the
+    compaction's name are no longer read, and whoever runs the job may remove them.
+    """
+    last = max(numbered_folders(spark, partials_dir, "batch_id="), default=None)
+    target = os.path.join(partials_dir, _COMPACTED, f"up_to={last}")
+    if last is not None and not is_committed(spark, target):
+        write_parquet(_merged_partials(spark, partials_dir, merge), target)
+
+
+def _run_partials(spark: SparkSession, stream: DataFrame, partials_dir: str, checkpoint_dir: str, build, merge,
+                  available_now: bool, compact_every: int) -> StreamingQuery:
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_parquet(build(batch), os.path.join(partials_dir, f"batch_id={batch_id}"))
+        if (batch_id + 1) % compact_every == 0:
+            compact_partials(spark, partials_dir, merge)
+
+    return _run(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir), available_now)
 
 
 def daily_count_partials(batch: DataFrame, tz: str = tfn.DEFAULT_TZ) -> DataFrame:
@@ -75,18 +100,21 @@ def daily_count_partials(batch: DataFrame, tz: str = tfn.DEFAULT_TZ) -> DataFram
             .agg(F.count_if(present("value")).alias("value")))
 
 
+def merge_daily_counts(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("id", "day").agg(F.sum("value").alias("value"))
+
+
 def stream_daily_record_counts(spark: SparkSession, source_dir: str, partials_dir: str,
-                               checkpoint_dir: str, fmt: str = "csv",
-                               available_now: bool = True) -> StreamingQuery:
+                               checkpoint_dir: str, fmt: str = "csv", available_now: bool = True,
+                               compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Maintain daily record counts per meter from landing reading files."""
-    return _run_partials(reading_stream(spark, source_dir, fmt), partials_dir, checkpoint_dir,
-                         daily_count_partials, available_now)
+    return _run_partials(spark, reading_stream(spark, source_dir, fmt), partials_dir, checkpoint_dir,
+                         daily_count_partials, merge_daily_counts, available_now, compact_every)
 
 
 def read_daily_record_counts(spark: SparkSession, partials_dir: str) -> DataFrame:
     """Current daily record counts: the merged partials of every committed batch."""
-    parts = spark.read.parquet(partials_dir)
-    return parts.groupBy("id", "day").agg(F.sum("value").cast("bigint").alias("value"))
+    return _merged_partials(spark, partials_dir, merge_daily_counts)
 
 
 def fleet_mean_partials(batch: DataFrame, cap: float = 1.13) -> DataFrame:
@@ -97,21 +125,22 @@ def fleet_mean_partials(batch: DataFrame, cap: float = 1.13) -> DataFrame:
                  F.count("*").alias("readings")))
 
 
+def merge_fleet_means(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("slot_start").agg(F.sum("total").alias("total"), F.sum("readings").alias("readings"))
+
+
 def stream_fleet_quarter_hour_means(spark: SparkSession, source_dir: str, partials_dir: str,
-                                    checkpoint_dir: str, fmt: str = "csv",
-                                    available_now: bool = True) -> StreamingQuery:
+                                    checkpoint_dir: str, fmt: str = "csv", available_now: bool = True,
+                                    compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Maintain the fleet's 15-minute mean consumption from landing reading files."""
-    return _run_partials(reading_stream(spark, source_dir, fmt), partials_dir, checkpoint_dir,
-                         fleet_mean_partials, available_now)
+    return _run_partials(spark, reading_stream(spark, source_dir, fmt), partials_dir, checkpoint_dir,
+                         fleet_mean_partials, merge_fleet_means, available_now, compact_every)
 
 
 def read_fleet_quarter_hour_means(spark: SparkSession, partials_dir: str) -> DataFrame:
     """Current fleet means per bucket from the merged partial sums and counts."""
-    parts = spark.read.parquet(partials_dir)
-    merged = parts.groupBy("slot_start").agg(F.sum("total").alias("_t"),
-                                             F.sum("readings").alias("readings"))
-    return merged.select("slot_start", (F.col("_t") / F.col("readings")).alias("mean_value"),
-                         F.col("readings").cast("bigint"))
+    merged = _merged_partials(spark, partials_dir, merge_fleet_means)
+    return merged.select("slot_start", (F.col("total") / F.col("readings")).alias("mean_value"), "readings")
 
 
 def stream_contract_alerts(spark: SparkSession, source_dir: str, attrs: DataFrame,

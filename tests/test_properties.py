@@ -169,6 +169,35 @@ def test_streaming_counts_survive_restarts_and_late_rows(spark, tmp_path):
     assert got == {(1, "2019-08-01"): 3, (2, "2019-08-01"): 0, (1, "2019-08-02"): 0}
 
 
+@pytest.mark.parametrize("start, read, merge", [
+    (stream_jobs.stream_daily_record_counts, stream_jobs.read_daily_record_counts, stream_jobs.merge_daily_counts),
+    (stream_jobs.stream_fleet_quarter_hour_means, stream_jobs.read_fleet_quarter_hour_means, stream_jobs.merge_fleet_means)])
+def test_compaction_between_batches_changes_no_result(spark, tmp_path, start, read, merge):
+    src = tmp_path / "in"
+    src.mkdir()
+    plain, compacted = tmp_path / "plain", tmp_path / "compacted"
+
+    def results():
+        return [normalize(read(spark, str(x / "parts")).collect()) for x in (plain, compacted)]
+
+    for i in range(5):
+        _land(src, f"{i}.csv", f"datetime,id,value\n1564628400,1,0.{i + 1}\n{1564628400 + 900 * i},2,0.5\n")
+        start(spark, str(src), str(plain / "parts"), str(plain / "ckpt"))
+        start(spark, str(src), str(compacted / "parts"), str(compacted / "ckpt"), compact_every=2)
+    one, other = results()
+    assert one == other and one
+    folder = compacted / "parts" / "_compacted"
+    assert sorted(os.listdir(folder)) == ["up_to=1", "up_to=3"]
+    files_read = {os.path.basename(os.path.dirname(f)) for f in read(spark, str(compacted / "parts")).inputFiles()}
+    assert files_read == {"up_to=3", "batch_id=4"}
+    # A compaction that was stopped part-way has no marker: it is passed over, and made anew later.
+    stream_jobs.compact_partials(spark, str(compacted / "parts"), merge)
+    os.remove(folder / "up_to=4" / "_SUCCESS")
+    assert results() == [one, one]
+    stream_jobs.compact_partials(spark, str(compacted / "parts"), merge)
+    assert results() == [one, one] and (folder / "up_to=4" / "_SUCCESS").exists()
+
+
 def test_streaming_gap_alerts_revise_split_gaps(spark, tmp_path):
     src = tmp_path / "in"
     src.mkdir()
