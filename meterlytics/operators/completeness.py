@@ -32,25 +32,30 @@ def record_count_frequencies(daily: DataFrame, count: str = "value") -> DataFram
 
 
 def banded_counts(spark, values: DataFrame, col: str, edges: Sequence[float], closed: str,
-                  count_name: str, edge_type: T.DataType = T.DoubleType()) -> DataFrame:
-    """Rows per band of ``col`` with every band present (0 when empty)."""
-    counts = (values.select(band_index(col, edges, closed).alias("band"))
+                  count_name: str, edge_type: T.DataType = T.DoubleType(), times: str | None = None) -> DataFrame:
+    """Rows per band of ``col`` with every band present (0 when empty).
+
+    ``times`` names a column with the number of equal rows that a row stands for.
+    """
+    rows = F.col(times) if times else F.lit(1)
+    counts = (values.select(band_index(col, edges, closed).alias("band"), rows.alias("_rows"))
               .where(F.col("band").isNotNull())
-              .groupBy("band").agg(F.count("*").alias(count_name)))
+              .groupBy("band").agg(F.sum("_rows").alias(count_name)))
     bands = band_table(spark, edges, edge_type)
     return (F.broadcast(bands).join(counts, "band", "left")
             .withColumn(count_name, F.coalesce(F.col(count_name), F.lit(0)).cast("bigint")))
 
 
 def completeness_bands(daily: DataFrame, edges: Sequence[int] = (0, 72, 76, 81, 86, 91, 96),
-                       count: str = "value") -> DataFrame:
+                       count: str = "value", times: str | None = None) -> DataFrame:
     """Meter-days per right-closed band of daily count, with shares, highest first.
 
     Counts outside every band (such as days with more than 96 records) are
-    left out of the share's denominator too.
+    left out of the share's denominator too.  The frequencies of daily counts
+    serve as well as the counts, with ``times`` naming their meter-days.
     """
     spark = daily.sparkSession
-    banded = banded_counts(spark, daily, count, edges, "right", "meter_days", T.IntegerType())
+    banded = banded_counts(spark, daily, count, edges, "right", "meter_days", T.IntegerType(), times)
     total = banded.agg(F.sum("meter_days")).scalar()
     return (banded
             .select("lo", "hi", "meter_days",
@@ -59,12 +64,12 @@ def completeness_bands(daily: DataFrame, edges: Sequence[int] = (0, 72, 76, 81,
 
 
 def record_count_histogram(daily: DataFrame, lo: float = 0.0, hi: float = 96.0, bins: int = 10,
-                           count: str = "value") -> DataFrame:
-    """Equal bins over [lo, hi], each [a, b) except the last, which is closed."""
+                           count: str = "value", times: str | None = None) -> DataFrame:
+    """Equal bins over [lo, hi], each [a, b) except the last, which is closed; ``times`` as in completeness_bands."""
     from meterlytics.functions.binning import equal_edges
     spark = daily.sparkSession
     edges = equal_edges(lo, hi, bins)
-    banded = banded_counts(spark, daily, count, edges, "histogram", "meter_days")
+    banded = banded_counts(spark, daily, count, edges, "histogram", "meter_days", times=times)
     return banded.select(F.col("band").alias("bin"), "lo", "hi", "meter_days")
 
 

@@ -87,16 +87,21 @@ def household_validation_reports(spark: SparkSession, data_dir: str) -> DataFram
 
 def postprocess_counts(spark: SparkSession, counts_path: str, out_dir: str,
                        more_than: int = COMPLETE_MORE_THAN) -> DataFrame:
-    """Completeness tables from stored daily counts; returns the completeness bands."""
+    """Completeness tables from stored daily counts; returns the completeness bands.
+
+    Histogram and bands come from the stored frequencies, which have one row per distinct count.
+    """
     daily = spark.read.parquet(counts_path)
     write_parquet(comp.record_count_frequencies(daily), os.path.join(out_dir, "frequencies"))
-    write_parquet(comp.record_count_histogram(daily), os.path.join(out_dir, "histogram"))
+    frequencies = spark.read.parquet(os.path.join(out_dir, "frequencies"))
+    write_parquet(comp.record_count_histogram(frequencies, count="records", times="meter_days"),
+                  os.path.join(out_dir, "histogram"))
     days = comp.days_per_meter(daily, more_than)
     write_parquet(days, os.path.join(out_dir, "days_per_meter"))
     stored_days = spark.read.parquet(os.path.join(out_dir, "days_per_meter"))
     write_parquet(comp.coverage_bands(stored_days), os.path.join(out_dir, "coverage_bands"))
     write_parquet(comp.coverage_years(stored_days), os.path.join(out_dir, "coverage_years"))
-    return comp.completeness_bands(daily)
+    return comp.completeness_bands(frequencies, count="records", times="meter_days")
 
 
 def completeness_postprocessing(spark: SparkSession, data_dir: str) -> DataFrame:
