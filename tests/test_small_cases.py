@@ -300,3 +300,37 @@ def test_heavy_use_days_with_computed_threshold(spark):
     got = usage.heavy_use_days(daily, more_than=10, min_total=None, max_filled=144).collect()
     assert [(r.id, r.d) for r in got] == [(1, "2019-08-01")]
     assert usage.heavy_use_days(daily, more_than=11, min_total=None).count() == 0
+
+
+def test_days_begin_where_the_clock_skips_midnight(spark):
+    days = spark.sql("SELECT explode(sequence(DATE'2004-09-18', DATE'2004-09-20')) AS day")
+    got = [r[0] for r in days.select(tfn.date_to_epoch("day")).collect()]
+    assert got == [1095476400, 1095562800, 1095645600]  # 19 September began at 01:00
+
+
+def test_runs_hold_the_grid_in_one_row_per_stretch(spark):
+    rows = [(BASE + 60, 1, 4.0), (BASE + 86400 * 40, 1, 8.0), (BASE, None, 2.0), (BASE + 180, None, 6.0)]
+    df = spark.createDataFrame(rows, "datetime long, id long, power double")
+    runs = resample.resample_mean_fill(df, "1 minute", ["power"], times="n")
+    assert runs.count() < 60  # about one a day, not one a minute
+    grid = resample.resample_mean_fill(df, "1 minute", ["power"])
+    month = tfn.month_start("bucket")
+    mean = resample.impute_group_mean(grid, "power", ["id", month])
+    from_runs = resample.expand_runs(resample.impute_group_mean(runs, "power", ["id", month], times="n"), "1 minute", "bucket", "n")
+    assert grid.count() == 86400 * 40 // 60 + 4
+    key = lambda r: (r.id or 0, r.bucket)
+    for a, b in zip(sorted(mean.collect(), key=key), sorted(from_runs.collect(), key=key), strict=True):
+        assert (a.id, a.bucket, a.power, a.reconstructed) == (b.id, b.bucket, b.power, b.reconstructed)
+        assert a.imputed == pytest.approx(b.imputed)
+
+
+def test_minutes_are_aggregated_by_meter_and_day(spark):
+    days = 400
+    df = spark.range(days * 24).select((BASE + F.col("id") * 3600).alias("datetime"), (F.col("id") % 1 + 1).alias("id"), F.lit(1.0).alias("power"))
+    kept = outliers.trim_meter_quantile(df, 1.0, "power", "id", inclusive=True)
+    minutes = resample.bucket_aggregate(kept, "id", "datetime", "1 minute", {"power": F.avg("power")}, by_day=True)
+    grid = resample.resample_mean_fill(kept, "1 hour", ["power"])
+    for out in (minutes, grid):  # one meter's series is spread over the tasks
+        sizes = out.groupBy(F.spark_partition_id()).count().collect()
+        assert sum(r["count"] for r in sizes) == days * 24
+        assert len(sizes) == 8 and max(r["count"] for r in sizes) < days * 24 / 3
