@@ -7,8 +7,9 @@
 * appliances: a bound per meter from its positive values; values above it
   become 0 and every row stays.
 
-Bounds are aggregated once: one row per meter, joined back on the meter,
-or a single fleet-wide value used as a scalar subquery.
+Bounds are aggregated once: one row per meter, sent to the readings so that
+these aren't gathered by meter, or a single fleet-wide value used as a scalar
+subquery.
 """
 
 from __future__ import annotations
@@ -51,7 +52,7 @@ def trim_meter_quantile(df: DataFrame, q: float = 0.99, value: str = "power", ke
     nothing unless ``inclusive`` is set.
     """
     bounds = meter_bounds(df, q, value, key)
-    joined = df.join(bounds, key, "inner")
+    joined = df.join(F.broadcast(bounds), key, "inner")
     cmp = (F.col(value) <= F.col("bound")) if inclusive else (F.col(value) < F.col("bound"))
     return joined.where(cmp).select(*df.columns, "bound")
 
@@ -60,7 +61,7 @@ def zero_meter_outliers(df: DataFrame, q: float = 0.99, value: str = "apower",
                         key: str = "meter_id") -> DataFrame:
     """Values above the meter's q quantile of positive values become 0; rows stay."""
     bounds = meter_bounds(df, q, value, key, positive_only=True)
-    joined = df.join(bounds, key, "left")
+    joined = df.join(F.broadcast(bounds), key, "left")
     new = F.when(F.col(value) > F.col("bound"), F.lit(0.0)).otherwise(F.col(value))
     return joined.select(*[new.alias(c) if c == value else F.col(c) for c in df.columns])
 
