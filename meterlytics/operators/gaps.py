@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlytics.functions import time as tfn
+from meterlytics.operators.resample import spread
 
 CHUNK = tfn.DAY
 
@@ -110,7 +111,7 @@ def mark_reconstructed_context(grid: DataFrame, key: str = "id", bucket: str = "
     before = F.when(prev_row == F.col(bucket) - step, F.lag(flag).over(w))
     after = F.when(next_row == F.col(bucket) + step, F.lead(flag).over(w))
     near = F.col(flag) | F.coalesce(before, F.lit(False)) | F.coalesce(after, F.lit(False))
-    marked = g.withColumn("near_filled", near).where(~F.col("_ghost"))
+    marked = spread(g, key, "_c").withColumn("near_filled", near).where(~F.col("_ghost"))
     return marked.select(
         *grid.columns,
         "near_filled",
