@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlytics.functions import time as tfn
+from meterlytics.operators.resample import spread
 
 
 def daily_usage(grid: DataFrame, key: str = "id", bucket: str = "minute_start",
@@ -25,7 +26,7 @@ def daily_usage(grid: DataFrame, key: str = "id", bucket: str = "minute_start",
     w = Window.partitionBy(key, "day").orderBy(bucket)
     on = F.col(power) > 0
     prev_on = F.coalesce(F.lag(on).over(w), F.lit(False))
-    g = g.withColumn("_start", on & ~prev_on)
+    g = spread(g, key, "day").withColumn("_start", on & ~prev_on)
     return g.groupBy(key, "day").agg(
         F.count("*").alias("records"),
         F.sum(power).alias("total_power"),
@@ -43,7 +44,7 @@ def on_duration_stats(minutes: DataFrame, key: str = "id", bucket: str = "minute
     """
     on = minutes.where(F.col(power) > 0).select(key, bucket, F.floor(F.col(bucket) / tfn.DAY).alias("_day"))
     place = F.row_number().over(Window.partitionBy(key, "_day").orderBy(bucket))
-    pieces = (on.withColumn("_run", F.col(bucket) - place * 60).groupBy(key, "_day", "_run")
+    pieces = (spread(on, key, "_day").withColumn("_run", F.col(bucket) - place * 60).groupBy(key, "_day", "_run")
               .agg(F.min(bucket).alias("_from"), (F.max(bucket) + 60).alias("_to")))
     series = Window.partitionBy(key).orderBy("_from")
     starts = F.coalesce(F.lag("_to").over(series) != F.col("_from"), F.lit(True)).cast("int")
@@ -51,10 +52,10 @@ def on_duration_stats(minutes: DataFrame, key: str = "id", bucket: str = "minute
             .groupBy(key, "_n").agg(((F.max("_to") - F.min("_from")) / 60).cast("bigint").alias("_minutes")))
     lengths = runs.groupBy(key, "_minutes").agg(F.count("*").alias("_times"))
     quartiles = F.percentile("_minutes", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("_times"))
-    spread = runs.groupBy(key).agg(F.count("*").alias("intervals"), F.avg("_minutes").alias("mean_min"),
-                                   F.stddev_samp("_minutes").alias("std_min"), F.min("_minutes").alias("min_min"),
-                                   F.max("_minutes").alias("max_min"))
-    return (minutes.select(key).distinct().join(spread, key, "left")
+    summary = runs.groupBy(key).agg(F.count("*").alias("intervals"), F.avg("_minutes").alias("mean_min"),
+                                    F.stddev_samp("_minutes").alias("std_min"), F.min("_minutes").alias("min_min"),
+                                    F.max("_minutes").alias("max_min"))
+    return (minutes.select(key).distinct().join(summary, key, "left")
             .join(lengths.groupBy(key).agg(quartiles.alias("_q")), key, "left")
             .select(key, F.coalesce("intervals", F.lit(0)).cast("bigint").alias("intervals"), "mean_min", "std_min",
                     "min_min", *[F.col("_q")[i].alias(n) for i, n in enumerate(("q25_min", "q50_min", "q75_min"))],
