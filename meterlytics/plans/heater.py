@@ -114,21 +114,22 @@ def heater_meter_quantile_trim(spark: SparkSession, data_dir: str, q: float = TR
     return outliers.trim_meter_quantile(common.heaters(spark, data_dir), q, "power", "id")
 
 
-def refill(readings: DataFrame, q: float = TRIM_Q) -> DataFrame:
+def refill(readings: DataFrame, q: float = TRIM_Q, times: str | None = None) -> DataFrame:
     """Per-heater trim, then a gap-free one-minute grid of mean power and voltage.
 
     ``reconstructed`` is true when the minute has no kept row or no voltage;
-    missing measures become 0.
+    missing measures become 0.  With ``times`` a row stands for a run of equal
+    minutes, and that column holds their number.
     """
     kept = outliers.trim_meter_quantile(readings, q, "power", "id").drop("bound")
     grid = resample.resample_mean_fill(kept, "1 minute", ["power", "voltage"],
-                                       bucket="minute_start")
-    return grid.select("id", "minute_start", "power", "voltage", "reconstructed")
+                                       bucket="minute_start", times=times)
+    return grid.select("id", "minute_start", "power", "voltage", "reconstructed", *([times] if times else []))
 
 
-def heater_refill(spark: SparkSession, data_dir: str, q: float = TRIM_Q) -> DataFrame:
+def heater_refill(spark: SparkSession, data_dir: str, q: float = TRIM_Q, times: str | None = None) -> DataFrame:
     """Trimmed heater readings on a gap-free one-minute grid, filled minutes flagged."""
-    return refill(common.heaters(spark, data_dir), q)
+    return refill(common.heaters(spark, data_dir), q, times)
 
 
 def heater_daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,7 +154,7 @@ def heater_on_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per heater: how many times it was on, and how long, in minutes of the refilled series."""
     kept = outliers.trim_meter_quantile(common.heaters(spark, data_dir), TRIM_Q, "power", "id")
     minutes = resample.bucket_aggregate(kept, "id", "datetime", "1 minute",
-                                        {"power": F.avg(nan_to_null("power"))}, "minute_start")
+                                        {"power": F.avg(nan_to_null("power"))}, "minute_start", by_day=True)
     return usage.on_duration_stats(minutes)
 
 
@@ -201,9 +202,10 @@ def heater_peak_shift_potential(spark: SparkSession, data_dir: str, peak_from: i
 
 def heater_impute_nominal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filled minutes replaced by the heater's mean positive power of that local day."""
-    grid = heater_refill(spark, data_dir)
+    runs = heater_refill(spark, data_dir, times="minutes")
     day = tfn.local_date("minute_start")
-    return resample.impute_group_mean(grid, "power", ["id", day], positive_only=True).select(
+    imputed = resample.impute_group_mean(runs, "power", ["id", day], positive_only=True, times="minutes")
+    return resample.expand_runs(imputed, "1 minute", "minute_start", "minutes").select(
         "id", "minute_start", "power", "reconstructed", "imputed")
 
 
@@ -373,10 +375,10 @@ def heater_share_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     trimmed = outliers.trim_meter_quantile(common.heaters(spark, data_dir), TRIM_Q, "power", "id")
     minutes = resample.bucket_aggregate(trimmed, "id", "datetime", "1 minute",
-                                        {"power": F.avg(nan_to_null("power"))}, "minute_start")
+                                        {"power": F.avg(nan_to_null("power"))}, "minute_start", by_day=True)
     kept = filters.drop_above(common.household(spark, data_dir), DROP_ABOVE_KWH)
     slots = resample.bucket_aggregate(keep_cohort(kept, trimmed.select("id")), "id", "datetime",
-                                      "15 minutes", {"value": F.avg(nan_to_null("value"))}, "slot_start")
+                                      "15 minutes", {"value": F.avg(nan_to_null("value"))}, "slot_start", by_day=True)
     h_slots = (minutes.withColumn("slot_start", tfn.bucket_start("minute_start", 900))
                .groupBy("id", "slot_start").agg(F.sum("power").alias("_p"), F.min("minute_start").alias("_first"),
                                                 F.max("minute_start").alias("_last")))
