@@ -10,7 +10,8 @@ arrays, a row for each bucket and a few million words of text.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,8 @@ SHARE = 1e-6
 BUCKET_TOKENS = 300_000
 #: Words of text packed at once.
 WORDS_AT_ONCE = 2_000_000
+#: Binary digits after the point that sums keep on their way back to their texts.  The others would only take space.
+SUM_DIGITS = 32
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 PACKED = "part bigint, bucket int, kind int, a binary, b binary, c binary"
@@ -56,9 +59,10 @@ def hashes(text: str | None) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Frequent words by ascending hash with their counts, and counts of everything else.
+    """Hashes of frequent words with their counts, and counts of everything else.
 
-    Word numbers are places in ``frequent``.  The end of a text, which also
+    Word numbers are places in ``frequent``.  They pack best if the commonest
+    words come first, as most numbers are small then.  The end of a text, which also
     stands before the first word, has the number after the next; the one
     between stands for all rare words in sums.  A rare word's own number is
     negative and made of its hash.
@@ -84,11 +88,20 @@ class Vocabulary:
         """All tokens, one more end so that none has probability 0, and what Good-Turing leaves to new words."""
         return self.tokens + self.rare_once + 2
 
+    @cached_property
+    def by_hash(self) -> tuple[np.ndarray, np.ndarray]:
+        """Frequent words by ascending hash, and their numbers."""
+        order = np.argsort(self.frequent)
+        return self.frequent[order], order
+
     def numbers(self, words: np.ndarray) -> np.ndarray:
-        at = np.searchsorted(self.frequent, words)
+        ordered, number = self.by_hash
+        at = np.searchsorted(ordered, words)
         known = at < self.rare
-        known[known] = self.frequent[at[known]] == words[known]
-        return np.where(known, at, (words | np.uint64(1 << 63)).view(np.int64))
+        known[known] = ordered[at[known]] == words[known]
+        found = (words | np.uint64(1 << 63)).view(np.int64)
+        found[known] = number[at[known]]
+        return found
 
     def seen(self) -> np.ndarray:
         """Training tokens of every word number that isn't negative."""
@@ -384,7 +397,7 @@ def _sums(part: int, text: np.ndarray, score: np.ndarray, base: np.ndarray | Non
           known: np.ndarray | None = None) -> tuple:
     """Sums for each text; base and known counts come with rare words only."""
     texts, at = np.unique(text, return_inverse=True)
-    add = lambda x: np.bincount(at, x, len(texts))
+    add = lambda x: np.rint(np.ldexp(np.bincount(at, x, len(texts)), SUM_DIGITS)).astype(np.int64)
     more = None if base is None else pack(np.stack((add(known), add(base))))
     return part, 0, SUMS, pack(np.diff(texts, prepend=0).astype(np.int32)), pack(add(score)), more
 
@@ -395,12 +408,13 @@ def finish(table: pa.Table, columns: list[str]) -> pa.Table:
     own = next(r for r in rows if r["kind"] == TEXTS)
     ids = pa.ipc.open_stream(own["a"]).read_all()["rows"].to_pylist()
     facts = unpack(own["b"], np.float64).reshape(4, -1).copy()
+    sums = lambda packed: np.ldexp(unpack(packed, np.int64).astype(np.float64), -SUM_DIGITS)
     for r in rows:
         if r["kind"] == SUMS:
             text = np.cumsum(unpack(r["a"], np.int32))
-            facts[3, text] += unpack(r["b"], np.float64)
+            facts[3, text] += sums(r["b"])
             if r["c"] is not None:
-                facts[1:3, text] += unpack(r["c"], np.float64).reshape(2, -1)
+                facts[1:3, text] += sums(r["c"]).reshape(2, -1)
     return pa.table(dict(zip(columns, zip(*ids))) | {
         "n_tokens": facts[0].astype(np.int64), "n_known": facts[1].astype(np.int64), "base_score": facts[2],
         "score": facts[3]}, schema=pa.schema([*[(c, pa.int64()) for c in columns], ("n_tokens", pa.int64()),
@@ -438,7 +452,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text:
     rare_tokens, rare_once = words.where(F.col("n") < least).agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") == 1)).first()
     hashed, counts = frequent["word"].to_numpy().view(np.uint64), frequent["n"].to_numpy()
-    order = np.argsort(hashed)
+    order = np.lexsort((hashed, -counts))
     v = Vocabulary(hashed[order], counts[order], learnt, rare_tokens, rare_once, distinct + (learnt > 0), buckets)
     shared = _Shared(spark, v)
 
@@ -461,7 +475,7 @@ class _Shared:
     """A vocabulary that workers read from a broadcast of its plain values."""
 
     def __init__(self, spark: SparkSession, vocabulary: Vocabulary):
-        self.values = spark.sparkContext.broadcast(tuple(vars(vocabulary).values()))
+        self.values = spark.sparkContext.broadcast(tuple(getattr(vocabulary, f.name) for f in fields(vocabulary)))
 
     @property
     def value(self) -> Vocabulary:

@@ -278,6 +278,15 @@ def test_backoff_weights_normalise_every_context():
     assert ((factors > 0) & (factors <= 1)).all()
 
 
+def test_common_words_have_small_numbers_and_sums_pack_well():
+    v = katz.Vocabulary(np.array([9, 3, 5], np.uint64), np.array([7, 4, 3]), 2, 1, 1, 4, 1)
+    numbers = v.numbers(np.array([3, 4, 5, 9], np.uint64))
+    assert list(numbers[[0, 2, 3]]) == [1, 2, 0] and numbers[1] < 0
+    scores = -20 * np.random.default_rng(1).random(10_000)
+    packed = katz._sums(0, np.arange(10_000), scores)[4]
+    assert np.abs(katz.unpack(packed, np.int64) / 2 ** 32 - scores).max() < 1e-9 and len(packed) < 50_000
+
+
 def test_one_more_shard_takes_documents_only_into_itself(docs, empty):
     placed = sharding.with_shard(docs, sharding.even_tree(16), ["doc_id"])
     placed = sharding.with_shard(placed, sharding.even_tree(17), ["doc_id"], prefix="grown_")
