@@ -9,14 +9,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def keep_cohort(df: DataFrame, ids: DataFrame, key: str = "id", id_col: str | None = None) -> DataFrame:
+def keep_cohort(df: DataFrame, ids: DataFrame, key: str = "id", id_col: str | None = None,
+                few: bool = False) -> DataFrame:
     """Rows whose key is in an id set.
 
     ``ids`` may be a whole reading table: it is reduced to its distinct ids
-    before the join, so the planner can broadcast them if they are few.
+    before the join, so the planner can broadcast them if they are few.  The
+    planner can't foresee how few the ids of a reading table are; ``few`` tells
+    it, and then rows stay where they are instead of being gathered by key.
     """
     col = id_col or ids.columns[0]
-    return df.join(ids.select(F.col(col).alias(key)).distinct(), key, "left_semi")
+    distinct = ids.select(F.col(col).alias(key)).distinct()
+    return df.join(F.broadcast(distinct) if few else distinct, key, "left_semi")
 
 
 def drop_cohort(df: DataFrame, ids: DataFrame, key: str = "id", id_col: str | None = None) -> DataFrame:

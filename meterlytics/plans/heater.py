@@ -87,7 +87,7 @@ def fullest_heater_days(spark: SparkSession, data_dir: str, month: int = 8, k: i
 
 def owner_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Household readings of heater owners (ids found in the heater table)."""
-    return keep_cohort(common.household(spark, data_dir), common.heaters(spark, data_dir).select("id"))
+    return keep_cohort(common.household(spark, data_dir), common.heaters(spark, data_dir).select("id"), few=True)
 
 
 def heater_total_common_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -377,7 +377,7 @@ def heater_share_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     minutes = resample.bucket_aggregate(trimmed, "id", "datetime", "1 minute",
                                         {"power": F.avg(nan_to_null("power"))}, "minute_start", by_day=True)
     kept = filters.drop_above(common.household(spark, data_dir), DROP_ABOVE_KWH)
-    slots = resample.bucket_aggregate(keep_cohort(kept, trimmed.select("id")), "id", "datetime",
+    slots = resample.bucket_aggregate(keep_cohort(kept, trimmed.select("id"), few=True), "id", "datetime",
                                       "15 minutes", {"value": F.avg(nan_to_null("value"))}, "slot_start", by_day=True)
     h_slots = (minutes.withColumn("slot_start", tfn.bucket_start("minute_start", 900))
                .groupBy("id", "slot_start").agg(F.sum("power").alias("_p"), F.min("minute_start").alias("_first"),
@@ -387,6 +387,7 @@ def heater_share_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     rng = (h_bounds.join(t_bounds, "id")
            .select("id", F.greatest("_h0", "_t0").alias("_lo"), F.least("_h1", "_t1").alias("_hi"))
            .where(F.col("_lo") <= F.col("_hi")))
+    rng = F.broadcast(rng)
     inside = F.col("slot_start").between(F.col("_lo"), F.col("_hi"))
     h_sum = (h_slots.join(rng, "id").where(inside).groupBy("id")
              .agg((F.sum("_p") / F.lit(60.0 * 1000.0)).alias("heater_kwh")))

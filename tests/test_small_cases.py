@@ -9,6 +9,7 @@ from meterlytics.functions.values import kwh_to_watts
 from meterlytics.operators import completeness as comp
 from meterlytics.operators import contracts, filters, gaps, outliers, profiles, resample, usage
 from meterlytics.operators.customers import clean_customers, customer_attributes
+from meterlytics.plans import heater
 from meterlytics import schemas
 
 BASE = 1564628400  # 2019-08-01 03:00:00 UTC, local midnight
@@ -334,3 +335,19 @@ def test_minutes_are_aggregated_by_meter_and_day(spark):
         sizes = out.groupBy(F.spark_partition_id()).count().collect()
         assert sum(r["count"] for r in sizes) == days * 24
         assert len(sizes) == 8 and max(r["count"] for r in sizes) < days * 24 / 3
+
+
+def test_owners_readings_are_found_without_gathering_them_by_meter(spark, tmp_path):
+    spark.createDataFrame([(BASE, 1, 0.5), (BASE, 2, 0.7), (BASE + 900, 1, None)], "datetime long, id long, value float"
+                          ).write.parquet(str(tmp_path / "household_readings.parquet"))
+    spark.createDataFrame([(BASE, 1, 9.0, 230.0), (BASE + 60, 1, 8.0, 230.0)],
+                          "datetime long, id long, power double, voltage double"
+                          ).write.parquet(str(tmp_path / "heater_readings.parquet"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        owners = heater.owner_totals(spark, str(tmp_path))
+        assert "SortMergeJoin" not in owners._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.datetime for r in owners.collect()) == [BASE, BASE + 900]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
